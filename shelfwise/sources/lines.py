@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.fields import raw_fields, split_fields, field
+from shelfwise.functions.fields import raw_fields, field, unquote
 from shelfwise.functions.numbers import (
     parse_exact_double, parse_exact_int, parse_exact_long,
 )
@@ -94,19 +94,21 @@ def count_fields(line="line") -> Column:
     return F.size(raw_fields(line))
 
 
-def split_lines(lines: DataFrame, num_fields: int) -> DataFrame:
+def split_lines(lines: DataFrame, num_fields: int,
+                keep=("source_file", "line_no")) -> DataFrame:
     """Split lines into ``num_fields`` string columns ``f1 .. fN``.
 
-    Keeps ``source_file`` and ``line_no``, adds ``num_fields`` (fields
+    Keeps the ``keep`` columns (by default ``source_file`` and
+    ``line_no``), adds ``num_fields`` (fields
     found, extra ones only counted).  Fields are untrimmed; missing ones
-    are NULL and empty ones are empty strings.
+    are NULL and empty ones are empty strings.  The line is scanned once;
+    only the fields asked for are unquoted.
     """
-    parts = lines.select("source_file", "line_no",
-                         split_fields("line").alias("_fields"))
+    parts = lines.select(*keep, raw_fields("line").alias("_raw"))
     return parts.select(
-        "source_file", "line_no",
-        F.size("_fields").alias("num_fields"),
-        *[field("_fields", i).alias(f"f{i}") for i in range(1, num_fields + 1)])
+        *keep,
+        F.size("_raw").alias("num_fields"),
+        *[unquote(field("_raw", i)).alias(f"f{i}") for i in range(1, num_fields + 1)])
 
 
 def _typed_value(text: Column, data_type: T.DataType) -> Column:
@@ -137,9 +139,9 @@ def typed_load(lines: DataFrame, schema: T.StructType) -> DataFrame:
     extra fields are ignored.  Text keeps its spaces and case.
     """
     kept = lines.where((F.col("line_no") > 1) & ~is_blank_line("line"))
-    parts = kept.select(split_fields("line").alias("_fields"))
+    parts = kept.select(raw_fields("line").alias("_raw"))
     return parts.select(*[
-        _typed_value(field("_fields", i + 1), f.dataType).alias(f.name)
+        _typed_value(unquote(field("_raw", i + 1)), f.dataType).alias(f.name)
         for i, f in enumerate(schema.fields)])
 
 
@@ -151,3 +153,27 @@ def load_books_lines(book_lines: DataFrame) -> DataFrame:
 def load_reviews_lines(review_lines: DataFrame) -> DataFrame:
     """Review export lines loaded into the declared eleven-column schema."""
     return typed_load(review_lines, REVIEWS_SCHEMA)
+
+
+def _typed_load_sql(table: str, schema: T.StructType) -> str:
+    from shelfwise.sqltext import split_fields_sql, trim_sql
+    decimal = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    cols = []
+    for i, f in enumerate(schema.fields, start=1):
+        v = f"nullif(f[{i}], '')"
+        if isinstance(f.dataType, T.DoubleType):
+            e = (f"CASE WHEN regexp_full_match({v}, '{decimal}') AND isfinite(TRY_CAST({v} AS DOUBLE)) "
+                 f"THEN TRY_CAST({v} AS DOUBLE) END")
+        elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            sql_type = "BIGINT" if isinstance(f.dataType, T.LongType) else "INTEGER"
+            e = f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS {sql_type}) END"
+        else:
+            e = v
+        cols.append(f"{e} AS {f.name}")
+    return (f"SELECT {', '.join(cols)} FROM (SELECT {split_fields_sql('line')} AS f "
+            f"FROM {table} WHERE line_no > 1 AND {trim_sql('line')} <> '')")
+
+
+# Typed loads of the stored export lines, as DuckDB statements.
+LOAD_BOOKS_CSV_SQL = _typed_load_sql("book_lines", BOOKS_SCHEMA)
+LOAD_REVIEWS_CSV_SQL = _typed_load_sql("review_lines", REVIEWS_SCHEMA)

@@ -48,7 +48,7 @@ def raw_fields_sql(line: str) -> str:
 
 def split_fields_sql(line: str) -> str:
     """List of field values of a line."""
-    return (f"list_transform({raw_fields_sql(line)}, x -> "
+    return (f"list_transform({raw_fields_sql(line)}, lambda x: "
             rf"""regexp_replace(regexp_replace(x, '"((?:[^"]|"")*)(?:"|$)', '\1', 'g'), '""', '"', 'g'))""")
 
 
