@@ -26,7 +26,8 @@ def _col(c):
 def finite_or_null(c) -> Column:
     """NULL for NaN and infinities, the value otherwise."""
     c = _col(c)
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(math.inf)), c)
+    # NaN compares false and infinities are not below infinity.
+    return F.when(F.abs(c) < F.lit(math.inf), c)
 
 
 def parse_exact_double(c) -> Column:

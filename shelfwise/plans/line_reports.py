@@ -218,14 +218,15 @@ WHERE reason IS NOT NULL GROUP BY ALL
 
 def raw_books(book_lines: DataFrame, min_fields: int) -> DataFrame:
     """Catalog data lines with at least ``min_fields`` fields, as text columns."""
-    s = split_lines(drop_header_lines(book_lines, BOOK_HEADER_PREFIX), len(BOOK_COLUMNS))
+    s = split_lines(drop_header_lines(book_lines, BOOK_HEADER_PREFIX), len(BOOK_COLUMNS), keep=())
     return (s.where(F.col("num_fields") >= min_fields)
             .select(*[F.col(f"f{i + 1}").alias(c) for i, c in enumerate(BOOK_COLUMNS)]))
 
 
 def raw_reviews(review_lines: DataFrame, min_fields: int = REVIEW_MIN_FIELDS) -> DataFrame:
     """Review data lines with at least ``min_fields`` fields, as text columns."""
-    s = split_lines(drop_header_lines(review_lines, REVIEW_HEADER_PREFIX), len(REVIEW_COLUMNS))
+    s = split_lines(drop_header_lines(review_lines, REVIEW_HEADER_PREFIX), len(REVIEW_COLUMNS),
+                    keep=())
     return (s.where(F.col("num_fields") >= min_fields)
             .select(*[F.col(f"f{i + 1}").alias(c) for i, c in enumerate(REVIEW_COLUMNS)]))
 

@@ -47,6 +47,14 @@ def _numeric(df: DataFrame, name: str, parse_text) -> Column:
 # Rating label histogram
 
 
+def rating_label_counts(reviews: DataFrame) -> DataFrame:
+    """Unordered rating label histogram; also valid on a stream."""
+    label = trim_ascii(F.col("rating").cast("string"))
+    return (reviews.select(label.alias("rating"))
+            .where(F.col("rating") != F.lit(""))
+            .groupBy("rating").agg(F.count(F.lit(1)).alias("num_reviews")))
+
+
 def rating_label_histogram(reviews: DataFrame) -> DataFrame:
     """Review count per rating label, the rating taken as trimmed text.
 
@@ -54,11 +62,7 @@ def rating_label_histogram(reviews: DataFrame) -> DataFrame:
     NULL and blank ratings are skipped; every other row counts, repeats
     and rows without a user or book included.  Ordered by label text.
     """
-    label = trim_ascii(F.col("rating").cast("string"))
-    return (reviews.select(label.alias("rating"))
-            .where(F.col("rating") != F.lit(""))
-            .groupBy("rating").agg(F.count(F.lit(1)).alias("num_reviews"))
-            .orderBy("rating"))
+    return rating_label_counts(reviews).orderBy("rating")
 
 
 RATING_LABEL_HISTOGRAM_SQL = """
@@ -71,25 +75,38 @@ FROM reviews WHERE rating IS NOT NULL GROUP BY 1 ORDER BY 1
 # Mean catalog rating per year
 
 
-def avg_rating_by_year(books: DataFrame) -> DataFrame:
-    """Unweighted mean catalog rating and book count per year.
+def year_rating_sums(books: DataFrame) -> DataFrame:
+    """Per trimmed four-digit year: exact rating sum and book count.
 
-    The year is trimmed and must then be exactly four ASCII digits.
-    Rows whose rating is missing, unparsable or not finite are dropped
-    from both the mean and the count.  Three decimals; ordered by year.
+    These partials merge by adding, so yearly means can be kept up to
+    date from new files alone; also valid on a stream.
     """
     rating = _numeric(books, "average_rating", parse_decimal)
     rows = (books.select(trim_ascii("publication_year").alias("publication_year"),
                          rating.alias("rating"))
             .where(is_four_digit("publication_year") & F.col("rating").isNotNull()))
-    sums = rows.groupBy("publication_year").agg(
-        exact_sum("rating").alias("_sum"), F.count(F.lit(1)).alias("num_books"))
+    return rows.groupBy("publication_year").agg(
+        exact_sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("num_books"))
+
+
+def year_means(sums: DataFrame) -> DataFrame:
+    """Three-decimal yearly means from rating sums and counts, by year."""
     return (sums.select("publication_year",
-                        round_shortest_3(mean_of("_sum", "num_books")).alias("avg_rating"),
+                        round_shortest_3(mean_of("rating_sum", "num_books")).alias("avg_rating"),
                         "num_books")
             .orderBy("publication_year"))
 
 
+def avg_rating_by_year(books: DataFrame) -> DataFrame:
+    """Unweighted mean catalog rating and book count per year.
+
+    The year is trimmed and must then be exactly four ASCII digits.
+    Rows whose rating is missing, unparsable or not finite are dropped
+    from both the mean and the count.  Three decimals; ordered by year.
+    """
+    return year_means(year_rating_sums(books))
+
+
 AVG_RATING_BY_YEAR_SQL = f"""
 WITH k AS (
   SELECT {trim_sql('publication_year')} AS publication_year,
@@ -105,6 +122,30 @@ GROUP BY 1 ORDER BY 1
 # Per-book review statistics, keeping reviews of uncatalogued books
 
 
+def rated_reviews_by_book(reviews: DataFrame) -> DataFrame:
+    """Trimmed book id with rating count and exact rating sum; stream-safe.
+
+    Blank ids and reviews without a usable rating are dropped.
+    """
+    rating = _numeric(reviews, "rating", parse_decimal)
+    return (reviews.select(trim_ascii("book_id").alias("book_id"), rating.alias("rating"))
+            .where((F.col("book_id") != F.lit("")) & F.col("rating").isNotNull())
+            .groupBy("book_id")
+            .agg(F.count(F.lit(1)).alias("review_count"),
+                 exact_sum("rating").alias("rating_sum")))
+
+
+def attach_titles(per_book: DataFrame, titles: DataFrame,
+                  default_title: str = UNKNOWN_TITLE) -> DataFrame:
+    """Finish per-book sums: catalog title (or the default) and the mean."""
+    return (per_book.join(titles.select("book_id", "title"), "book_id", "left")
+            .select("book_id",
+                    F.coalesce("title", F.lit(default_title)).alias("title"),
+                    "review_count",
+                    round_shortest_3(mean_of("rating_sum", "review_count"))
+                    .alias("avg_review_rating")))
+
+
 def book_review_stats(books: DataFrame, reviews: DataFrame,
                       default_title: str = UNKNOWN_TITLE) -> DataFrame:
     """Title, rating count and mean rating for every reviewed book id.
@@ -115,20 +156,8 @@ def book_review_stats(books: DataFrame, reviews: DataFrame,
     the count.  Ids missing from the catalog keep ``default_title``; a
     blank catalog title stays blank.  Three decimals; ordered by id.
     """
-    rating = _numeric(reviews, "rating", parse_decimal)
-    per_book = (reviews.select(trim_ascii("book_id").alias("book_id"),
-                               rating.alias("rating"))
-                .where((F.col("book_id") != F.lit("")) & F.col("rating").isNotNull())
-                .groupBy("book_id")
-                .agg(F.count(F.lit(1)).alias("review_count"),
-                     exact_sum("rating").alias("_sum")))
-    titles = one_title_per_book(books).select("book_id", "title")
-    return (per_book.join(titles, "book_id", "left")
-            .select("book_id",
-                    F.coalesce("title", F.lit(default_title)).alias("title"),
-                    "review_count",
-                    round_shortest_3(mean_of("_sum", "review_count")).alias("avg_review_rating"))
-            .orderBy("book_id"))
+    return attach_titles(rated_reviews_by_book(reviews), one_title_per_book(books),
+                         default_title).orderBy("book_id")
 
 
 BOOK_REVIEW_STATS_SQL = f"""
@@ -209,15 +238,18 @@ LIMIT 20
 # Integer rating histogram
 
 
+def rating_counts(reviews: DataFrame) -> DataFrame:
+    """Unordered integer rating histogram; also valid on a stream."""
+    return reviews.groupBy("rating").agg(F.count("user_id").alias("num_reviews"))
+
+
 def rating_histogram(reviews: DataFrame) -> DataFrame:
     """Review count per integer rating, NULL ratings as their own group.
 
     Only reviews with a user count (an empty user id is still a user),
     so a group can show 0.  Ordered by rating, NULL first.
     """
-    return (reviews.groupBy("rating")
-            .agg(F.count("user_id").alias("num_reviews"))
-            .orderBy(F.asc_nulls_first("rating")))
+    return rating_counts(reviews).orderBy(F.asc_nulls_first("rating"))
 
 
 RATING_HISTOGRAM_SQL = """
@@ -230,6 +262,30 @@ GROUP BY rating ORDER BY rating NULLS FIRST
 # Top reviewed books
 
 
+def review_sums_by_book(reviews: DataFrame) -> DataFrame:
+    """Per exact book id: review rows, rated rows, exact rating sum; stream-safe."""
+    return (reviews.where(F.col("book_id").isNotNull())
+            .groupBy("book_id")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count("rating").alias("rated"),
+                 exact_sum("rating").alias("rating_sum")))
+
+
+def catalog_copies(books: DataFrame) -> DataFrame:
+    """Per exact book id: greatest title and number of catalog rows."""
+    return (books.where(F.col("book_id").isNotNull())
+            .groupBy("book_id")
+            .agg(F.max("title").alias("title"), F.count(F.lit(1)).alias("copies")))
+
+
+def join_review_sums(sums: DataFrame, copies: DataFrame) -> DataFrame:
+    """Inner join of review sums and catalog copies into the book summary."""
+    return (sums.join(copies, "book_id", "inner")
+            .select("book_id", "title",
+                    (F.col("reviews") * F.col("copies")).alias("review_count"),
+                    round_half_up_2(mean_of("rating_sum", "rated")).alias("avg_review_rating")))
+
+
 def reviewed_book_summary(books: DataFrame, reviews: DataFrame) -> DataFrame:
     """Inner-join review summary per exact book id, before any cut-off.
 
@@ -240,18 +296,15 @@ def reviewed_book_summary(books: DataFrame, reviews: DataFrame) -> DataFrame:
     and a repeated catalog id multiplies the review count by its copies.
     The mean is unchanged by the copies.
     """
-    r = (reviews.where(F.col("book_id").isNotNull())
-         .groupBy("book_id")
-         .agg(F.count(F.lit(1)).alias("_reviews"),
-              F.count("rating").alias("_rated"),
-              exact_sum("rating").alias("_sum")))
-    b = (books.where(F.col("book_id").isNotNull())
-         .groupBy("book_id")
-         .agg(F.max("title").alias("title"), F.count(F.lit(1)).alias("_copies")))
-    return (r.join(b, "book_id", "inner")
-            .select("book_id", "title",
-                    (F.col("_reviews") * F.col("_copies")).alias("review_count"),
-                    round_half_up_2(mean_of("_sum", "_rated")).alias("avg_review_rating")))
+    return join_review_sums(review_sums_by_book(reviews), catalog_copies(books))
+
+
+def best_reviewed(summary: DataFrame, min_reviews: int = 20,
+                  limit: int | None = 25) -> DataFrame:
+    """Cut a book summary to books with enough reviews, best first."""
+    kept = summary.where(F.col("review_count") >= F.lit(min_reviews))
+    return top_k(kept, limit, F.desc_nulls_last("avg_review_rating"),
+                 F.desc("review_count"), F.asc("book_id"))
 
 
 def top_reviewed_books(books: DataFrame, reviews: DataFrame, min_reviews: int = 20,
@@ -261,10 +314,7 @@ def top_reviewed_books(books: DataFrame, reviews: DataFrame, min_reviews: int =
     Ordered by the rounded mean descending (NULL last), then review
     count descending, then id; the first ``limit`` rows.
     """
-    summary = reviewed_book_summary(books, reviews)
-    kept = summary.where(F.col("review_count") >= F.lit(min_reviews))
-    return top_k(kept, limit, F.desc_nulls_last("avg_review_rating"),
-                 F.desc("review_count"), F.asc("book_id"))
+    return best_reviewed(reviewed_book_summary(books, reviews), min_reviews, limit)
 
 
 TOP_REVIEWED_BOOKS_SQL = f"""

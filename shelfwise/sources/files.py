@@ -76,3 +76,39 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
+                   sep: str = "\t", text_column: str | None = None,
+                   empty_text_is_null: bool = True) -> DataFrame:
+    """Read headerless, unquoted delimited lines back into typed columns.
+
+    Such files cannot be split naively when one text column may hold the
+    separator; ``text_column`` names that column, which then takes every
+    field between the fixed fields before and after it.  Empty fields
+    read as NULL (text ones stay empty unless ``empty_text_is_null``);
+    numbers that do not parse read as NULL.
+    """
+    names = [f.name for f in schema.fields]
+    parts = F.split(F.col("value"), _regex_quote(sep), -1)
+    n = F.size(parts)
+    if text_column is None:
+        cols = [F.get(parts, i) for i in range(len(names))]
+    else:
+        k = names.index(text_column)
+        after = len(names) - k - 1
+        cols = ([F.get(parts, i) for i in range(k)]
+                + [F.array_join(F.slice(parts, k + 1, n - k - after), sep)]
+                + [F.get(parts, n - after + i) for i in range(after)])
+    typed = []
+    for c, f in zip(cols, schema.fields):
+        present = F.when(c != F.lit(""), c)
+        if isinstance(f.dataType, T.StringType):
+            typed.append((present if empty_text_is_null else c).alias(f.name))
+        else:
+            typed.append(present.try_cast(f.dataType).alias(f.name))
+    return spark.read.option("lineSep", "\n").text(path).select(*typed)
+
+
+def _regex_quote(sep: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)

@@ -58,11 +58,27 @@ def read_export_lines(spark: SparkSession, path) -> DataFrame:
     same numbers.
     """
     scan = _text_scan(spark, path)
-    rows = scan.select(
+    split_bound = len(scan.inputFiles()) + scan.rdd.getNumPartitions()
+    return number_lines(with_split_position(scan), split_bound)
+
+
+def with_split_position(text: DataFrame) -> DataFrame:
+    """Text rows with their file, split start and position in the scan."""
+    return text.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"))
+
+
+def number_lines(rows: DataFrame, split_bound: int | None = None) -> DataFrame:
+    """Line numbers within each file from split starts and row positions.
+
+    ``rows`` comes from :func:`with_split_position`.  ``split_bound`` is
+    an upper bound on the number of file splits; when it is known and
+    small the per-split offsets are broadcast, otherwise adaptive
+    execution picks the join from their measured size.
+    """
     per_split = (rows.groupBy("source_file", "block_start")
                  .agg(F.min("row_id").alias("first_row_id"),
                       F.count(F.lit(1)).alias("num_lines")))
@@ -70,8 +86,7 @@ def read_export_lines(spark: SparkSession, path) -> DataFrame:
     offsets = per_split.select(
         "source_file", "block_start", "first_row_id",
         (F.sum("num_lines").over(earlier) - F.col("num_lines")).alias("lines_before"))
-    split_bound = len(scan.inputFiles()) + scan.rdd.getNumPartitions()
-    if split_bound <= MAX_BROADCAST_SPLITS:
+    if split_bound is not None and split_bound <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
     return (rows.join(offsets, ["source_file", "block_start"])
             .select("source_file",
@@ -137,11 +152,19 @@ def typed_load(lines: DataFrame, schema: T.StructType) -> DataFrame:
     skipped; blank lines are skipped.  Every other line gives one row,
     whatever its values: a value that fails its type becomes NULL and
     extra fields are ignored.  Text keeps its spaces and case.
+
+    The line is split once, each field is unquoted once into its own
+    column, and only then converted, so every regular expression runs
+    once per field.
     """
     kept = lines.where((F.col("line_no") > 1) & ~is_blank_line("line"))
-    parts = kept.select(raw_fields("line").alias("_raw"))
-    return parts.select(*[
-        _typed_value(unquote(field("_raw", i + 1)), f.dataType).alias(f.name)
+    return typed_from_fields(split_lines(kept, len(schema.fields), keep=()), schema)
+
+
+def typed_from_fields(fields: DataFrame, schema: T.StructType) -> DataFrame:
+    """Typed columns from split text fields ``f1 .. fN`` by position."""
+    return fields.select(*[
+        _typed_value(F.col(f"f{i + 1}"), f.dataType).alias(f.name)
         for i, f in enumerate(schema.fields)])
 
 
