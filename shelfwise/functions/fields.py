@@ -25,6 +25,9 @@ from shelfwise.functions.text import strip_final_cr
 _FIELD_AFTER_COMMA = r',((?:[^,"]++|"(?:[^"]++|"")*+(?:"|\z))*+)'
 # A quoted section inside one raw field, with its content captured.
 _QUOTED_SECTION = r'"((?:[^"]++|"")*+)(?:"|\z)'
+# Length that takes the rest of an array in ``slice`` (start + length
+# must stay within a 32-bit int).
+_REST = 2**31 - 2
 
 
 def _col(c):
@@ -40,7 +43,7 @@ def raw_fields(line) -> Column:
     """
     text = F.concat(F.lit(",,"), strip_final_cr(_col(line)))
     found = F.regexp_extract_all(text, F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.slice(found, 2, F.size(found) - 1)
+    return F.slice(found, 2, _REST)
 
 
 def unquote(raw) -> Column:
