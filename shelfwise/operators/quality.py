@@ -11,34 +11,33 @@ from shelfwise.schemas import BOOK_COLUMNS, BOOKS_SCHEMA, REVIEW_COLUMNS, REVIEW
 from shelfwise.sqltext import trim_sql
 
 
-def _zero():
-    return F.lit(0).cast("bigint")
+# A value is blank when it is non-empty and made only of U+0000..U+0020.
+_BLANK_PATTERN = r"\\A[\\x00-\\x20]+\\z"
 
 
 def _column_counts(df: DataFrame, table: str) -> DataFrame:
-    """One aggregation pass over ``df`` giving one row per column."""
-    measures = [F.count(F.lit(1)).alias("num_rows")]
-    names = []
+    """One aggregation pass over ``df`` giving one row per column.
+
+    The counters are written as SQL expressions: one aggregate holds
+    four counters per column, and one generator unpivots them.
+    """
+    measures = ["count(1) AS num_rows"]
+    rows = []
     for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
+        c = f"`{f.name}`"
         is_text = isinstance(f.dataType, T.StringType)
         is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
         measures += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            (F.count_if(c == F.lit("")) if is_text else _zero()).alias(f"e{i}"),
-            (F.count_if((c != F.lit("")) & (trim_ascii(c) == F.lit("")))
-             if is_text else _zero()).alias(f"b{i}"),
-            (F.count_if(F.isnan(c)) if is_double else _zero()).alias(f"x{i}"),
+            f"count_if({c} IS NULL) AS n{i}",
+            (f"count_if({c} = '')" if is_text else "CAST(0 AS BIGINT)") + f" AS e{i}",
+            (f"count_if({c} RLIKE '{_BLANK_PATTERN}')" if is_text
+             else "CAST(0 AS BIGINT)") + f" AS b{i}",
+            (f"count_if(isnan({c}))" if is_double else "CAST(0 AS BIGINT)") + f" AS x{i}",
         ]
-        names.append(f.name)
-    totals = df.agg(*measures)
-    rows = F.array(*[
-        F.struct(F.lit(table).alias("table"), F.lit(name).alias("column"),
-                 F.col("num_rows").alias("num_rows"),
-                 F.col(f"n{i}").alias("num_null"), F.col(f"e{i}").alias("num_empty"),
-                 F.col(f"b{i}").alias("num_blank"), F.col(f"x{i}").alias("num_nan"))
-        for i, name in enumerate(names)])
-    return totals.select(F.inline(rows))
+        rows.append(f"struct('{table}' AS `table`, '{f.name}' AS `column`, num_rows, "
+                    f"n{i} AS num_null, e{i} AS num_empty, b{i} AS num_blank, x{i} AS num_nan)")
+    totals = df.agg(*[F.expr(m) for m in measures])
+    return totals.select(F.expr(f"inline(array({', '.join(rows)}))"))
 
 
 def missing_value_profile(books: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def avg_rating_by_decade_result(spark: SparkSession, books_path: str) -> DataFra
 
 
 def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)
+    return T.StructType.fromDDL(ddl)
 
 
 @dataclass(frozen=True)
