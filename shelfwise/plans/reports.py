@@ -38,8 +38,11 @@ from shelfwise.sqltext import (
 
 def _numeric(df: DataFrame, name: str, parse_text) -> Column:
     """A measure column: parsed when it arrives as text, else as stored."""
-    if isinstance(df.schema[name].dataType, T.StringType):
+    data_type = df.schema[name].dataType
+    if isinstance(data_type, T.StringType):
         return parse_text(F.col(name))
+    if isinstance(data_type, T.IntegralType):
+        return F.col(name).cast("double")
     return finite_or_null(F.col(name).cast("double"))
 
 
