@@ -13,6 +13,7 @@ from shelfwise.operators.quality import (
     missing_value_profile, duplicate_book_ids, orphan_review_books,
 )
 from shelfwise.operators.sampling import sample_exact_fraction, estimate_rating_histogram
+from shelfwise.operators.versions import latest_review_versions
 
 __all__ = [
     "one_title_per_book", "books_with_language", "books_above_thresholds",
@@ -20,5 +21,5 @@ __all__ = [
     "review_titles_with_default", "books_with_min_reviews",
     "mean_review_rating_by_book", "top_k", "missing_value_profile",
     "duplicate_book_ids", "orphan_review_books", "sample_exact_fraction",
-    "estimate_rating_histogram",
+    "estimate_rating_histogram", "latest_review_versions",
 ]

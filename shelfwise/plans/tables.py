@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import catalog, lookups, quality, sampling
+from shelfwise.operators import catalog, lookups, quality, sampling, versions
 from shelfwise.plans import checks, exports, line_reports, reports
 from shelfwise.session import shared_dir
 from shelfwise.sources import lines as line_sources
@@ -136,6 +136,10 @@ def year_decade_rollup_check(spark: SparkSession, folder: str) -> DataFrame:
     return checks.year_decade_rollup_check(_books(spark, folder))
 
 
+def latest_review_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.latest_review_versions(_reviews(spark, folder))
+
+
 # Samples
 
 def sample_reviews(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ results are also compared in order.
 
 import pytest
 
-from shelfwise.operators import catalog, lookups, quality
+from shelfwise.operators import catalog, lookups, quality, versions
 from shelfwise.plans import checks, line_reports, reports, tables
 from shelfwise.sources import lines
 from tests.helpers import duck, norm_rows, norm_value
@@ -52,6 +52,8 @@ CASES = [
     ("rating_histogram", tables.rating_histogram, reports.RATING_HISTOGRAM_SQL),
     ("top_reviewed_books", tables.top_reviewed_books, reports.TOP_REVIEWED_BOOKS_SQL),
     ("avg_rating_by_decade", tables.avg_rating_by_decade, reports.AVG_RATING_BY_DECADE_SQL),
+    ("latest_review_versions", tables.latest_review_versions,
+     versions.LATEST_REVIEW_VERSIONS_SQL),
 ]
 
 ORDERED = {"rating_label_histogram", "avg_rating_by_year", "book_review_stats",

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.plans import all_reports as jobs_all
 from shelfwise.plans import exports, jobs, reports
 from shelfwise.schemas import BOOKS_SCHEMA
 from shelfwise.sources.files import read_csv_typed, write_delimited
@@ -131,3 +132,27 @@ def test_report_output_reads_back(spark, scratch):
     back = jobs.JOBS["popular_highly_rated_books"].read_output(spark, out).collect()
     assert [tuple(r) for r in back] == [("1", "A, with comma", 4.6, 2000)]
     assert read_csv_typed is not None
+
+
+def test_all_reports_match_the_single_jobs(spark, scratch):
+    # Made-up exports with a concatenated second header and dirty values.
+    books_dir, reviews_dir = os.path.join(scratch, "books"), os.path.join(scratch, "reviews")
+    header_b = ",".join(BOOKS_SCHEMA.names)
+    write_text(os.path.join(books_dir, "b1.csv"),
+               f"{header_b}\n1,\"A, a\",x,4.6,1200,1999,eng,i\n2,B,y,bad,5, 2001 ,spa,j\n"
+               f"{header_b}\n3,,z,4.0,2000,2001,eng,k\n1,\"A, a\",x,4.6,1200,1999,eng,i\n")
+    write_text(os.path.join(reviews_dir, "r1.csv"),
+               "user_id,book_id,review_id,rating,review_text\n"
+               "u1,1,r1,5,\"nice, \"\"very\"\"\"\nu2, 1 ,r2,4,ok\n,3,r3,x,bad\nu4,9,r4,2,orphan\n")
+    out_root = os.path.join(scratch, "all")
+    summary = {r.report: r.num_lines for r in
+               jobs_all.run_all_reports(spark, books_dir, reviews_dir, out_root).collect()}
+    assert set(summary) == set(jobs.JOBS)
+    for name, job in jobs.JOBS.items():
+        single = os.path.join(scratch, f"single-{name}")
+        inputs = [books_dir if i == "books" else reviews_dir for i in job.inputs]
+        job.run(spark, *inputs, single)
+        together = sorted(r.value for r in spark.read.text(os.path.join(out_root, name)).collect())
+        alone = sorted(r.value for r in spark.read.text(single).collect())
+        assert together == alone, name
+        assert summary[name] == len(alone)
