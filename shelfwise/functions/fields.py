@@ -48,9 +48,14 @@ def raw_fields(line) -> Column:
 
 def unquote(raw) -> Column:
     """Value of one raw field: quoted sections lose their quotes and
-    doubled quotes inside them become single quotes."""
-    inner = F.regexp_replace(_col(raw), _QUOTED_SECTION, "$1")
-    return F.regexp_replace(inner, '""', '"')
+    doubled quotes inside them become single quotes.
+
+    Most fields hold no quote at all; they are returned as they are and
+    only fields with a quote go through the regular expressions.
+    """
+    raw = _col(raw)
+    inner = F.regexp_replace(raw, _QUOTED_SECTION, "$1")
+    return F.when(F.instr(raw, '"') == 0, raw).otherwise(F.regexp_replace(inner, '""', '"'))
 
 
 def split_fields(line) -> Column:
