@@ -58,6 +58,36 @@ def unquote(raw) -> Column:
     return F.when(F.instr(raw, '"') == 0, raw).otherwise(F.regexp_replace(inner, '""', '"'))
 
 
+def _leading_pattern(n: int) -> str:
+    one = _FIELD_AFTER_COMMA[1:]
+    return r"\A" + one + "".join(f"(?:(,){one})?" for _ in range(n - 1))
+
+
+def leading_fields(line, n: int):
+    """The first ``n`` raw fields of a line, and a test of its length.
+
+    Returns ``(fields, has_at_least)``: ``fields`` is the list of the
+    first ``n`` raw fields (a missing field reads as ''), and
+    ``has_at_least(k)`` for ``k <= n`` is true when the line has ``k`` or
+    more fields.  The pattern is anchored at the start of the line and
+    stops after field ``n``, so a long text in a later field is never
+    scanned.  Use :func:`unquote` on the fields that are needed.
+    """
+    text = strip_final_cr(_col(line))
+    pattern = _leading_pattern(n)
+    fields = [F.regexp_extract(text, pattern, 1)]
+    for i in range(1, n):
+        fields.append(F.regexp_extract(text, pattern, 2 * i + 1))
+
+    def has_at_least(k: int) -> Column:
+        if k <= 1:
+            return F.lit(True)
+        if k > n:
+            raise ValueError(f"can only test up to {n} fields")
+        return F.regexp_extract(text, pattern, 2 * k - 2) == F.lit(",")
+    return fields, has_at_least
+
+
 def split_fields(line) -> Column:
     """Array of the field values of a line (at least one element)."""
     return F.transform(raw_fields(line), unquote)

@@ -35,4 +35,5 @@ def is_blank(c) -> Column:
 
 def strip_final_cr(c) -> Column:
     """Drop one carriage return at the very end of a line, if present."""
-    return F.regexp_replace(_col(c), "\r\\z", "")
+    c = _col(c)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)

@@ -18,7 +18,10 @@ from shelfwise.plans import reports
 from shelfwise.schemas import (
     BOOK_COLUMNS, BOOK_HEADER_PREFIX, REVIEW_COLUMNS, REVIEW_HEADER_PREFIX,
 )
-from shelfwise.sources.lines import count_fields, drop_header_lines, split_lines
+from shelfwise.functions.fields import leading_fields, unquote
+from shelfwise.sources.lines import (
+    drop_header_lines, leading_columns, split_lines,
+)
 from shelfwise.sqltext import (
     parse_decimal_sql, raw_fields_sql, split_fields_sql, trim_sql,
 )
@@ -77,16 +80,21 @@ def filter_min_fields(book_lines: DataFrame, review_lines: DataFrame) -> DataFra
 
     Review lines need 4 fields; catalog lines are checked against 6 (the
     yearly report) and 2 (the join).  Header lines are not removed here.
-    Every line is split once, whatever the number of thresholds.
+    Each line is read only up to the largest threshold.
     """
     def meets(lines, table, thresholds):
-        counted = lines.select("source_file", "line_no",
-                               count_fields("line").alias("_n"))
-        return (counted.select(F.lit(table).alias("table"),
-                               F.explode(F.array(*[F.lit(t) for t in thresholds])).alias("threshold"),
-                               "source_file", "line_no", "_n")
-                .where(F.col("_n") >= F.col("threshold"))
-                .select("table", "threshold", "source_file", "line_no"))
+        _, has_at_least = leading_fields("line", max(thresholds))
+        flagged = lines.select("source_file", "line_no",
+                               *[has_at_least(t).alias(f"_has{t}") for t in thresholds])
+        return (flagged.select(
+                    F.lit(table).alias("table"),
+                    F.explode(F.array(*[F.struct(F.lit(t).alias("threshold"),
+                                                 F.col(f"_has{t}").alias("ok"))
+                                        for t in thresholds])).alias("_t"),
+                    "source_file", "line_no")
+                .where(F.col("_t.ok"))
+                .select("table", F.col("_t.threshold").alias("threshold"),
+                        "source_file", "line_no"))
     return (meets(review_lines, "review_lines", [REVIEW_MIN_FIELDS])
             .unionByName(meets(book_lines, "book_lines",
                                [BOOK_MIN_FIELDS_BY_YEAR, BOOK_MIN_FIELDS_FOR_TITLE])))
@@ -108,14 +116,15 @@ def tag_book_and_review_lines(book_lines: DataFrame, review_lines: DataFrame) ->
     value; review lines with 4+ fields give side 'R' with the trimmed
     rating text.  Blank ids, and blank review ratings, drop the line.
     """
-    b = split_lines(drop_header_lines(book_lines, BOOK_HEADER_PREFIX), 2)
-    b = (b.where(F.col("num_fields") >= BOOK_MIN_FIELDS_FOR_TITLE)
-         .select(F.lit("B").alias("side"), trim_ascii("f1").alias("book_id"),
-                 trim_ascii("f2").alias("value"), "source_file", "line_no"))
-    r = split_lines(drop_header_lines(review_lines, REVIEW_HEADER_PREFIX), 4)
-    r = (r.where(F.col("num_fields") >= REVIEW_MIN_FIELDS)
-         .select(F.lit("R").alias("side"), trim_ascii("f2").alias("book_id"),
-                 trim_ascii("f4").alias("value"), "source_file", "line_no")
+    keep = ("source_file", "line_no")
+    b = leading_columns(drop_header_lines(book_lines, BOOK_HEADER_PREFIX), BOOK_COLUMNS,
+                        ["book_id", "title"], BOOK_MIN_FIELDS_FOR_TITLE, keep)
+    b = b.select(F.lit("B").alias("side"), trim_ascii("book_id").alias("book_id"),
+                 trim_ascii("title").alias("value"), *keep)
+    r = leading_columns(drop_header_lines(review_lines, REVIEW_HEADER_PREFIX), REVIEW_COLUMNS,
+                        ["book_id", "rating"], REVIEW_MIN_FIELDS, keep)
+    r = (r.select(F.lit("R").alias("side"), trim_ascii("book_id").alias("book_id"),
+                  trim_ascii("rating").alias("value"), *keep)
          .where(F.col("value") != F.lit("")))
     return b.unionByName(r).where(F.col("book_id") != F.lit(""))
 
@@ -141,10 +150,10 @@ def parse_catalog_ratings(book_lines: DataFrame) -> DataFrame:
     ``raw`` is field 4 untouched; ``rating`` is its trimmed text read as
     a finite decimal number, NULL when it is anything else.
     """
-    s = split_lines(drop_header_lines(book_lines, BOOK_HEADER_PREFIX), 4)
-    return (s.where(F.col("num_fields") >= 4)
-            .select("source_file", "line_no", F.col("f4").alias("raw"),
-                    parse_decimal("f4").alias("rating")))
+    s = leading_columns(drop_header_lines(book_lines, BOOK_HEADER_PREFIX), BOOK_COLUMNS,
+                        ["average_rating"], 4, ("source_file", "line_no"))
+    return s.select("source_file", "line_no", F.col("average_rating").alias("raw"),
+                    parse_decimal("average_rating").alias("rating"))
 
 
 PARSE_CATALOG_RATINGS_SQL = f"""
@@ -164,22 +173,21 @@ def rejected_line_counts(book_lines: DataFrame, review_lines: DataFrame) -> Data
     not listed.  The rules are those of the yearly catalog report and
     the rating label histogram.
     """
-    keep = ("source_file", "_header")
-    books = split_lines(
-        book_lines.select("source_file", "line",
-                          F.col("line").startswith(BOOK_HEADER_PREFIX).alias("_header")),
-        6, keep)
+    def first_fields(lines, prefix, n, wanted):
+        fields, has_at_least = leading_fields("line", n)
+        return lines.select(
+            "source_file", F.col("line").startswith(prefix).alias("_header"),
+            has_at_least(n).alias("_enough"),
+            *[unquote(fields[i - 1]).alias(f"f{i}") for i in wanted])
+    books = first_fields(book_lines, BOOK_HEADER_PREFIX, BOOK_MIN_FIELDS_BY_YEAR, [4, 6])
     book_reason = (F.when(F.col("_header"), "header")
-                   .when(F.col("num_fields") < BOOK_MIN_FIELDS_BY_YEAR, "few_fields")
+                   .when(~F.col("_enough"), "few_fields")
                    .when(~is_four_digit(trim_ascii("f6")), "bad_year")
                    .when(trim_ascii("f4") == F.lit(""), "blank_rating")
                    .when(parse_decimal("f4").isNull(), "bad_rating"))
-    reviews = split_lines(
-        review_lines.select("source_file", "line",
-                            F.col("line").startswith(REVIEW_HEADER_PREFIX).alias("_header")),
-        4, keep)
+    reviews = first_fields(review_lines, REVIEW_HEADER_PREFIX, REVIEW_MIN_FIELDS, [4])
     review_reason = (F.when(F.col("_header"), "header")
-                     .when(F.col("num_fields") < REVIEW_MIN_FIELDS, "few_fields")
+                     .when(~F.col("_enough"), "few_fields")
                      .when(trim_ascii("f4") == F.lit(""), "blank_rating"))
     tagged = (books.select(F.lit("book_lines").alias("table"), "source_file",
                            book_reason.alias("reason"))
@@ -216,19 +224,26 @@ WHERE reason IS NOT NULL GROUP BY ALL
 # Reports by the line-parsing rules
 
 
-def raw_books(book_lines: DataFrame, min_fields: int) -> DataFrame:
-    """Catalog data lines with at least ``min_fields`` fields, as text columns."""
-    s = split_lines(drop_header_lines(book_lines, BOOK_HEADER_PREFIX), len(BOOK_COLUMNS), keep=())
-    return (s.where(F.col("num_fields") >= min_fields)
-            .select(*[F.col(f"f{i + 1}").alias(c) for i, c in enumerate(BOOK_COLUMNS)]))
+def raw_books(book_lines: DataFrame, min_fields: int, columns=None) -> DataFrame:
+    """Catalog data lines with at least ``min_fields`` fields, as text columns.
+
+    ``columns`` picks the fields to return (all eight by default); a line
+    is read only up to the last field needed.
+    """
+    return leading_columns(drop_header_lines(book_lines, BOOK_HEADER_PREFIX), BOOK_COLUMNS,
+                           list(columns or BOOK_COLUMNS), min_fields)
 
 
-def raw_reviews(review_lines: DataFrame, min_fields: int = REVIEW_MIN_FIELDS) -> DataFrame:
-    """Review data lines with at least ``min_fields`` fields, as text columns."""
-    s = split_lines(drop_header_lines(review_lines, REVIEW_HEADER_PREFIX), len(REVIEW_COLUMNS),
-                    keep=())
-    return (s.where(F.col("num_fields") >= min_fields)
-            .select(*[F.col(f"f{i + 1}").alias(c) for i, c in enumerate(REVIEW_COLUMNS)]))
+def raw_reviews(review_lines: DataFrame, min_fields: int = REVIEW_MIN_FIELDS,
+                columns=None) -> DataFrame:
+    """Review data lines with at least ``min_fields`` fields, as text columns.
+
+    ``columns`` picks the fields to return (all eleven by default); a line
+    is read only up to the last field needed, so the review text, which
+    follows the rating, is not scanned when it is not asked for.
+    """
+    return leading_columns(drop_header_lines(review_lines, REVIEW_HEADER_PREFIX),
+                           REVIEW_COLUMNS, list(columns or REVIEW_COLUMNS), min_fields)
 
 
 def rating_label_histogram_lines(review_lines: DataFrame) -> DataFrame:
@@ -238,8 +253,7 @@ def rating_label_histogram_lines(review_lines: DataFrame) -> DataFrame:
     rating field, blank labels are dropped, and there is no numeric
     check ('4', '4.0' and 'x' are separate labels).
     """
-    return reports.rating_label_histogram(
-        raw_reviews(review_lines).select("rating"))
+    return reports.rating_label_histogram(raw_reviews(review_lines, columns=["rating"]))
 
 
 RATING_LABEL_HISTOGRAM_LINES_SQL = f"""
@@ -258,8 +272,7 @@ def avg_rating_by_year_lines(book_lines: DataFrame) -> DataFrame:
     finite decimal number, else the line is dropped.
     """
     return reports.avg_rating_by_year(
-        raw_books(book_lines, BOOK_MIN_FIELDS_BY_YEAR)
-        .select("publication_year", "average_rating"))
+        raw_books(book_lines, BOOK_MIN_FIELDS_BY_YEAR, ["publication_year", "average_rating"]))
 
 
 AVG_RATING_BY_YEAR_LINES_SQL = f"""
@@ -285,8 +298,8 @@ def book_review_stats_lines(book_lines: DataFrame, review_lines: DataFrame,
     finite decimal number.  Reviews of ids without a catalog line get
     ``default_title``.
     """
-    books = raw_books(book_lines, BOOK_MIN_FIELDS_FOR_TITLE).select("book_id", "title")
-    reviews = raw_reviews(review_lines).select("book_id", "rating")
+    books = raw_books(book_lines, BOOK_MIN_FIELDS_FOR_TITLE, ["book_id", "title"])
+    reviews = raw_reviews(review_lines, columns=["book_id", "rating"])
     return reports.book_review_stats(books, reviews, default_title)
 
 

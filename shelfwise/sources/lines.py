@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.fields import raw_fields, field, unquote
+from shelfwise.functions.fields import field, leading_fields, raw_fields, unquote
 from shelfwise.functions.numbers import (
     parse_exact_double, parse_exact_int, parse_exact_long,
 )
@@ -126,6 +126,22 @@ def split_lines(lines: DataFrame, num_fields: int,
         *[unquote(field("_raw", i)).alias(f"f{i}") for i in range(1, num_fields + 1)])
 
 
+def leading_columns(lines: DataFrame, names, wanted, min_fields: int,
+                    keep=()) -> DataFrame:
+    """Lines with at least ``min_fields`` fields, with the ``wanted`` fields.
+
+    ``names`` gives the field names by position.  Only the fields up to
+    the last one needed are read from each line, and only the wanted
+    ones are unquoted, so long texts after them cost nothing.
+    """
+    positions = [names.index(w) + 1 for w in wanted]
+    n = max([min_fields] + positions)
+    fields, has_at_least = leading_fields("line", n)
+    return (lines.where(has_at_least(min_fields))
+            .select(*keep, *[unquote(fields[p - 1]).alias(w)
+                             for p, w in zip(positions, wanted)]))
+
+
 def _typed_value(text: Column, data_type: T.DataType) -> Column:
     """One field converted by the typed-load rule: empty or missing text
     and numbers not written exactly in the column's type become NULL."""

@@ -86,7 +86,7 @@ def start_rating_histogram(reviews: DataFrame, result_table: str, checkpoint: st
 def start_rating_label_histogram(lines: DataFrame, result_table: str, checkpoint: str,
                                  trigger: dict | None = None) -> StreamingQuery:
     """Keep the rating label histogram of review export files current."""
-    counts = reports.rating_label_counts(raw_reviews(lines.select("line")))
+    counts = reports.rating_label_counts(raw_reviews(lines.select("line"), columns=["rating"]))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, result_table, batch_id)
@@ -156,7 +156,7 @@ def start_load_reviews(lines: DataFrame, table: str, checkpoint: str,
 def year_partials(lines: DataFrame) -> DataFrame:
     """Per-year rating sums and counts of catalog export lines."""
     return reports.year_rating_sums(
-        raw_books(lines, BOOK_MIN_FIELDS_BY_YEAR).select("publication_year", "average_rating"))
+        raw_books(lines, BOOK_MIN_FIELDS_BY_YEAR, ["publication_year", "average_rating"]))
 
 
 def start_yearly_partials(lines: DataFrame, table: str, checkpoint: str,

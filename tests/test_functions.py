@@ -127,3 +127,20 @@ def test_exact_mean_is_order_independent(spark):
     ma = a.agg(mean_of(exact_sum("x"), F.count("x"))).first()[0]
     mb = b.agg(mean_of(exact_sum("x"), F.count("x"))).first()[0]
     assert ma == mb == float(sum(int(round(v * 10)) for v in values)) / 10 / len(values)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet='ab ,"\r', max_size=12), min_size=1, max_size=30),
+       st.integers(min_value=1, max_value=5))
+def test_leading_fields_agree_with_the_full_split(spark, lines, n):
+    from shelfwise.functions.fields import leading_fields, unquote
+    fields, has_at_least = leading_fields("x", n)
+    df = one_col(spark, lines, "string").select(
+        *[unquote(f).alias(f"f{i}") for i, f in enumerate(fields)],
+        *[has_at_least(k).alias(f"h{k}") for k in range(1, n + 1)])
+    for line, row in zip(lines, df.collect()):
+        full = reference_split(line)
+        for k in range(1, n + 1):
+            assert row[f"h{k}"] == (len(full) >= k)
+        for i in range(min(n, len(full))):
+            assert row[f"f{i}"] == full[i]
