@@ -26,7 +26,7 @@ from shelfwise.plans.line_reports import BOOK_MIN_FIELDS_BY_YEAR, raw_books, raw
 from shelfwise.schemas import REVIEWS_SCHEMA, UNKNOWN_TITLE
 from shelfwise.sources.lines import load_reviews_lines, number_lines
 from shelfwise.streaming.result_tables import (
-    append_batch, latest_version_path, read_latest, write_version,
+    VersionPublisher, append_batch, latest_version_path, read_latest, write_version,
 )
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -78,19 +78,17 @@ def _catalog_snapshot(spark: SparkSession, df: DataFrame, folder: str) -> DataFr
 def start_rating_histogram(reviews: DataFrame, result_table: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Keep the integer rating histogram of a review stream current."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, result_table, batch_id)
-    return _start(reports.rating_counts(reviews), "complete", publish, checkpoint, trigger)
+    publisher = VersionPublisher(reviews.sparkSession, result_table)
+    return _start(reports.rating_counts(reviews), "complete", publisher.publish, checkpoint,
+                  trigger)
 
 
 def start_rating_label_histogram(lines: DataFrame, result_table: str, checkpoint: str,
                                  trigger: dict | None = None) -> StreamingQuery:
     """Keep the rating label histogram of review export files current."""
     counts = reports.rating_label_counts(raw_reviews(lines.select("line"), columns=["rating"]))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, result_table, batch_id)
-    return _start(counts, "complete", publish, checkpoint, trigger)
+    publisher = VersionPublisher(lines.sparkSession, result_table)
+    return _start(counts, "complete", publisher.publish, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------------------
@@ -108,6 +106,7 @@ def start_book_review_stats(reviews: DataFrame, books: DataFrame, result_table:
     """
     spark = reviews.sparkSession
     titles = _catalog_snapshot(spark, one_title_per_book(books), f"{result_table}/_catalog")
+    publisher = VersionPublisher(spark, result_table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = reports.attach_titles(batch, titles, default_title)
@@ -117,7 +116,7 @@ def start_book_review_stats(reviews: DataFrame, books: DataFrame, result_table:
         else:
             merged = (previous.join(changed.select("book_id"), "book_id", "left_anti")
                       .unionByName(changed))
-        write_version(merged, result_table, batch_id)
+        publisher.publish(merged, batch_id)
     return _start(reports.rated_reviews_by_book(reviews), "update", upsert, checkpoint, trigger)
 
 
@@ -127,10 +126,11 @@ def start_top_reviewed_books(reviews: DataFrame, books: DataFrame, result_table:
     """Replace the top reviewed books after every batch of reviews."""
     spark = reviews.sparkSession
     copies = _catalog_snapshot(spark, reports.catalog_copies(books), f"{result_table}/_catalog")
+    publisher = VersionPublisher(spark, result_table)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         summary = reports.join_review_sums(batch, copies)
-        write_version(reports.best_reviewed(summary, min_reviews, limit), result_table, batch_id)
+        publisher.publish(reports.best_reviewed(summary, min_reviews, limit), batch_id)
     return _start(reports.review_sums_by_book(reviews), "complete", publish, checkpoint, trigger)
 
 
@@ -168,6 +168,7 @@ def start_yearly_partials(lines: DataFrame, table: str, checkpoint: str,
     grouping of files into runs does not change the result.
     """
     spark = lines.sparkSession
+    publisher = VersionPublisher(spark, table)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         partials = year_partials(batch.select("line"))
@@ -176,7 +177,7 @@ def start_yearly_partials(lines: DataFrame, table: str, checkpoint: str,
             partials = (previous.unionByName(partials).groupBy("publication_year")
                         .agg(F.sum("rating_sum").alias("rating_sum"),
                              F.sum("num_books").alias("num_books")))
-        write_version(partials, table, batch_id)
+        publisher.publish(partials, batch_id)
     return _start(lines, "append", fold, checkpoint, trigger)
 
 

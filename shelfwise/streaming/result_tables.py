@@ -46,13 +46,39 @@ def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def _write_attempt(df: DataFrame, folder: str) -> None:
-    df.write.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+def _write_attempt(df: DataFrame, folder: str) -> str:
+    path = f"{folder}/attempt={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
 
 
-def write_version(df: DataFrame, table: str, version: int) -> None:
+def write_version(df: DataFrame, table: str, version: int) -> str:
     """Write the full contents of a versioned table as ``version``."""
-    _write_attempt(df, f"{table}/version={version:020d}")
+    return _write_attempt(df, f"{table}/version={version:020d}")
+
+
+class VersionPublisher:
+    """Writes versions of one table and prunes the ones it wrote itself.
+
+    A long-running job would otherwise leave one folder per batch.  Only
+    versions written through this publisher, in this run, are removed,
+    and the newest ``keep`` of them always stay, so readers that just
+    picked a version can finish reading it.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, keep: int = 2):
+        self.spark, self.table, self.keep = spark, table, max(1, keep)
+        self.written: list[str] = []
+
+    def publish(self, df: DataFrame, version: int) -> None:
+        self.written.append(write_version(df, self.table, version))
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            fs, p = _fs(self.spark, old)
+            fs.delete(p, True)
+            parent = p.getParent()
+            if fs.exists(parent) and len(fs.listStatus(parent)) == 0:
+                fs.delete(parent, False)
 
 
 def latest_version_path(spark: SparkSession, table: str,

@@ -48,6 +48,9 @@ def test_rating_histogram_stream_with_restart(spark, scratch):
     run(jobs.start_rating_histogram(jobs.review_stream(spark, incoming, 1), result, cp))
     want = reports.rating_histogram(spark.createDataFrame(REVIEW_ROWS, REVIEWS_SCHEMA))
     assert norm_rows(read_latest(spark, result).collect()) == norm_rows(want.collect())
+    # Five batches ran in two runs; each run kept only its two newest versions.
+    versions = [d for d in os.listdir(result) if d.startswith("version=")]
+    assert len(versions) == 4
 
 
 def test_book_review_stats_stream_upserts(spark, scratch):
