@@ -28,9 +28,14 @@ def is_present(c) -> Column:
 
 
 def is_blank(c) -> Column:
-    """True when the value is NULL or empty once trimmed with :func:`trim_ascii`."""
+    """True when the value is NULL or empty once trimmed with :func:`trim_ascii`.
+
+    A value whose first character is above U+0020 is decided without
+    trimming (or copying) it, which keeps the test cheap on long texts.
+    """
     c = _col(c)
-    return c.isNull() | (trim_ascii(c) == F.lit(""))
+    return c.isNull() | F.when(F.substring(c, 1, 1) > F.lit(" "), F.lit(False)).otherwise(
+        trim_ascii(c) == F.lit(""))
 
 
 def strip_final_cr(c) -> Column:

@@ -6,37 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions import trim_ascii
+from shelfwise.functions import is_blank, trim_ascii
 from shelfwise.schemas import BOOK_COLUMNS, BOOKS_SCHEMA, REVIEW_COLUMNS, REVIEWS_SCHEMA
 from shelfwise.sqltext import trim_sql
 
 
-# A value is blank when it is non-empty and made only of U+0000..U+0020.
-_BLANK_PATTERN = r"\\A[\\x00-\\x20]+\\z"
-
-
 def _column_counts(df: DataFrame, table: str) -> DataFrame:
     """One aggregation pass over ``df`` giving one row per column.
 
-    The counters are written as SQL expressions: one aggregate holds
-    four counters per column, and one generator unpivots them.
+    Four counters per column are kept in one aggregate, then unpivoted
+    by one generator.  Most counters are plain SQL expressions; the
+    blank test uses :func:`is_blank`, which does not scan long texts.
     """
-    measures = ["count(1) AS num_rows"]
+    measures = [F.expr("count(1) AS num_rows")]
     rows = []
     for i, f in enumerate(df.schema.fields):
         c = f"`{f.name}`"
         is_text = isinstance(f.dataType, T.StringType)
         is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
         measures += [
-            f"count_if({c} IS NULL) AS n{i}",
-            (f"count_if({c} = '')" if is_text else "CAST(0 AS BIGINT)") + f" AS e{i}",
-            (f"count_if({c} RLIKE '{_BLANK_PATTERN}')" if is_text
-             else "CAST(0 AS BIGINT)") + f" AS b{i}",
-            (f"count_if(isnan({c}))" if is_double else "CAST(0 AS BIGINT)") + f" AS x{i}",
+            F.expr(f"count_if({c} IS NULL) AS n{i}"),
+            F.expr((f"count_if({c} = '')" if is_text else "CAST(0 AS BIGINT)") + f" AS e{i}"),
+            (F.count_if((F.col(f.name) != F.lit("")) & is_blank(f.name)) if is_text
+             else F.lit(0).cast("bigint")).alias(f"b{i}"),
+            F.expr((f"count_if(isnan({c}))" if is_double else "CAST(0 AS BIGINT)") + f" AS x{i}"),
         ]
         rows.append(f"struct('{table}' AS `table`, '{f.name}' AS `column`, num_rows, "
                     f"n{i} AS num_null, e{i} AS num_empty, b{i} AS num_blank, x{i} AS num_nan)")
-    totals = df.agg(*[F.expr(m) for m in measures])
+    totals = df.agg(*measures)
     return totals.select(F.expr(f"inline(array({', '.join(rows)}))"))
 
 

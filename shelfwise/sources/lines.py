@@ -17,7 +17,7 @@ from shelfwise.functions.fields import field, leading_fields, raw_fields, unquot
 from shelfwise.functions.numbers import (
     parse_exact_double, parse_exact_int, parse_exact_long,
 )
-from shelfwise.functions.text import strip_final_cr, trim_ascii
+from shelfwise.functions.text import is_blank
 from shelfwise.schemas import BOOKS_SCHEMA, REVIEWS_SCHEMA
 
 # Most file splits whose line offsets are shipped to every executor in a
@@ -157,8 +157,7 @@ def _typed_value(text: Column, data_type: T.DataType) -> Column:
 
 def is_blank_line(line="line") -> Column:
     """True for a line that holds nothing but spaces and control characters."""
-    c = F.col(line) if isinstance(line, str) else line
-    return trim_ascii(strip_final_cr(c)) == F.lit("")
+    return is_blank(line)
 
 
 def typed_load(lines: DataFrame, schema: T.StructType) -> DataFrame:

@@ -144,3 +144,10 @@ def test_leading_fields_agree_with_the_full_split(spark, lines, n):
             assert row[f"h{k}"] == (len(full) >= k)
         for i in range(min(n, len(full))):
             assert row[f"f{i}"] == full[i]
+
+
+def test_blank_test_decides_long_texts_without_trimming(spark):
+    from shelfwise.functions import is_blank
+    values = ["", " ", "\t\r\n", "\x00 ", " x", "x" * 50000, "\tx", "　", None]
+    got = [r[0] for r in one_col(spark, values, "string").select(is_blank("x")).collect()]
+    assert got == [True, True, True, True, False, False, False, False, True]
