@@ -156,3 +156,13 @@ def test_all_reports_match_the_single_jobs(spark, scratch):
         alone = sorted(r.value for r in spark.read.text(single).collect())
         assert together == alone, name
         assert summary[name] == len(alone)
+
+
+def test_command_line_usage_error_exits_with_status_2():
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-m", "shelfwise.plans.jobs", "rating_histogram"],
+                          cwd=root, capture_output=True, text=True, timeout=120)
+    assert done.returncode == 2
+    assert "usage:" in done.stderr
