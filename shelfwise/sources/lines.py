@@ -21,9 +21,11 @@ from shelfwise.functions.text import is_blank
 from shelfwise.schemas import BOOKS_SCHEMA, REVIEWS_SCHEMA
 
 # Most file splits whose line offsets are shipped to every executor in a
-# broadcast join; each entry is three numbers, so this is a few tens of
-# megabytes at most.  Beyond it the offsets are joined by a shuffle.
-MAX_BROADCAST_SPLITS = 1_000_000
+# broadcast join.  An entry is five 64-bit numbers (file hash, split
+# start, first row, line count, lines before), so the broadcast stays
+# near 40 MB at this bound.  Beyond it the offsets are joined by a
+# shuffle, which adaptive execution may still turn into a broadcast.
+MAX_BROADCAST_SPLITS = 500_000
 
 
 def _text_scan(spark: SparkSession, path) -> DataFrame:
@@ -79,16 +81,25 @@ def number_lines(rows: DataFrame, split_bound: int | None = None) -> DataFrame:
     small the per-split offsets are broadcast, otherwise adaptive
     execution picks the join from their measured size.
     """
-    per_split = (rows.groupBy("source_file", "block_start")
+    keyed = rows.withColumn("_file", F.xxhash64("source_file"))
+    per_split = (keyed.groupBy("_file", "source_file", "block_start")
                  .agg(F.min("row_id").alias("first_row_id"),
                       F.count(F.lit(1)).alias("num_lines")))
     earlier = Window.partitionBy("source_file").orderBy("block_start")
     offsets = per_split.select(
-        "source_file", "block_start", "first_row_id",
+        F.col("_file").alias("_o_file"), F.col("block_start").alias("_o_start"),
+        "first_row_id", "num_lines",
         (F.sum("num_lines").over(earlier) - F.col("num_lines")).alias("lines_before"))
     if split_bound is not None and split_bound <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
-    return (rows.join(offsets, ["source_file", "block_start"])
+    # Files are matched by a 64-bit hash of their path to keep the
+    # offsets small; the row-position range makes the match exact even
+    # if two paths shared a hash, since the ranges of splits never overlap.
+    same_split = ((F.col("_file") == F.col("_o_file"))
+                  & (F.col("block_start") == F.col("_o_start"))
+                  & (F.col("row_id") >= F.col("first_row_id"))
+                  & (F.col("row_id") < F.col("first_row_id") + F.col("num_lines")))
+    return (keyed.join(offsets, same_split)
             .select("source_file",
                     (F.col("lines_before") + F.col("row_id")
                      - F.col("first_row_id") + F.lit(1)).alias("line_no"),
