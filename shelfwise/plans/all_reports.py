@@ -1,11 +1,12 @@
 """All eight reports in one job over one load of the exports.
 
-The export lines are parsed once: every line is split into its fields a
-single time and the fields are written to a staging table under the
-shared checkpoint folder.  The eight reports then read only the columns
-they need from that table, so no report parses text again and a lost
-executor never forces a re-parse.  The staging table is removed at the
-end of the run.
+The export lines are parsed once: every line is read up to the last field
+any report uses (the review text, which no report needs, is never
+scanned), and those fields are written to a staging table under the
+shared checkpoint folder with the flags the two report families filter
+on.  The eight reports then read only the columns they need from that
+table, so no report parses text again and a lost executor never forces
+a re-parse.  The staging table is removed at the end of the run.
 """
 
 from __future__ import annotations
@@ -25,30 +26,38 @@ from shelfwise.schemas import (
 )
 from shelfwise.session import shared_dir
 from shelfwise.sources.files import require_new_folder, write_delimited
-from shelfwise.sources.lines import (
-    _typed_value, is_blank_line, read_export_lines, split_lines,
-)
+from shelfwise.functions.fields import leading_fields, unquote
+from shelfwise.sources.lines import typed_value, is_blank_line, read_export_lines
 
 REPORT_NAMES = list(JOBS)
 
 
-def _stage(lines: DataFrame, prefix: str, width: int) -> DataFrame:
-    flagged = lines.select(
-        "line_no", "line",
+# Fields each export must provide to some report, and the field counts
+# the line-based reports require.
+BOOK_FIELDS = ["book_id", "title", "average_rating", "ratings_count",
+               "publication_year", "language_code"]
+REVIEW_FIELDS = ["user_id", "book_id", "rating"]
+
+
+def _stage(lines: DataFrame, prefix: str, names, wanted, thresholds) -> DataFrame:
+    positions = [names.index(w) + 1 for w in wanted]
+    fields, has_at_least = leading_fields("line", max(positions + thresholds))
+    return lines.select(
+        "line_no",
         F.col("line").startswith(prefix).alias("is_header"),
-        is_blank_line("line").alias("is_blank"))
-    return split_lines(flagged, width, keep=("line_no", "is_header", "is_blank"))
+        is_blank_line("line").alias("is_blank"),
+        *[has_at_least(t).alias(f"has_{t}") for t in thresholds],
+        *[unquote(fields[p - 1]).alias(w) for p, w in zip(positions, wanted)])
 
 
 def _raw(staged: DataFrame, columns, min_fields: int) -> DataFrame:
-    return (staged.where(~F.col("is_header") & (F.col("num_fields") >= min_fields))
-            .select(*[F.col(f"f{i + 1}").alias(c) for i, c in enumerate(columns)]))
+    return (staged.where(~F.col("is_header") & F.col(f"has_{min_fields}"))
+            .select(*columns))
 
 
-def _typed(staged: DataFrame, schema) -> DataFrame:
+def _typed(staged: DataFrame, schema, columns) -> DataFrame:
     return (staged.where((F.col("line_no") > 1) & ~F.col("is_blank"))
-            .select(*[_typed_value(F.col(f"f{i + 1}"), f.dataType).alias(f.name)
-                      for i, f in enumerate(schema.fields)]))
+            .select(*[typed_value(F.col(c), schema[c].dataType).alias(c) for c in columns]))
 
 
 def run_all_reports(spark: SparkSession, books_path: str, reviews_path: str,
@@ -63,22 +72,26 @@ def run_all_reports(spark: SparkSession, books_path: str, reviews_path: str,
         require_new_folder(spark, path)
     staging = shared_dir(spark, "all-reports-staging")
     book_stage, review_stage = f"{staging}/books", f"{staging}/reviews"
-    _stage(read_export_lines(spark, books_path), BOOK_HEADER_PREFIX,
-           len(BOOK_COLUMNS)).write.parquet(book_stage)
-    _stage(read_export_lines(spark, reviews_path), REVIEW_HEADER_PREFIX,
-           len(REVIEW_COLUMNS)).write.parquet(review_stage)
+    _stage(read_export_lines(spark, books_path), BOOK_HEADER_PREFIX, BOOK_COLUMNS,
+           BOOK_FIELDS, [BOOK_MIN_FIELDS_FOR_TITLE, BOOK_MIN_FIELDS_BY_YEAR]
+           ).write.parquet(book_stage)
+    _stage(read_export_lines(spark, reviews_path), REVIEW_HEADER_PREFIX, REVIEW_COLUMNS,
+           REVIEW_FIELDS, [REVIEW_MIN_FIELDS]).write.parquet(review_stage)
     try:
         staged_books = spark.read.parquet(book_stage)
         staged_reviews = spark.read.parquet(review_stage)
-        typed_books = _typed(staged_books, BOOKS_SCHEMA)
-        typed_reviews = _typed(staged_reviews, REVIEWS_SCHEMA)
-        raw_reviews = _raw(staged_reviews, REVIEW_COLUMNS, REVIEW_MIN_FIELDS)
+        typed_books = _typed(staged_books, BOOKS_SCHEMA, BOOK_FIELDS)
+        typed_reviews = _typed(staged_reviews, REVIEWS_SCHEMA, REVIEW_FIELDS)
+        raw_reviews = _raw(staged_reviews, ["book_id", "rating"], REVIEW_MIN_FIELDS)
         results = {
-            "rating_label_histogram": reports.rating_label_histogram(raw_reviews),
+            "rating_label_histogram": reports.rating_label_histogram(
+                raw_reviews.select("rating")),
             "avg_rating_by_year": reports.avg_rating_by_year(
-                _raw(staged_books, BOOK_COLUMNS, BOOK_MIN_FIELDS_BY_YEAR)),
+                _raw(staged_books, ["publication_year", "average_rating"],
+                     BOOK_MIN_FIELDS_BY_YEAR)),
             "book_review_join": reports.book_review_stats(
-                _raw(staged_books, BOOK_COLUMNS, BOOK_MIN_FIELDS_FOR_TITLE), raw_reviews),
+                _raw(staged_books, ["book_id", "title"], BOOK_MIN_FIELDS_FOR_TITLE),
+                raw_reviews),
             "books_by_language": reports.books_by_language(typed_books),
             "popular_highly_rated_books": reports.popular_highly_rated_books(typed_books),
             "rating_histogram": reports.rating_histogram(typed_reviews),

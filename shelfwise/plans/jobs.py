@@ -64,28 +64,37 @@ def book_review_join_result(spark: SparkSession, books_path: str,
                          format_fixed_3("avg_review_rating").alias("avg_review_rating"))
 
 
+# The typed jobs load only the columns their report uses, so each line is
+# read only up to the last of them.
+
 def books_by_language_result(spark: SparkSession, books_path: str) -> DataFrame:
-    return reports.books_by_language(load_books_lines(read_export_lines(spark, books_path)))
+    books = load_books_lines(read_export_lines(spark, books_path),
+                             ["book_id", "average_rating", "language_code"])
+    return reports.books_by_language(books)
 
 
 def popular_highly_rated_books_result(spark: SparkSession, books_path: str) -> DataFrame:
-    return reports.popular_highly_rated_books(
-        load_books_lines(read_export_lines(spark, books_path)))
+    books = load_books_lines(read_export_lines(spark, books_path),
+                             ["book_id", "title", "average_rating", "ratings_count"])
+    return reports.popular_highly_rated_books(books)
 
 
 def rating_histogram_result(spark: SparkSession, reviews_path: str) -> DataFrame:
-    return reports.rating_histogram(load_reviews_lines(read_export_lines(spark, reviews_path)))
+    reviews = load_reviews_lines(read_export_lines(spark, reviews_path), ["user_id", "rating"])
+    return reports.rating_histogram(reviews)
 
 
 def top_reviewed_books_result(spark: SparkSession, books_path: str,
                               reviews_path: str) -> DataFrame:
-    return reports.top_reviewed_books(
-        load_books_lines(read_export_lines(spark, books_path)),
-        load_reviews_lines(read_export_lines(spark, reviews_path)))
+    books = load_books_lines(read_export_lines(spark, books_path), ["book_id", "title"])
+    reviews = load_reviews_lines(read_export_lines(spark, reviews_path), ["book_id", "rating"])
+    return reports.top_reviewed_books(books, reviews)
 
 
 def avg_rating_by_decade_result(spark: SparkSession, books_path: str) -> DataFrame:
-    return reports.avg_rating_by_decade(load_books_lines(read_export_lines(spark, books_path)))
+    books = load_books_lines(read_export_lines(spark, books_path),
+                             ["book_id", "average_rating", "publication_year"])
+    return reports.avg_rating_by_decade(books)
 
 
 # ---------------------------------------------------------------------------

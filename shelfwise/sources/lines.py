@@ -153,7 +153,7 @@ def leading_columns(lines: DataFrame, names, wanted, min_fields: int,
                              for p, w in zip(positions, wanted)]))
 
 
-def _typed_value(text: Column, data_type: T.DataType) -> Column:
+def typed_value(text: Column, data_type: T.DataType) -> Column:
     """One field converted by the typed-load rule: empty or missing text
     and numbers not written exactly in the column's type become NULL."""
     present = F.when(text != F.lit(""), text)
@@ -171,7 +171,7 @@ def is_blank_line(line="line") -> Column:
     return is_blank(line)
 
 
-def typed_load(lines: DataFrame, schema: T.StructType) -> DataFrame:
+def typed_load(lines: DataFrame, schema: T.StructType, columns=None) -> DataFrame:
     """Typed rows from export lines, by position, with a declared schema.
 
     The first line of every file (``line_no`` 1) is its header and is
@@ -179,29 +179,39 @@ def typed_load(lines: DataFrame, schema: T.StructType) -> DataFrame:
     whatever its values: a value that fails its type becomes NULL and
     extra fields are ignored.  Text keeps its spaces and case.
 
-    The line is split once, each field is unquoted once into its own
-    column, and only then converted, so every regular expression runs
-    once per field.
+    ``columns`` limits the result to some columns of the schema; lines
+    are then read only up to the last of them, so long texts after it
+    are never scanned.  Each field is unquoted once into its own column
+    and only then converted, so every regular expression runs once per
+    field.
     """
     kept = lines.where((F.col("line_no") > 1) & ~is_blank_line("line"))
-    return typed_from_fields(split_lines(kept, len(schema.fields), keep=()), schema)
+    if columns is None:
+        return typed_from_fields(split_lines(kept, len(schema.fields), keep=()), schema)
+    positions = [schema.names.index(c) + 1 for c in columns]
+    fields, _ = leading_fields("line", max(positions))
+    texts = kept.select(*[unquote(fields[p - 1]).alias(c) for p, c in zip(positions, columns)])
+    return texts.select(*[typed_value(F.col(c), schema[c].dataType).alias(c)
+                          for c in columns])
 
 
 def typed_from_fields(fields: DataFrame, schema: T.StructType) -> DataFrame:
     """Typed columns from split text fields ``f1 .. fN`` by position."""
     return fields.select(*[
-        _typed_value(F.col(f"f{i + 1}"), f.dataType).alias(f.name)
+        typed_value(F.col(f"f{i + 1}"), f.dataType).alias(f.name)
         for i, f in enumerate(schema.fields)])
 
 
-def load_books_lines(book_lines: DataFrame) -> DataFrame:
-    """Catalog export lines loaded into the declared eight-column schema."""
-    return typed_load(book_lines, BOOKS_SCHEMA)
+def load_books_lines(book_lines: DataFrame, columns=None) -> DataFrame:
+    """Catalog export lines loaded into the declared eight-column schema
+    (or the ``columns`` of it that are needed)."""
+    return typed_load(book_lines, BOOKS_SCHEMA, columns)
 
 
-def load_reviews_lines(review_lines: DataFrame) -> DataFrame:
-    """Review export lines loaded into the declared eleven-column schema."""
-    return typed_load(review_lines, REVIEWS_SCHEMA)
+def load_reviews_lines(review_lines: DataFrame, columns=None) -> DataFrame:
+    """Review export lines loaded into the declared eleven-column schema
+    (or the ``columns`` of it that are needed)."""
+    return typed_load(review_lines, REVIEWS_SCHEMA, columns)
 
 
 def _typed_load_sql(table: str, schema: T.StructType) -> str:

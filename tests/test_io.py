@@ -166,3 +166,18 @@ def test_command_line_usage_error_exits_with_status_2():
                           cwd=root, capture_output=True, text=True, timeout=120)
     assert done.returncode == 2
     assert "usage:" in done.stderr
+
+
+def test_typed_load_of_some_columns_equals_the_full_load(spark, sf_dir):
+    from shelfwise.sources.lines import load_reviews_lines
+    book_lines = spark.read.parquet(os.path.join(sf_dir, "book_lines.parquet"))
+    review_lines = spark.read.parquet(os.path.join(sf_dir, "review_lines.parquet"))
+    for lines, load, cols in [
+            (book_lines, load_books_lines, ["book_id", "average_rating", "language_code"]),
+            (book_lines, load_books_lines, ["title", "ratings_count"]),
+            (review_lines, load_reviews_lines, ["user_id", "rating"]),
+            (review_lines, load_reviews_lines, ["book_id", "n_comments"])]:
+        part = load(lines, cols)
+        full = load(lines).select(*cols)
+        assert part.columns == cols
+        assert part.exceptAll(full).count() == 0 and full.exceptAll(part).count() == 0
