@@ -41,153 +41,188 @@ def _review_lines(spark, folder):
 # Reports
 
 def rating_label_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count per trimmed rating label (no numeric check), by label."""
     return reports.rating_label_histogram(_reviews(spark, folder))
 
 
 def avg_rating_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean catalog rating (three decimals) and book count per trimmed four-digit year."""
     return reports.avg_rating_by_year(_books(spark, folder))
 
 
 def book_review_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Title, rating count and mean rating per reviewed book id (unknown books too)."""
     return reports.book_review_stats(_books(spark, folder), _reviews(spark, folder))
 
 
 def books_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 language codes with most books, with their two-decimal mean rating."""
     return reports.books_by_language(_books(spark, folder))
 
 
 def popular_highly_rated_books(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most-rated books among those rated 4.5 or more with 1000+ ratings."""
     return reports.popular_highly_rated_books(_books(spark, folder))
 
 
 def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count (reviews with a user) per integer rating, NULL first."""
     return reports.rating_histogram(_reviews(spark, folder))
 
 
 def top_reviewed_books(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 best reviewed books among those with 20+ joined reviews."""
     return reports.top_reviewed_books(_books(spark, folder), _reviews(spark, folder))
 
 
 def avg_rating_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Book count and two-decimal mean rating per decade of an untrimmed four-digit year."""
     return reports.avg_rating_by_decade(_books(spark, folder))
 
 
 # Operators
 
 def books_with_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows whose language code is neither NULL nor empty."""
     return catalog.books_with_language(_books(spark, folder))
 
 
 def books_with_four_digit_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct year value with its strict and trimmed four-digit validity."""
     return catalog.books_with_four_digit_year(_books(spark, folder))
 
 
 def books_above_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Books rated 4.5 or more with at least 1000 ratings, unordered."""
     return catalog.books_above_thresholds(_books(spark, folder))
 
 
 def decade_of_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Book id, year and decade for rows with an untrimmed four-digit year."""
     return catalog.decade_of_year(_books(spark, folder))
 
 
 def one_title_per_book(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per trimmed book id with a deterministic title and the number of copies."""
     return catalog.one_title_per_book(_books(spark, folder))
 
 
 def mean_review_rating_by_book(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating per untrimmed book id in both report precisions."""
     return lookups.mean_review_rating_by_book(_reviews(spark, folder))
 
 
 def join_books_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (catalog row, review) pair with the same exact book id."""
     return lookups.join_books_reviews(_books(spark, folder), _reviews(spark, folder))
 
 
 def review_titles_with_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review with one catalog title by trimmed id, or a default title."""
     return lookups.review_titles_with_default(_books(spark, folder), _reviews(spark, folder))
 
 
 def books_with_min_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Book ids with at least 20 review rows."""
     return lookups.books_with_min_reviews(_reviews(spark, folder))
 
 
 # Data quality and cross checks
 
 def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL, empty, blank and NaN counts for every column of both tables."""
     return quality.missing_value_profile(_books(spark, folder), _reviews(spark, folder))
 
 
 def duplicate_book_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Trimmed catalog ids held by more than one row, with copy statistics."""
     return quality.duplicate_book_ids(_books(spark, folder))
 
 
 def orphan_review_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewed book ids that the catalog lacks, with their review counts."""
     return quality.orphan_review_books(_books(spark, folder), _reviews(spark, folder))
 
 
 def histogram_cross_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows where the label and integer rating histograms of the review export disagree."""
     return checks.histogram_cross_check(_review_lines(spark, folder))
 
 
 def join_cross_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Books whose review count differs between the outer- and inner-join reports."""
     return checks.join_cross_check(_books(spark, folder), _reviews(spark, folder))
 
 
 def year_decade_rollup_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-decade book counts from the yearly report next to the decade report's."""
     return checks.year_decade_rollup_check(_books(spark, folder))
 
 
 def latest_review_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of every review id."""
     return versions.latest_review_versions(_reviews(spark, folder))
 
 
 # Samples
 
 def sample_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly a fifth of the reviews, each row equally likely (seed 42)."""
     return sampling.sample_exact_fraction(_reviews(spark, folder), 0.2, seed=42)
 
 
 def approx_rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The integer rating histogram estimated from a one-in-five Bernoulli sample."""
     return sampling.estimate_rating_histogram(_reviews(spark, folder), 0.2, seed=42)
 
 
 # Export lines
 
 def load_books_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog export lines loaded into the declared typed schema."""
     return line_sources.load_books_lines(_book_lines(spark, folder))
 
 
 def load_reviews_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The review export lines loaded into the declared typed schema."""
     return line_sources.load_reviews_lines(_review_lines(spark, folder))
 
 
 def split_book_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog data lines split into their first eight fields, with the field count."""
     return line_reports.split_book_lines(_book_lines(spark, folder))
 
 
 def split_review_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Review data lines split into their first eleven fields, with the field count."""
     return line_reports.split_review_lines(_review_lines(spark, folder))
 
 
 def drop_header_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Both exports without their header lines, wherever those occur."""
     return line_reports.drop_all_header_lines(_book_lines(spark, folder),
                                               _review_lines(spark, folder))
 
 
 def filter_min_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines meeting each job's minimum number of fields, one row per threshold."""
     return line_reports.filter_min_fields(_book_lines(spark, folder),
                                           _review_lines(spark, folder))
 
 
 def tag_book_and_review_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog titles and review ratings from the exports, keyed by trimmed book id."""
     return line_reports.tag_book_and_review_lines(_book_lines(spark, folder),
                                                   _review_lines(spark, folder))
 
 
 def parse_catalog_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating field of every catalog data line, parsed as a finite number."""
     return line_reports.parse_catalog_ratings(_book_lines(spark, folder))
 
 
 def rejected_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines the line-parsing reports drop, per file and reason."""
     return line_reports.rejected_line_counts(_book_lines(spark, folder),
                                              _review_lines(spark, folder))
 
@@ -196,17 +231,20 @@ def rejected_line_counts(spark: SparkSession, folder: str) -> DataFrame:
 # the returned DataFrame reads the written files back.
 
 def export_books_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the catalog as unquoted tab-separated lines and returns the written lines."""
     out = shared_dir(spark, "export-books-tsv")
     exports.export_books_tsv(_books(spark, folder), out)
     return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
 
 
 def export_books_csv_unquoted(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the catalog as unquoted comma-separated lines and returns the written lines."""
     out = shared_dir(spark, "export-books-csv")
     exports.export_books_csv_unquoted(_books(spark, folder), out)
     return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
 
 
 def csv_round_trip_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the catalog as quoted CSV and returns it read back with the declared schema."""
     out = shared_dir(spark, "books-csv-round-trip")
     return exports.csv_round_trip_books(spark, _books(spark, folder), out)
