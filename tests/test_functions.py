@@ -62,7 +62,7 @@ def test_four_digit_years_and_decades(spark):
     assert [r[0] for r in years.select(decade_of("y")).collect()] == [1830, 90, 2010]
 
 
-def reference_split(line):
+def split_by_character_rule(line):
     """Character-by-character statement of the field rule, for comparison."""
     if line.endswith("\r"):
         line = line[:-1]
@@ -94,14 +94,14 @@ def test_split_fields_on_worked_lines(spark):
     lines = ["a,b", "a,", "", '"a,b",c', '"Say ""Hi"", Bob",x', 'a"b"c,d',
              '"unterminated, x', 'x,"a""', '"a" "b",', "a,b\r", "\r", '""', '"""', "a\rb,c"]
     got = [r[0] for r in one_col(spark, lines, "string").select(split_fields("x")).collect()]
-    assert got == [reference_split(x) for x in lines]
+    assert got == [split_by_character_rule(x) for x in lines]
 
 
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.text(alphabet='ab ,"\r\t', max_size=14), min_size=1, max_size=40))
 def test_split_fields_matches_the_character_rule(spark, lines):
     got = [r[0] for r in one_col(spark, lines, "string").select(split_fields("x")).collect()]
-    assert got == [reference_split(x) for x in lines]
+    assert got == [split_by_character_rule(x) for x in lines]
 
 
 def test_split_fields_handles_long_lines(spark):
@@ -109,7 +109,7 @@ def test_split_fields_handles_long_lines(spark):
     text = '"' + ('word, ""quoted"" ' * 4000) + '"'
     line = "u1,b1," + text + ",5"
     got = one_col(spark, [line], "string").select(split_fields("x")).first()[0]
-    assert got == reference_split(line)
+    assert got == split_by_character_rule(line)
     assert len(got) == 4
 
 
@@ -139,7 +139,7 @@ def test_leading_fields_agree_with_the_full_split(spark, lines, n):
         *[unquote(f).alias(f"f{i}") for i, f in enumerate(fields)],
         *[has_at_least(k).alias(f"h{k}") for k in range(1, n + 1)])
     for line, row in zip(lines, df.collect()):
-        full = reference_split(line)
+        full = split_by_character_rule(line)
         for k in range(1, n + 1):
             assert row[f"h{k}"] == (len(full) >= k)
         for i in range(min(n, len(full))):
