@@ -32,7 +32,9 @@ def csv_round_trip_books(spark: SparkSession, books: DataFrame, path: str) -> Da
     """Write the catalog as quoted CSV into a new folder and read it back.
 
     The read-back rows equal the input as a multiset, except that empty
-    strings come back as NULL.
+    strings come back as NULL.  Values may even hold line breaks: the
+    files are read back record by record, each written file in its own
+    task.
     """
     write_quoted_csv(books.select(*BOOK_COLUMNS), path)
-    return read_csv_typed(spark, path, BOOKS_SCHEMA)
+    return read_csv_typed(spark, path, BOOKS_SCHEMA, multi_line=True)

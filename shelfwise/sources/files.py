@@ -61,17 +61,19 @@ def write_quoted_csv(df: DataFrame, path: str, header: bool = True) -> None:
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
-                   header: bool = True) -> DataFrame:
-    """Read quoted, single-line CSV into a declared schema.
+                   header: bool = True, multi_line: bool = False) -> DataFrame:
+    """Read quoted CSV into a declared schema.
 
     Quotes inside values are doubled (not backslash-escaped).  A value
-    that does not fit its type becomes NULL and the row is kept.  One
-    record per line keeps the files splittable.
+    that does not fit its type becomes NULL and the row is kept.  By
+    default one record is one line, which keeps files splittable;
+    ``multi_line`` accepts line breaks inside quoted values, reading each
+    file in one task.
     """
     return (spark.read.schema(schema)
             .option("header", header)
             .option("quote", '"').option("escape", '"')
-            .option("multiLine", False)
+            .option("multiLine", multi_line)
             .option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

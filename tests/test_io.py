@@ -104,7 +104,8 @@ def test_unquoted_exports_write_values_as_is(spark, scratch):
 def test_quoted_csv_round_trip_keeps_values(spark, scratch):
     # Made-up rows with commas, quotes, padding, empty text and NaN.
     rows = [("1", "A, b", ' "q" ', 4.0, 10, " 2001 ", "eng", "0001"),
-            ("2", "", "tab\there", float("nan"), None, None, "", "X")]
+            ("2", "", "tab\there", float("nan"), None, None, "", "X"),
+            ("3", "two\nlines", "cr\r", -0.5, 7, "1999", "x", "y")]
     books = spark.createDataFrame(rows, BOOKS_SCHEMA)
     back = exports.csv_round_trip_books(spark, books, os.path.join(scratch, "csv"))
     got = sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r)
