@@ -8,6 +8,7 @@ rows, and the ordinary Bernoulli sample behind the histogram estimate.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ def sample_exact_fraction(df: DataFrame, fraction: float = 0.2, seed: int = 42,
                       (F.rand(seed) * F.lit(float(_KEY_RANGE))).cast("bigint").alias("_key"),
                       F.monotonically_increasing_id().alias("_pos"))
     total = df.count()
-    need = math.floor(total * fraction)
+    # The fraction is taken as written in decimal, so 0.29 of 100 rows is 29.
+    need = math.floor(Fraction(str(fraction)) * total)
     lo, hi = 0, _KEY_RANGE
     while True:
         width = max(1, -(-(hi - lo) // buckets))

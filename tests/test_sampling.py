@@ -58,3 +58,8 @@ def test_estimated_histogram_is_close(spark, sf_dir):
         if rating in est:
             assert abs(est[rating] - count) <= 12 * math.sqrt(count) + 10
             assert est[rating] % 5 == 0
+
+
+def test_exact_sample_takes_the_decimal_fraction(spark):
+    # 0.29 * 100 is 28.999999999999996 in binary; the sample must hold 29.
+    assert sample_exact_fraction(spark.range(100), 0.29, seed=5).count() == 29
