@@ -7,7 +7,7 @@ Reports that should count each review once keep only its newest version.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.schemas import REVIEW_COLUMNS
@@ -57,3 +57,64 @@ SELECT {', '.join(REVIEW_COLUMNS)} FROM v WHERE k = 1
 UNION ALL
 SELECT {', '.join(REVIEW_COLUMNS)} FROM reviews WHERE review_id IS NULL
 """
+
+
+# Rows per block of the stored order; running maxima are computed inside
+# blocks and carried across them, so no window ever holds more rows.
+ARRIVAL_BLOCK_ROWS = 1_000_000
+
+
+def late_review_arrivals(reviews: DataFrame, min_days_late: float = 7.0,
+                         block_rows: int = ARRIVAL_BLOCK_ROWS) -> DataFrame:
+    """Reviews stored well after newer ones: how late rows arrive.
+
+    Reviews are exported roughly in ``date_added`` order.  For every row,
+    in stored order (file, then row within the file), the newest
+    ``date_added`` of all earlier rows is found; the row is late when its
+    own date is more than ``min_days_late`` days before that.  The answer
+    tells how much lateness a stream over the export must tolerate.
+
+    ``reviews`` must be read straight from files, since the stored order
+    comes from the file metadata.  The running maximum is computed in
+    blocks of ``block_rows`` consecutive rows: a window inside each block
+    (never more rows than that) plus the maximum of all earlier blocks,
+    taken from a small per-block table.
+    """
+    rows = reviews.select(
+        "review_id", "user_id", "book_id", "date_added",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+        review_timestamp("date_added").alias("_added"))
+    rows = rows.withColumn("_block", F.floor(F.col("_row") / F.lit(block_rows)))
+    per_block = rows.groupBy("_file", "_block").agg(F.max("_added").alias("_block_max"))
+    earlier_blocks = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select("_file", "_block",
+                               F.max("_block_max").over(earlier_blocks).alias("_carry"))
+    earlier_rows = (Window.partitionBy("_file", "_block").orderBy("_row")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    scanned = rows.withColumn("_before", F.max("_added").over(earlier_rows))
+    newest = F.greatest("_before", "_carry")
+    late_seconds = F.unix_timestamp(newest) - F.unix_timestamp("_added")
+    return (scanned.join(carried, ["_file", "_block"], "left")
+            .select("review_id", "user_id", "book_id", "date_added",
+                    newest.alias("newest_earlier_added"),
+                    (late_seconds / F.lit(86400.0)).alias("days_late"))
+            .where(F.col("days_late") > F.lit(min_days_late)))
+
+
+# DuckDB statement over ``reviews_in_order``: the reviews with the
+# ``filename`` and ``file_row_number`` columns of DuckDB's Parquet reader.
+LATE_REVIEW_ARRIVALS_SQL = """
+WITH t AS (
+  SELECT review_id, user_id, book_id, date_added, filename, file_row_number,
+         try_strptime(regexp_replace(date_added, '^[A-Za-z]{3} ', ''),
+                      '%b %d %H:%M:%S %z %Y') AS added
+  FROM reviews_in_order),
+w AS (
+  SELECT *, max(added) OVER (ORDER BY filename, file_row_number
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM t)
+SELECT review_id, user_id, book_id, date_added,
+       (epoch(newest) - epoch(added)) / 86400.0 AS days_late
+FROM w WHERE (epoch(newest) - epoch(added)) / 86400.0 > 7
+"""

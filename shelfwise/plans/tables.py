@@ -164,6 +164,11 @@ def latest_review_versions(spark: SparkSession, folder: str) -> DataFrame:
     return versions.latest_review_versions(_reviews(spark, folder))
 
 
+def late_review_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews stored more than a week after a newer review, with how late."""
+    return versions.late_review_arrivals(_reviews(spark, folder))
+
+
 # Samples
 
 def sample_reviews(spark: SparkSession, folder: str) -> DataFrame:
