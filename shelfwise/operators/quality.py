@@ -112,7 +112,9 @@ def orphan_review_books(books: DataFrame, reviews: DataFrame) -> DataFrame:
                 .groupBy("book_id")
                 .agg(F.count(F.lit(1)).alias("num_reviews"),
                      F.count("rating").alias("num_rated")))
-    catalog = books.select(trim_ascii("book_id").alias("book_id"))
+    # One row per catalog id: repeated ids collapse inside each map task,
+    # and the shuffle of the de-duplication also serves the anti join.
+    catalog = books.select(trim_ascii("book_id").alias("book_id")).distinct()
     return per_book.join(catalog, "book_id", "left_anti")
 
 
