@@ -169,21 +169,28 @@ def usage() -> str:
     for job in JOBS.values():
         ins = " ".join(f"<{i}_folder>" for i in job.inputs)
         lines.append(f"  {job.name} {ins} <output_folder>")
+    lines.append("  all <books_folder> <reviews_folder> <output_root>"
+                 "   (the eight reports from one parse)")
     return "\n".join(lines)
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     """Command-line entry point; returns the process exit status."""
     args = list(sys.argv[1:] if argv is None else argv)
-    if not args or args[0] not in JOBS or len(args) != len(JOBS[args[0]].inputs) + 2:
+    wanted = {name: len(job.inputs) + 2 for name, job in JOBS.items()}
+    wanted["all"] = 4
+    if not args or args[0] not in wanted or len(args) != wanted[args[0]]:
         print(usage(), file=sys.stderr)
         return 2
-    job = JOBS[args[0]]
     if spark is None:
         from shelfwise.session import build_session
-        spark = build_session(app_name=f"shelfwise-{job.name}")
+        spark = build_session(app_name=f"shelfwise-{args[0]}")
     try:
-        job.run(spark, *args[1:])
+        if args[0] == "all":
+            from shelfwise.plans.all_reports import run_all_reports
+            run_all_reports(spark, *args[1:]).show(truncate=False)
+        else:
+            JOBS[args[0]].run(spark, *args[1:])
     except FileExistsError as err:
         print(err, file=sys.stderr)
         return 1

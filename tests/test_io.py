@@ -182,3 +182,10 @@ def test_typed_load_of_some_columns_equals_the_full_load(spark, sf_dir):
         full = load(lines).select(*cols)
         assert part.columns == cols
         assert part.exceptAll(full).count() == 0 and full.exceptAll(part).count() == 0
+
+
+def test_all_command_checks_its_arguments(spark, scratch):
+    assert jobs.main(["all", "books_only"], spark=spark) == 2
+    out = os.path.join(scratch, "root")
+    os.makedirs(os.path.join(out, "rating_histogram"))
+    assert jobs.main(["all", scratch, scratch, out], spark=spark) == 1
