@@ -1,7 +1,7 @@
 """Uniform samples of a table.
 
-The analysed review file was a fifth of a larger export.  Two samplers
-are offered: an exact-size one, which returns exactly ``floor(N * f)``
+Review files for analysis are often a fixed share of a larger export,
+such as a fifth.  Two samplers are offered: an exact-size one, which returns exactly ``floor(N * f)``
 rows, and the ordinary Bernoulli sample behind the histogram estimate.
 """
 
@@ -40,9 +40,10 @@ def sample_exact_fraction(df: DataFrame, fraction: float = 0.2, seed: int = 42,
     while True:
         width = max(1, -(-(hi - lo) // buckets))
         in_range = keyed.where((F.col("_key") >= lo) & (F.col("_key") < hi))
-        counts = dict(
-            in_range.groupBy(((F.col("_key") - F.lit(lo)) / F.lit(width)).cast("bigint").alias("b"))
-            .count().collect())
+        # Integer division, so bucket edges agree exactly with the range
+        # filters below (a double division could round a key up a bucket).
+        bucket = F.expr(f"(_key - {lo}) div {width}").alias("b")
+        counts = dict(in_range.groupBy(bucket).count().collect())
         before = 0
         chosen = None
         for b in sorted(counts):
