@@ -85,7 +85,7 @@ def late_review_arrivals(reviews: DataFrame, min_days_late: float = 7.0,
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
         review_timestamp("date_added").alias("_added"))
-    rows = rows.withColumn("_block", F.floor(F.col("_row") / F.lit(block_rows)))
+    rows = rows.withColumn("_block", F.expr(f"_row div {int(block_rows)}"))
     per_block = rows.groupBy("_file", "_block").agg(F.max("_added").alias("_block_max"))
     earlier_blocks = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select("_file", "_block",
