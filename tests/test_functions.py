@@ -151,3 +151,20 @@ def test_blank_test_decides_long_texts_without_trimming(spark):
     values = ["", " ", "\t\r\n", "\x00 ", " x", "x" * 50000, "\tx", "　", None]
     got = [r[0] for r in one_col(spark, values, "string").select(is_blank("x")).collect()]
     assert got == [True, True, True, True, False, False, False, False, True]
+
+
+def decimal_by_rule(text):
+    """Statement of the decimal rule for comparison: optional sign, digits
+    with an optional point (or a point and digits), optional exponent."""
+    import re
+    if text is None or not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+        return None
+    value = float(text)
+    return value if math.isfinite(value) else None
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789.+-eE x", max_size=8), min_size=1, max_size=40))
+def test_exact_double_parser_matches_the_rule(spark, texts):
+    got = [r[0] for r in one_col(spark, texts, "string").select(parse_exact_double("x")).collect()]
+    assert got == [decimal_by_rule(t) for t in texts]
