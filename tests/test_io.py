@@ -1,4 +1,7 @@
-"""Reading export files, writing result folders and the batch jobs."""
+"""Reading export files, writing result folders and the batch jobs.
+
+All export files and catalog rows written here are made up for the test.
+"""
 
 import os
 
