@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import decade_of
 from shelfwise.plans import line_reports as _line_sql
 from shelfwise.plans import reports
-from shelfwise.plans.line_reports import rating_label_histogram_lines
+from shelfwise.plans.line_reports import raw_reviews
 from shelfwise.sources import lines as _load_sql
 from shelfwise.sources.lines import load_reviews_lines
 
@@ -35,8 +35,8 @@ def histogram_difference(labels: DataFrame, integers: DataFrame) -> DataFrame:
 def histogram_cross_check(review_lines: DataFrame) -> DataFrame:
     """Rows where the label histogram and the integer histogram of the
     same review export disagree (empty when they agree)."""
-    labels = rating_label_histogram_lines(review_lines)
-    integers = reports.rating_histogram(load_reviews_lines(review_lines))
+    labels = reports.rating_label_counts(raw_reviews(review_lines, columns=["rating"]))
+    integers = reports.rating_counts(load_reviews_lines(review_lines, ["user_id", "rating"]))
     return histogram_difference(labels, integers)
 
 
@@ -45,9 +45,10 @@ def join_cross_check(books: DataFrame, reviews: DataFrame) -> DataFrame:
     and the inner-join summary, or that only one of them lists.
 
     Padded ids, uncatalogued books, NULL ratings and repeated catalog ids
-    all make the two disagree.
+    all make the two disagree.  Only the counts are compared, so neither
+    side needs titles, means or an ordering.
     """
-    stats = reports.book_review_stats(books, reviews).select(
+    stats = reports.rated_reviews_by_book(reviews).select(
         "book_id", F.col("review_count").alias("stats_count"))
     joined = reports.reviewed_book_summary(books, reviews).select(
         "book_id", F.col("review_count").alias("join_count"))
@@ -59,11 +60,11 @@ def join_cross_check(books: DataFrame, reviews: DataFrame) -> DataFrame:
 def year_decade_rollup_check(books: DataFrame) -> DataFrame:
     """Per-decade book counts from the yearly report next to those of the
     decade report, with whether they agree."""
-    years = reports.avg_rating_by_year(books)
+    years = reports.year_rating_sums(books)
     from_years = (years.select(decade_of(F.col("publication_year").cast("int")).alias("decade"),
                                "num_books")
                   .groupBy("decade").agg(F.sum("num_books").alias("from_years")))
-    from_decades = reports.avg_rating_by_decade(books).select(
+    from_decades = reports.decade_summary(books).select(
         "decade", F.col("num_books").alias("from_decades"))
     both = from_years.join(from_decades, "decade", "full_outer")
     return (both.select("decade",

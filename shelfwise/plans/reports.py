@@ -334,13 +334,8 @@ LIMIT 25
 # Mean catalog rating per decade
 
 
-def avg_rating_by_decade(books: DataFrame) -> DataFrame:
-    """Book count and two-decimal mean rating per publication decade.
-
-    The year must be exactly four ASCII digits as stored (no trimming).
-    ``num_books`` counts rows with a book id, rows without a usable
-    rating included; the mean covers finite ratings.  Ordered by decade.
-    """
+def decade_summary(books: DataFrame) -> DataFrame:
+    """Unordered per-decade book count and two-decimal mean rating."""
     year = F.col("publication_year").try_cast("int")
     rating = finite_or_null("average_rating")
     sums = (books.where(is_four_digit("publication_year"))
@@ -348,9 +343,18 @@ def avg_rating_by_decade(books: DataFrame) -> DataFrame:
             .groupBy("decade")
             .agg(F.count("book_id").alias("num_books"),
                  exact_sum("rating").alias("_sum"), F.count("rating").alias("_n")))
-    return (sums.select("decade", "num_books",
-                        round_half_up_2(mean_of("_sum", "_n")).alias("avg_rating"))
-            .orderBy("decade"))
+    return sums.select("decade", "num_books",
+                       round_half_up_2(mean_of("_sum", "_n")).alias("avg_rating"))
+
+
+def avg_rating_by_decade(books: DataFrame) -> DataFrame:
+    """Book count and two-decimal mean rating per publication decade.
+
+    The year must be exactly four ASCII digits as stored (no trimming).
+    ``num_books`` counts rows with a book id, rows without a usable
+    rating included; the mean covers finite ratings.  Ordered by decade.
+    """
+    return decade_summary(books).orderBy("decade")
 
 
 AVG_RATING_BY_DECADE_SQL = f"""
