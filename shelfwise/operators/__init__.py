@@ -13,7 +13,8 @@ from shelfwise.operators.quality import (
     missing_value_profile, duplicate_book_ids, orphan_review_books,
 )
 from shelfwise.operators.sampling import sample_exact_fraction, estimate_rating_histogram
-from shelfwise.operators.versions import latest_review_versions
+from shelfwise.operators.versions import latest_review_versions, late_review_arrivals
+from shelfwise.operators.activity import user_review_activity
 
 __all__ = [
     "one_title_per_book", "books_with_language", "books_above_thresholds",
@@ -21,5 +22,6 @@ __all__ = [
     "review_titles_with_default", "books_with_min_reviews",
     "mean_review_rating_by_book", "top_k", "missing_value_profile",
     "duplicate_book_ids", "orphan_review_books", "sample_exact_fraction",
-    "estimate_rating_histogram", "latest_review_versions",
+    "estimate_rating_histogram", "latest_review_versions", "late_review_arrivals",
+    "user_review_activity",
 ]

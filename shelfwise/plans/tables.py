@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import catalog, lookups, quality, sampling, versions
+from shelfwise.operators import activity, catalog, lookups, quality, sampling, versions
 from shelfwise.plans import checks, exports, line_reports, reports
 from shelfwise.session import shared_dir
 from shelfwise.sources import lines as line_sources
@@ -169,6 +169,11 @@ def late_review_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return versions.late_review_arrivals(_reviews(spark, folder))
 
 
+def user_review_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews, rated reviews, mean rating and share of all reviews per user."""
+    return activity.user_review_activity(_reviews(spark, folder))
+
+
 # Samples
 
 def sample_reviews(spark: SparkSession, folder: str) -> DataFrame:

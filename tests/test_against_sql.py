@@ -8,7 +8,7 @@ results are also compared in order.
 
 import pytest
 
-from shelfwise.operators import catalog, lookups, quality, versions
+from shelfwise.operators import activity, catalog, lookups, quality, versions
 from shelfwise.plans import checks, line_reports, reports, tables
 from shelfwise.sources import lines
 from tests.helpers import duck, norm_rows, norm_value
@@ -54,9 +54,10 @@ CASES = [
     ("avg_rating_by_decade", tables.avg_rating_by_decade, reports.AVG_RATING_BY_DECADE_SQL),
     ("latest_review_versions", tables.latest_review_versions,
      versions.LATEST_REVIEW_VERSIONS_SQL),
+    ("user_review_activity", tables.user_review_activity, activity.USER_REVIEW_ACTIVITY_SQL),
 ]
 
-ORDERED = {"rating_label_histogram", "avg_rating_by_year", "book_review_stats",
+ORDERED = {"user_review_activity", "rating_label_histogram", "avg_rating_by_year", "book_review_stats",
            "books_by_language", "popular_highly_rated_books", "rating_histogram",
            "top_reviewed_books", "avg_rating_by_decade", "year_decade_rollup_check"}
 
