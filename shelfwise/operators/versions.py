@@ -118,3 +118,43 @@ SELECT review_id, user_id, book_id, date_added,
        (epoch(newest) - epoch(added)) / 86400.0 AS days_late
 FROM w WHERE (epoch(newest) - epoch(added)) / 86400.0 > 7
 """
+
+
+def review_date_anomalies(reviews: DataFrame) -> DataFrame:
+    """Review date problems per year of ``date_added``.
+
+    One row per year of ``date_added`` as written (the reader's local
+    year; NULL for rows whose date does not parse): ``num_reviews``, ``num_bad_added`` (a
+    non-empty ``date_added`` that does not parse), ``num_bad_updated``
+    (same for ``date_updated``) and ``num_updated_before_added`` (both
+    parse and the update is earlier).  Ordered by year, NULL first.
+    """
+    added = review_timestamp("date_added")
+    updated = review_timestamp("date_updated")
+
+    def bad(raw, parsed):
+        return F.count_if((F.col(raw) != F.lit("")) & parsed.isNull())
+    year = F.when(added.isNotNull(), F.substring("date_added", -4, 4).cast("int"))
+    return (reviews.groupBy(year.alias("year"))
+            .agg(F.count(F.lit(1)).alias("num_reviews"),
+                 bad("date_added", added).alias("num_bad_added"),
+                 bad("date_updated", updated).alias("num_bad_updated"),
+                 F.count_if(updated < added).alias("num_updated_before_added"))
+            .orderBy(F.asc_nulls_first("year")))
+
+
+REVIEW_DATE_ANOMALIES_SQL = """
+WITH t AS (
+  SELECT date_added, date_updated,
+         try_strptime(regexp_replace(date_added, '^[A-Za-z]{3} ', ''),
+                      '%b %d %H:%M:%S %z %Y') AS added,
+         try_strptime(regexp_replace(date_updated, '^[A-Za-z]{3} ', ''),
+                      '%b %d %H:%M:%S %z %Y') AS updated
+  FROM reviews)
+SELECT CASE WHEN added IS NOT NULL THEN CAST(right(date_added, 4) AS INTEGER) END AS year,
+       count(*) AS num_reviews,
+       count_if(coalesce(date_added <> '' AND added IS NULL, false)) AS num_bad_added,
+       count_if(coalesce(date_updated <> '' AND updated IS NULL, false)) AS num_bad_updated,
+       count_if(coalesce(updated < added, false)) AS num_updated_before_added
+FROM t GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""

@@ -169,6 +169,11 @@ def late_review_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return versions.late_review_arrivals(_reviews(spark, folder))
 
 
+def review_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Unparsable review dates and updates before additions, per year added."""
+    return versions.review_date_anomalies(_reviews(spark, folder))
+
+
 def user_review_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews, rated reviews, mean rating and share of all reviews per user."""
     return activity.user_review_activity(_reviews(spark, folder))

@@ -55,9 +55,10 @@ CASES = [
     ("latest_review_versions", tables.latest_review_versions,
      versions.LATEST_REVIEW_VERSIONS_SQL),
     ("user_review_activity", tables.user_review_activity, activity.USER_REVIEW_ACTIVITY_SQL),
+    ("review_date_anomalies", tables.review_date_anomalies, versions.REVIEW_DATE_ANOMALIES_SQL),
 ]
 
-ORDERED = {"user_review_activity", "rating_label_histogram", "avg_rating_by_year", "book_review_stats",
+ORDERED = {"user_review_activity", "review_date_anomalies", "rating_label_histogram", "avg_rating_by_year", "book_review_stats",
            "books_by_language", "popular_highly_rated_books", "rating_histogram",
            "top_reviewed_books", "avg_rating_by_decade", "year_decade_rollup_check"}
 

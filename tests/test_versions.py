@@ -83,3 +83,19 @@ def test_late_arrivals_match_duckdb(spark, sf_dir):
         "review_id", "user_id", "book_id", "date_added", "days_late").collect()
     assert norm_rows(got) == norm_rows(want)
     assert len(want) > 0
+
+
+def test_date_anomalies_are_counted_per_year(spark):
+    from shelfwise.operators.versions import review_date_anomalies
+    rows = [
+        review("r1", 3, "Mon Jan 01 10:00:00 +0000 2007"),
+        review("r2", 3, "Sun Dec 31 10:00:00 +0000 2006"),
+        review("r3", 3, "garbage"),
+        review("r4", 3, ""),
+    ]
+    rows.append(("u9", "b1", "r5", 1, "t", "bad date", "", "", "", 0, 0))
+    rows.append(("u9", "b1", "r6", 1, "t", "", "", "", "", 0, 0))
+    got = [tuple(r) for r in review_date_anomalies(spark.createDataFrame(rows, REVIEWS_SCHEMA))
+           .collect()]
+    # Added dates: four in 2007 (one updated the day before), two not parsable.
+    assert got == [(None, 2, 1, 0, 0), (2007, 4, 0, 1, 1)]
