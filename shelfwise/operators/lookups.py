@@ -50,8 +50,9 @@ FROM books b JOIN reviews r ON b.book_id = r.book_id
 # A key is hot when it holds at least this many fact rows ...
 MIN_HOT_ROWS = 1_000_000
 # ... and at least this share of all of them, so there are never more
-# hot keys than the inverse of the share.
-MAX_HOT_KEYS = 1000
+# hot keys than the inverse of the share.  Their lookup rows (one per
+# key) form the broadcast, and membership is tested with a hash set.
+MAX_HOT_KEYS = 10_000
 
 
 def hot_keys(facts: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS,
