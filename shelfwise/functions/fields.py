@@ -69,9 +69,11 @@ def leading_fields(line, n: int):
     Returns ``(fields, has_at_least)``: ``fields`` is the list of the
     first ``n`` raw fields (a missing field reads as ''), and
     ``has_at_least(k)`` for ``k <= n`` is true when the line has ``k`` or
-    more fields.  The pattern is anchored at the start of the line and
-    stops after field ``n``, so a long text in a later field is never
-    scanned.  Use :func:`unquote` on the fields that are needed.
+    more fields.  The fields and the tests are exactly those of the full
+    split: where field ``n`` ends is decided by the quoting of fields 1
+    to ``n`` alone, so the matcher can stop there, and a long text in a
+    later field, which no answer depends on, is not scanned.  Use
+    :func:`unquote` on the fields that are needed.
     """
     text = strip_final_cr(_col(line))
     pattern = _leading_pattern(n)
