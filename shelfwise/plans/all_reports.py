@@ -11,6 +11,8 @@ a re-parse.  The staging table is removed at the end of the run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,23 +63,25 @@ def _typed(staged: DataFrame, schema, columns) -> DataFrame:
 
 
 def run_all_reports(spark: SparkSession, books_path: str, reviews_path: str,
-                    output_root: str) -> DataFrame:
+                    output_root: str, parallel_jobs: int = 4) -> DataFrame:
     """Write the eight report folders under ``output_root``.
 
     Returns one row per report: its name, folder and number of lines.
-    Fails before any work when one of the folders exists.
+    Fails before any work when one of the folders exists.  Up to
+    ``parallel_jobs`` reports are written at the same time, so small
+    reports share the cluster instead of waiting for each other.
     """
     outputs = {name: f"{output_root.rstrip('/')}/{name}" for name in REPORT_NAMES}
     for path in outputs.values():
         require_new_folder(spark, path)
     staging = shared_dir(spark, "all-reports-staging")
     book_stage, review_stage = f"{staging}/books", f"{staging}/reviews"
-    _stage(read_export_lines(spark, books_path), BOOK_HEADER_PREFIX, BOOK_COLUMNS,
-           BOOK_FIELDS, [BOOK_MIN_FIELDS_FOR_TITLE, BOOK_MIN_FIELDS_BY_YEAR]
-           ).write.parquet(book_stage)
-    _stage(read_export_lines(spark, reviews_path), REVIEW_HEADER_PREFIX, REVIEW_COLUMNS,
-           REVIEW_FIELDS, [REVIEW_MIN_FIELDS]).write.parquet(review_stage)
     try:
+        _stage(read_export_lines(spark, books_path), BOOK_HEADER_PREFIX, BOOK_COLUMNS,
+               BOOK_FIELDS, [BOOK_MIN_FIELDS_FOR_TITLE, BOOK_MIN_FIELDS_BY_YEAR]
+               ).write.parquet(book_stage)
+        _stage(read_export_lines(spark, reviews_path), REVIEW_HEADER_PREFIX, REVIEW_COLUMNS,
+               REVIEW_FIELDS, [REVIEW_MIN_FIELDS]).write.parquet(review_stage)
         staged_books = spark.read.parquet(book_stage)
         staged_reviews = spark.read.parquet(review_stage)
         typed_books = _typed(staged_books, BOOKS_SCHEMA, BOOK_FIELDS)
@@ -100,11 +104,15 @@ def run_all_reports(spark: SparkSession, books_path: str, reviews_path: str,
         }
         three_decimals = {"avg_rating_by_year": "avg_rating",
                           "book_review_join": "avg_review_rating"}
-        for name, df in results.items():
+
+        def write(name: str) -> None:
+            df = results[name]
             if name in three_decimals:
                 col = three_decimals[name]
                 df = df.withColumn(col, format_fixed_3(col))
             write_delimited(df, outputs[name], JOBS[name].sep)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            list(pool.map(write, results))
     finally:
         _remove(spark, staging)
     summary = [(name, path, spark.read.text(path).count()) for name, path in outputs.items()]
