@@ -109,14 +109,20 @@ def start_book_review_stats(reviews: DataFrame, books: DataFrame, result_table:
     publisher = VersionPublisher(spark, result_table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = reports.attach_titles(batch, titles, default_title)
-        previous = read_latest(spark, result_table, before=batch_id)
-        if previous is None:
-            merged = changed
-        else:
-            merged = (previous.join(changed.select("book_id"), "book_id", "left_anti")
-                      .unionByName(changed))
-        publisher.publish(merged, batch_id)
+        # The changed books are used twice below; keeping them avoids
+        # running the batch's aggregation a second time.
+        batch = batch.persist()
+        try:
+            changed = reports.attach_titles(batch, titles, default_title)
+            previous = read_latest(spark, result_table, before=batch_id)
+            if previous is None:
+                merged = changed
+            else:
+                merged = (previous.join(changed.select("book_id"), "book_id", "left_anti")
+                          .unionByName(changed))
+            publisher.publish(merged, batch_id)
+        finally:
+            batch.unpersist()
     return _start(reports.rated_reviews_by_book(reviews), "update", upsert, checkpoint, trigger)
 
 
@@ -147,9 +153,14 @@ def start_load_reviews(lines: DataFrame, table: str, checkpoint: str,
     lines, and appends the typed rows as one slice of ``table``.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
+        # Line numbering reads the batch twice (split counts, then rows);
+        # keeping the numbered rows makes both reads see the same row ids.
         rows = batch.select("source_file", "block_start",
-                            F.monotonically_increasing_id().alias("row_id"), "line")
-        append_batch(load_reviews_lines(number_lines(rows)), table, batch_id)
+                            F.monotonically_increasing_id().alias("row_id"), "line").persist()
+        try:
+            append_batch(load_reviews_lines(number_lines(rows)), table, batch_id)
+        finally:
+            rows.unpersist()
     return _start(lines, "append", load, checkpoint, trigger)
 
 
