@@ -97,7 +97,7 @@ def test_split_fields_on_worked_lines(spark):
     assert got == [split_by_character_rule(x) for x in lines]
 
 
-@settings(max_examples=30, deadline=None)
+@settings(max_examples=30, deadline=None, derandomize=True)
 @given(st.lists(st.text(alphabet='ab ,"\r\t', max_size=14), min_size=1, max_size=40))
 def test_split_fields_matches_the_character_rule(spark, lines):
     got = [r[0] for r in one_col(spark, lines, "string").select(split_fields("x")).collect()]
@@ -129,7 +129,7 @@ def test_exact_mean_is_order_independent(spark):
     assert ma == mb == float(sum(int(round(v * 10)) for v in values)) / 10 / len(values)
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(st.lists(st.text(alphabet='ab ,"\r', max_size=12), min_size=1, max_size=30),
        st.integers(min_value=1, max_value=5))
 def test_leading_fields_agree_with_the_full_split(spark, lines, n):
@@ -163,7 +163,7 @@ def decimal_by_rule(text):
     return value if math.isfinite(value) else None
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(st.lists(st.text(alphabet="0123456789.+-eE x", max_size=8), min_size=1, max_size=40))
 def test_exact_double_parser_matches_the_rule(spark, texts):
     got = [r[0] for r in one_col(spark, texts, "string").select(parse_exact_double("x")).collect()]
