@@ -13,13 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import activity, catalog, lookups, quality, sampling, versions
 from shelfwise.plans import checks, exports, line_reports, reports
+from shelfwise.schemas import BOOKS_SCHEMA, LINES_SCHEMA, REVIEWS_SCHEMA
 from shelfwise.session import shared_dir
 from shelfwise.sources import lines as line_sources
 
 
+# Declared schemas of the stored tables: applied on read, never inferred.
+_SCHEMAS = {"books": BOOKS_SCHEMA, "reviews": REVIEWS_SCHEMA,
+            "book_lines": LINES_SCHEMA, "review_lines": LINES_SCHEMA}
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored table of the folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One stored table of the folder, read with its declared schema."""
+    reader = spark.read
+    if name in _SCHEMAS:
+        reader = reader.schema(_SCHEMAS[name])
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def _books(spark, folder):
