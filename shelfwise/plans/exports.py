@@ -38,3 +38,13 @@ def csv_round_trip_books(spark: SparkSession, books: DataFrame, path: str) -> Da
     """
     write_quoted_csv(books.select(*BOOK_COLUMNS), path)
     return read_csv_typed(spark, path, BOOKS_SCHEMA, multi_line=True)
+
+
+# The round trip returns the catalog with empty text read back as NULL.
+CSV_ROUND_TRIP_BOOKS_SQL = """
+SELECT nullif(book_id, '') AS book_id, nullif(title, '') AS title,
+       nullif(authors, '') AS authors, average_rating, ratings_count,
+       nullif(publication_year, '') AS publication_year,
+       nullif(language_code, '') AS language_code, nullif(isbn, '') AS isbn
+FROM books
+"""

@@ -192,3 +192,12 @@ def test_all_command_checks_its_arguments(spark, scratch):
     out = os.path.join(scratch, "root")
     os.makedirs(os.path.join(out, "rating_histogram"))
     assert jobs.main(["all", scratch, scratch, out], spark=spark) == 1
+
+
+def test_csv_round_trip_matches_its_statement(spark, sf_dir, scratch):
+    from shelfwise.plans.exports import CSV_ROUND_TRIP_BOOKS_SQL
+    from tests.helpers import duck, norm_rows
+    books = spark.read.parquet(os.path.join(sf_dir, "books.parquet"))
+    back = exports.csv_round_trip_books(spark, books, os.path.join(scratch, "csv"))
+    want = duck(sf_dir).execute(CSV_ROUND_TRIP_BOOKS_SQL).fetchall()
+    assert norm_rows(back.collect()) == norm_rows(want)
