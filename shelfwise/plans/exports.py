@@ -48,3 +48,25 @@ SELECT nullif(book_id, '') AS book_id, nullif(title, '') AS title,
        nullif(language_code, '') AS language_code, nullif(isbn, '') AS isbn
 FROM books
 """
+
+
+def _double_text_sql(x: str) -> str:
+    # Java's text of a double for the values a catalog holds: NaN and the
+    # infinities spelled out, other values in shortest decimal form.
+    return (f"CASE WHEN {x} IS NULL THEN '' "
+            f"WHEN {x} = 'Infinity'::DOUBLE THEN 'Infinity' "
+            f"WHEN {x} = '-Infinity'::DOUBLE THEN '-Infinity' "
+            f"WHEN NOT isfinite({x}) THEN 'NaN' ELSE CAST({x} AS VARCHAR) END")
+
+
+def _export_line_sql(sep: str) -> str:
+    cols = [f"coalesce({c}, '')" if c not in ("average_rating", "ratings_count") else
+            (_double_text_sql(c) if c == "average_rating"
+             else f"coalesce(CAST({c} AS VARCHAR), '')")
+            for c in BOOK_COLUMNS]
+    return f"SELECT concat_ws('{sep}', {', '.join(cols)}) AS line FROM books"
+
+
+# The lines the two unquoted exports write.
+EXPORT_BOOKS_TSV_SQL = _export_line_sql("\t")
+EXPORT_BOOKS_CSV_UNQUOTED_SQL = _export_line_sql(",")

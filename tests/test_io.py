@@ -201,3 +201,17 @@ def test_csv_round_trip_matches_its_statement(spark, sf_dir, scratch):
     back = exports.csv_round_trip_books(spark, books, os.path.join(scratch, "csv"))
     want = duck(sf_dir).execute(CSV_ROUND_TRIP_BOOKS_SQL).fetchall()
     assert norm_rows(back.collect()) == norm_rows(want)
+
+
+def test_exports_match_their_statements(spark, sf_dir, scratch):
+    from shelfwise.plans.exports import EXPORT_BOOKS_CSV_UNQUOTED_SQL, EXPORT_BOOKS_TSV_SQL
+    from tests.helpers import duck
+    books = spark.read.parquet(os.path.join(sf_dir, "books.parquet"))
+    for write, sql, name in [(exports.export_books_tsv, EXPORT_BOOKS_TSV_SQL, "tsv"),
+                             (exports.export_books_csv_unquoted, EXPORT_BOOKS_CSV_UNQUOTED_SQL,
+                              "csv")]:
+        out = os.path.join(scratch, name)
+        write(books, out)
+        got = sorted(r.value for r in spark.read.option("lineSep", "\n").text(out).collect())
+        want = sorted(r[0] for r in duck(sf_dir).execute(sql).fetchall())
+        assert got == want
