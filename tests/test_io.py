@@ -215,3 +215,37 @@ def test_exports_match_their_statements(spark, sf_dir, scratch):
         got = sorted(r.value for r in spark.read.option("lineSep", "\n").text(out).collect())
         want = sorted(r[0] for r in duck(sf_dir).execute(sql).fetchall())
         assert got == want
+
+
+def test_line_numbers_for_many_files_and_split_sizes(spark, scratch):
+    # Made-up files of random lines (some empty, some with carriage returns
+    # and long texts), read with several split sizes.
+    import random
+    rng = random.Random(11)
+    folder = os.path.join(scratch, "many")
+    expected = {}
+    for f in range(7):
+        lines = []
+        for i in range(rng.randint(0, 400)):
+            kind = rng.random()
+            if kind < 0.1:
+                line = ""
+            elif kind < 0.2:
+                line = f"f{f}-{i},x\r"
+            else:
+                line = f"f{f}-{i}," + "y" * rng.randint(0, 300)
+            lines.append(line)
+        write_text(os.path.join(folder, f"part{f}.csv"), "".join(x + "\n" for x in lines))
+        expected[f"part{f}.csv"] = [(i + 1, x) for i, x in enumerate(lines)]
+    for split in ("1024", "7000", "1000000"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        spark.conf.set("spark.sql.files.openCostInBytes", "100")
+        try:
+            got = read_export_lines(spark, folder).collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+        by_file = {name: [] for name in expected}
+        for r in got:
+            by_file[os.path.basename(r.source_file)].append((r.line_no, r.line))
+        assert {k: sorted(v) for k, v in by_file.items()} == expected, split
