@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _as_text(c: Column, data_type: T.DataType) -> Column:
+def _as_text(c: Column) -> Column:
     # Doubles print in Java's round-trip form with at least one decimal
     # ('4.0', '3.25', 'NaN'); NULL prints as an empty field.
     return F.coalesce(c.cast("string"), F.lit(""))
@@ -20,8 +20,7 @@ def _as_text(c: Column, data_type: T.DataType) -> Column:
 
 def delimited_line(df: DataFrame, sep: str) -> Column:
     """All columns of ``df`` as one unquoted line joined by ``sep``."""
-    return F.concat_ws(sep, *[_as_text(F.col(f.name), f.dataType)
-                              for f in df.schema.fields])
+    return F.concat_ws(sep, *[_as_text(F.col(name)) for name in df.columns])
 
 
 def require_new_folder(spark: SparkSession, path: str) -> None:
