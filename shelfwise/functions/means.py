@@ -2,14 +2,20 @@
 
 A sum of doubles depends on the order rows arrive in, which can flip a
 rounding tie between runs.  The reports therefore sum in decimal, which
-is exact and order independent, and divide once at the end.  Ten
-decimals of every input are kept, ample for star ratings.
+is exact and order independent, and divide once at the end, also in
+decimal, before the quotient becomes a double.  Ten decimals of every
+input are kept, ample for star ratings, and the quotient keeps eighteen:
+a mean that is exactly a rounding tie (such as 3.545) becomes the double
+nearest to it, whatever the count.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SUM_TYPE = "decimal(28,10)"
+# The sum is widened to this type before dividing, so the quotient keeps
+# eighteen decimals (Spark sizes a decimal quotient from its operands).
+QUOTIENT_TYPE = "decimal(38,18)"
 
 
 def _col(c):
@@ -22,5 +28,11 @@ def exact_sum(c) -> Column:
 
 
 def mean_of(total, count) -> Column:
-    """Double mean from an exact sum and a count; NULL when the count is 0."""
-    return _col(total).cast("double") / F.when(_col(count) > 0, _col(count).cast("double"))
+    """Double mean from an exact sum and a count; NULL when the count is 0.
+
+    The division is done in decimal and only its result is turned into a
+    double, so the mean is the double nearest the exact quotient (to
+    eighteen decimals), not a quotient of two rounded doubles.
+    """
+    n = F.when(_col(count) > 0, _col(count).cast("decimal(20,0)"))
+    return (_col(total).cast(QUOTIENT_TYPE) / n).cast("double")

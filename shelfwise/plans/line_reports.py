@@ -23,7 +23,7 @@ from shelfwise.sources.lines import (
     drop_header_lines, leading_columns, split_lines,
 )
 from shelfwise.sqltext import (
-    parse_decimal_sql, raw_fields_sql, split_fields_sql, trim_sql,
+    mean_sql, parse_decimal_sql, raw_fields_sql, round3_sql, split_fields_sql, trim_sql,
 )
 
 # Fields each line-parsing job needs before it looks at a line.
@@ -280,8 +280,7 @@ WITH s AS (SELECT {split_fields_sql('line')} AS f FROM book_lines
            WHERE NOT starts_with(line, '{BOOK_HEADER_PREFIX}')),
 k AS (SELECT {trim_sql('f[6]')} AS publication_year, {parse_decimal_sql('f[4]')} AS rating
       FROM s WHERE len(f) >= 6)
-SELECT publication_year,
-       CAST(round(CAST(CAST((CAST(sum(CAST(rating AS DECIMAL(28,10))) AS DOUBLE) / count(*)) AS VARCHAR) AS DECIMAL(38,20)), 3) AS DOUBLE) AS avg_rating,
+SELECT publication_year, {round3_sql(mean_sql('rating'))} AS avg_rating,
        count(*) AS num_books
 FROM k WHERE regexp_full_match(publication_year, '[0-9]{{4}}') AND rating IS NOT NULL
 GROUP BY 1 ORDER BY 1
@@ -312,10 +311,9 @@ t AS (SELECT {trim_sql('f[1]')} AS book_id, max({trim_sql('f[2]')}) AS title
       FROM bs WHERE len(f) >= 2 AND {trim_sql('f[1]')} <> '' GROUP BY 1),
 r AS (SELECT {trim_sql('f[2]')} AS book_id, {parse_decimal_sql('f[4]')} AS rating
       FROM rs WHERE len(f) >= 4),
-s AS (SELECT book_id, count(*) AS review_count,
-             CAST(sum(CAST(rating AS DECIMAL(28,10))) AS DOUBLE) / count(*) AS m
+s AS (SELECT book_id, count(*) AS review_count, {mean_sql('rating')} AS m
       FROM r WHERE book_id <> '' AND rating IS NOT NULL GROUP BY 1)
 SELECT s.book_id, coalesce(t.title, 'UNKNOWN_TITLE') AS title, s.review_count,
-       CAST(round(CAST(CAST(s.m AS VARCHAR) AS DECIMAL(38,20)), 3) AS DOUBLE) AS avg_review_rating
+       {round3_sql('s.m')} AS avg_review_rating
 FROM s LEFT JOIN t ON s.book_id = t.book_id ORDER BY 1
 """

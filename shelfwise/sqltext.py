@@ -18,9 +18,17 @@ def finite_sql(x: str) -> str:
 
 
 def mean_sql(x: str) -> str:
-    """Exact decimal sum divided by the count, as a double."""
-    return (f"(CAST(sum(CAST({x} AS DECIMAL(28,10))) AS DOUBLE)"
-            f" / nullif(count({x}), 0))")
+    """Exact decimal sum divided exactly by the count, then as a double.
+
+    The sum is taken in units of 1e-10 as a 128-bit integer, divided by
+    the count to eighteen decimals in integer arithmetic, and the
+    resulting decimal text is read as a double (correctly rounded).
+    """
+    units = f"sum(CAST(CAST({x} AS DECIMAL(28,10)) * 10000000000 AS HUGEINT))"
+    quotient = f"({units} * 100000000 // count({x}))"
+    text = f"lpad(CAST({quotient} AS VARCHAR), 19, '0')"
+    return (f"(CASE WHEN count({x}) > 0 THEN CAST(left({text}, length({text}) - 18) || '.' "
+            f"|| right({text}, 18) AS DOUBLE) END)")
 
 
 def round2_sql(m: str) -> str:
