@@ -168,3 +168,14 @@ def decimal_by_rule(text):
 def test_exact_double_parser_matches_the_rule(spark, texts):
     got = [r[0] for r in one_col(spark, texts, "string").select(parse_exact_double("x")).collect()]
     assert got == [decimal_by_rule(t) for t in texts]
+
+
+def test_mean_is_the_double_nearest_the_exact_quotient(spark):
+    # Six made-up ratings summing to 23.97: the exact mean 3.995 is a
+    # rounding tie; its nearest double lies just above it, so it rounds up.
+    from shelfwise.functions import exact_sum, mean_of
+    values = [4.0, 4.0, 3.99, 4.0, 3.99, 3.99]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    m = df.agg(mean_of(exact_sum("x"), F.count("x")).alias("m")).select(
+        "m", round_half_up_2("m").alias("r")).first()
+    assert m["m"] == 3.995 and m["r"] == 4.0
