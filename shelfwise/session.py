@@ -56,12 +56,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()
-    if not folder and spark.sparkContext.master.startswith("local"):
-        # In local mode every task runs on this machine, so a local
-        # folder is shared by all of them.
-        import tempfile
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
-        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
