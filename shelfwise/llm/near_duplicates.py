@@ -27,12 +27,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.shingles import WordHashes, mix, shingle_set
-from shelfwise.llm.tables import cut_lineage, read_table, staged
+from shelfwise.llm.shingles import shingle_sets, text_slices
+from shelfwise.llm.tables import FILTER_CELLS, cut_lineage, read_table, staged
 
 # Cells of the shingle count table that decides which shingles are rare.
 COUNT_CELLS = 1 << 16
@@ -41,43 +42,59 @@ SIGNATURE = [f"bits{i}" for i in range(4)]
 
 def _set_id(shingles: np.ndarray) -> int:
     """A 64-bit id of a whole set."""
-    return int(mix(np.bitwise_xor.reduce(mix(shingles)) + shingles.sum(dtype=np.uint64)
-                   + np.uint64(len(shingles))).astype(np.int64))
+    return xxhash.xxh64_intdigest(shingles.tobytes()) - (1 << 63)
+
+
+def _parities(shingles: np.ndarray, cells: int) -> bytes:
+    """One bit per cell: whether an odd number of shingles falls into it."""
+    spots = (shingles & np.uint64(cells - 1)).astype(np.int64)
+    return np.packbits((np.bincount(spots, minlength=cells) & 1).astype(np.uint8)).tobytes()
+
+
+def _least_difference(x: bytes, y: bytes) -> int:
+    """A lower bound, from their parity bits, on how many shingles two sets differ in."""
+    x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    while len(x) != len(y):
+        long, short = (x, y) if len(x) > len(y) else (y, x)
+        x, y = long[:len(long) // 2] ^ long[len(long) // 2:], short
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, set_id, n_shingles, bits0..bits3)`` of every row; no set id without words."""
+    """``(doc_id, set_id, n, bits0..bits3, parities)`` of every row; no set id without words.
+
+    ``parities`` has one to two bits per shingle; the four ``bits`` columns
+    hold a bitmap of 256 cells that SQL can compare.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            ids, sizes, bits = [], [], []
-            for text in batch.column("text").to_pylist():
-                found = shingle_set(text, width, hashes)
+            ids, sizes, bits, parities = [], [], [], []
+            for found in shingle_sets(batch.column("text"), width):
                 ids.append(_set_id(found) if len(found) else None)
                 sizes.append(len(found))
-                odd = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=256) & 1
-                bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                bits.append(np.frombuffer(_parities(found, 256), np.int64))
+                parities.append(_parities(found, max(256, 1 << len(found).bit_length())))
             words = np.array(bits, np.int64).reshape(len(ids), 4)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                 *(pa.array(words[:, i]) for i in range(4))],
-                names=["doc_id", "set_id", "n_shingles", *SIGNATURE])
+                 *(pa.array(words[:, i]) for i in range(4)), pa.array(parities, pa.binary())],
+                names=["doc_id", "set_id", "n", *SIGNATURE, "parities"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, set_id long, n_shingles long, " + ", ".join(f"{b} long" for b in SIGNATURE)
-    return docs.select("doc_id", "text").mapInArrow(describe, schema)
+    bits = ", ".join(f"{b} long" for b in SIGNATURE)
+    return docs.select("doc_id", "text").mapInArrow(
+        describe, f"doc_id {kind}, set_id long, n long, {bits}, parities binary")
 
 
 def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     """How many shingles of all documents fall into each cell of a fixed-size table."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, cells = WordHashes(), np.zeros(COUNT_CELLS, np.int64)
+        cells = np.zeros(COUNT_CELLS, np.int64)
         for batch in batches:
-            found = [shingle_set(t, width, hashes) for t in batch.column("text").to_pylist()]
-            if found:
-                spots = np.concatenate(found) % np.uint64(COUNT_CELLS)
+            for part in text_slices(batch.column("text")):
+                spots = np.concatenate(list(shingle_sets(part, width))) % np.uint64(COUNT_CELLS)
                 cells += np.bincount(spots.astype(np.int64), minlength=COUNT_CELLS)
         used = np.flatnonzero(cells)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], names=["cell", "n"])
@@ -90,16 +107,18 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def rare_prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """``(gram, set_id, place, n)``: the rarest shingles of each set, enough for the threshold."""
+    """``(gram, set_id, place, n)``: the rarest shingles of each set, enough for the threshold.
+
+    Copies of a document may repeat its rows.
+    """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            grams, ids, places, sizes = [], [], [], []
-            for text in batch.column("text").to_pylist():
-                found = shingle_set(text, width, hashes)
-                if not len(found):
+            grams, ids, places, sizes, seen = [], [], [], [], set()
+            for found in shingle_sets(batch.column("text"), width):
+                if not len(found) or _set_id(found) in seen:
                     continue
+                seen.add(_set_id(found))
                 n = len(found)
                 keep = n - -(-n * percent // 100) + 1
                 order = np.lexsort((found, counts[(found % np.uint64(COUNT_CELLS)).astype(np.int64)]))
@@ -112,8 +131,7 @@ def rare_prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray)
                     [pa.array(np.concatenate(x)) for x in (grams, ids, places, sizes)],
                     names=["gram", "set_id", "place", "n"])
 
-    # Copies of one document bring the same rows, which meet here first.
-    return docs.select("text").mapInArrow(pick, "gram long, set_id long, place int, n int").distinct()
+    return docs.select("text").mapInArrow(pick, "gram long, set_id long, place int, n int")
 
 
 def _may_link(percent: int) -> str:
@@ -124,9 +142,38 @@ def _may_link(percent: int) -> str:
             f" and {100 + percent}L * ({differ}) <= {100 - percent}L * (x.n + y.n)")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _shingles_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """``(set_id, n, shingles)`` for ``nodes(set_id, n, doc_id)``, read from that document each."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(shingle_sets(batch.column("text"), width))
+            # Rows that share a doc_id may hold different texts.
+            same = [len(x) > 0 and _set_id(x) == i for x, i in zip(found, batch.column("set_id").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_id"), batch.column("n"), pa.array([x.tobytes() for x in found], pa.binary())],
+                names=["set_id", "n", "shingles"]).filter(pa.array(same, pa.bool_()))
+
+    # Most texts are not wanted.
+    cell = F.expr(f"pmod(xxhash64(doc_id), {FILTER_CELLS})").alias("cell")
+    cells = nodes.select(cell).distinct()
+    wanted = (docs.select("doc_id", "text", cell)
+              .join(F.broadcast(cells), "cell", "left_semi").drop("cell"))
+    return wanted.join(nodes, "doc_id").select("set_id", "n", "text").mapInArrow(
+        collect, "set_id long, n long, shingles binary")
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, traits: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole sets are similar enough."""
 
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("total", "left", "right"))
+            near = [(100 + percent) * _least_difference(x, y) <= (100 - percent) * total
+                    for total, x, y in zip(*columns)]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")],
+                                             names=["a", "b"]).filter(pa.array(near, pa.bool_()))
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -134,27 +181,19 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")],
+                                             names=["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    return cut_lineage(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-                       .mapInArrow(verify, "a long, b long"))
-
-
-def _shingles_of(docs: DataFrame, firsts: DataFrame, width: int) -> DataFrame:
-    """``(set_id, shingles)`` for the sets in ``firsts``, read from one document each."""
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            found = [shingle_set(t, width, hashes).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id"), pa.array(found, pa.binary())], names=["set_id", "shingles"])
+    def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        left = table.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("left"))
+        right = table.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("right"))
+        return pairs.join(left, "a").join(right, "b").selectExpr("a", "b", "n_a + n_b total", "left", "right")
 
-    return (docs.select("doc_id", "text").join(firsts, "doc_id").select("set_id", "text")
-            .mapInArrow(collect, "set_id long, shingles binary").dropDuplicates(["set_id"]))
+    near = staged(with_both(pairs, traits, "parities").mapInArrow(sift, "a long, b long"), "near-pairs")
+    nodes = staged(near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+                   .join(traits, "set_id").select("set_id", "n", "doc_id"), "pair-members")
+    sets = staged(_shingles_of(docs, nodes, width), "pair-shingles")
+    return cut_lineage(with_both(near, sets, "shingles").mapInArrow(verify, "a long, b long"))
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -164,20 +203,22 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     shingle sets.  ``component_id`` is the least ``doc_id`` reachable by
     links, the document itself included.  A missing text, an empty one and
     one of blanks have no shingles and stay alone.  Repeated rows give
-    repeated results; a missing ``doc_id`` takes part in no component id
-    but gets that of its group.  Other columns are ignored.
+    repeated results.  A row without a ``doc_id`` gives no group its id and
+    links only through a document with the same set.  Other columns are
+    ignored.
     """
     infos = staged(document_sets(docs, width), "document-sets")
-    counts = shingle_counts(docs, width)
-    prefixes = staged(rare_prefixes(docs, width, percent, counts), "rare-shingles")
-    common = prefixes.groupBy("gram").count().where("count > 1").select("gram")
-    traits = (infos.where("set_id is not null")
-              .groupBy("set_id").agg(F.min("doc_id").alias("first_id"),
-                                     *(F.first(b).alias(b) for b in SIGNATURE)))
-    shared = staged(prefixes.join(common, "gram").join(traits.drop("first_id"), "set_id"), "shared-shingles")
-    involved = traits.select("set_id", F.col("first_id").alias("doc_id")).join(
-        shared.select("set_id").distinct(), "set_id", "left_semi")
-    sets = staged(_shingles_of(docs, staged(involved, "involved-sets"), width), "shingle-sets")
+    firsts = (infos.where("set_id is not null")
+              .groupBy("set_id").agg(F.min("doc_id").alias("first_id")))
+    traits = staged(infos.join(firsts.selectExpr("set_id", "first_id doc_id"), ["set_id", "doc_id"]), "set-traits")
+    prefixes = staged(rare_prefixes(docs, width, percent, shingle_counts(docs, width)), "rare-shingles")
+    common = staged(prefixes.groupBy("gram").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
+                    .where("a <> b").select("gram"), "common-shingles")
+    cell = F.expr(f"pmod(gram, {FILTER_CELLS})").alias("cell")
+    shared = (prefixes.withColumn("cell", cell)
+              .join(F.broadcast(common.select(cell).distinct()), "cell", "left_semi").drop("cell")
+              .join(common, "gram").distinct())
+    shared = staged(shared.join(traits.select("set_id", *SIGNATURE), "set_id"), "shared-shingles")
 
     filters = _may_link(percent)
     lot = F.struct(F.xxhash64("set_id", "gram"), "set_id", "n", "place", *SIGNATURE)
@@ -185,28 +226,29 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
              .select("gram", F.explode(F.array("low", "high")).alias("head")).select("gram", "head.*"))
     met = (shared.alias("x").join(heads.alias("y"), F.expr(f"x.gram = y.gram and x.set_id <> y.set_id and {filters}"))
            .selectExpr("least(x.set_id, y.set_id) a", "greatest(x.set_id, y.set_id) b").distinct())
-    links = _linked(met, sets, percent)
+    met = staged(met, "first-pairs")
+    links = _linked(docs, met, traits, width, percent)
     roots = connected_components(links)
 
     placed = (shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
               .withColumn("root", F.coalesce("root", "set_id")))
     apart = placed.groupBy("gram").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s")
     open_rows = cut_lineage(placed.join(apart.select("gram"), "gram", "left_semi"))
-    rest = (open_rows.alias("x").join(open_rows.alias("y"), F.expr(
+    rest = staged(open_rows.alias("x").join(open_rows.alias("y"), F.expr(
         f"x.gram = y.gram and x.set_id < y.set_id and x.root <> y.root and {filters}"))
-        .selectExpr("x.set_id a", "y.set_id b").distinct().join(met, ["a", "b"], "left_anti"))
-    late_links = _linked(rest, sets, percent)
-    if not late_links.isEmpty():
+        .selectExpr("x.set_id a", "y.set_id b").distinct().join(met, ["a", "b"], "left_anti"), "late-pairs")
+    if not rest.isEmpty():
+        late_links = _linked(docs, rest, traits, width, percent)
         roots = connected_components(
             roots.where("node <> root").selectExpr("node a", "root b").union(late_links))
 
-    merged = roots.withColumnRenamed("node", "set_id").join(traits.select("set_id", "first_id"), "set_id")
+    merged = roots.withColumnRenamed("node", "set_id").join(firsts, "set_id")
     least = merged.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = (traits.select("set_id", "first_id")
+    groups = (firsts
               .join(merged.join(least, "root").select("set_id", "component_id"), "set_id", "left")
               .select("set_id", F.coalesce("component_id", "first_id").alias("component_id")))
     return (infos.join(groups, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_root, shared_dir
 
-# Words are runs of anything but a space and the five ASCII control blanks.
-WORD = r"[^\x20\x09-\x0D]+"
+# Rows of the small tables of hash cells that are broadcast ahead of a join, to
+# keep rows without a partner out of its shuffle.  They never hold more.
+FILTER_CELLS = 1 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,8 +1,11 @@
 import itertools
 import random
 
+import pyarrow as pa
+
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
+from shelfwise.llm.shingles import shingle_sets
 
 
 def brute_force(rows, width, percent):
@@ -72,3 +75,13 @@ def test_components_of_a_long_path_and_a_star(spark):
     found = {r.node: r.root for r in connected_components(
         spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 120)}}
+
+
+def test_words_end_at_ascii_blanks_only():
+    texts = [" a  B\tc\n", "", None, "a\x1cb\x0bc", "\x85 x\u2003y", "É é", "a" * 300_000 + " b", "  "]
+    for width in (1, 3):
+        for text, found in zip(texts, shingle_sets(pa.array(texts), width)):
+            w = (text or "").encode().lower().split()
+            assert len(found) == len({tuple(w[k:k + width]) for k in range(max(1, len(w) - width + 1))} if w else ())
+    alone = [next(shingle_sets(pa.array([t], pa.string()), 3)).tolist() for t in texts]
+    assert alone == [x.tolist() for x in shingle_sets(pa.array(["x y"] + texts).slice(1), 3)]
