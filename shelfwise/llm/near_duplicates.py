@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.shingles import shingle_sets, text_slices
-from shelfwise.llm.tables import FILTER_CELLS, cut_lineage, read_table, staged
+from shelfwise.llm.tables import FILTER_CELLS, bucketed, cut_lineage, read_table, staged
 
 # Cells of the shingle count table that decides which shingles are rare.
 COUNT_CELLS = 1 << 16
@@ -211,14 +211,12 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     firsts = (infos.where("set_id is not null")
               .groupBy("set_id").agg(F.min("doc_id").alias("first_id")))
     traits = staged(infos.join(firsts.selectExpr("set_id", "first_id doc_id"), ["set_id", "doc_id"]), "set-traits")
-    prefixes = staged(rare_prefixes(docs, width, percent, shingle_counts(docs, width)), "rare-shingles")
-    common = staged(prefixes.groupBy("gram").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-                    .where("a <> b").select("gram"), "common-shingles")
-    cell = F.expr(f"pmod(gram, {FILTER_CELLS})").alias("cell")
-    shared = (prefixes.withColumn("cell", cell)
-              .join(F.broadcast(common.select(cell).distinct()), "cell", "left_semi").drop("cell")
-              .join(common, "gram").distinct())
-    shared = staged(shared.join(traits.select("set_id", *SIGNATURE), "set_id"), "shared-shingles")
+    counts = shingle_counts(docs, width)
+    with bucketed(rare_prefixes(docs, width, percent, counts), "gram") as prefixes:
+        common = (prefixes.groupBy("gram").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
+                  .where("a <> b").select("gram"))
+        shared = staged(prefixes.join(common, "gram").distinct()
+                        .join(traits.select("set_id", *SIGNATURE), "set_id"), "shared-shingles")
 
     filters = _may_link(percent)
     lot = F.struct(F.xxhash64("set_id", "gram"), "set_id", "n", "place", *SIGNATURE)
