@@ -16,7 +16,7 @@ from shelfwise.functions.rounding import (
 )
 from shelfwise.functions.years import is_four_digit, decade_of
 from shelfwise.functions.fields import split_fields, field
-from shelfwise.functions.means import exact_sum, mean_of
+from shelfwise.functions.means import exact_sum, finite_sum, mean_of, mean_of_finite, merged_sums
 
 __all__ = [
     "TRIM_CHARS", "trim_ascii", "is_present", "is_blank", "strip_final_cr",
@@ -24,5 +24,5 @@ __all__ = [
     "parse_exact_int", "parse_exact_long",
     "round_half_up_2", "round_shortest_3", "format_fixed_3",
     "is_four_digit", "decade_of", "split_fields", "field",
-    "exact_sum", "mean_of",
+    "exact_sum", "finite_sum", "mean_of", "mean_of_finite", "merged_sums",
 ]

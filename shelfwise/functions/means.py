@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SUM_TYPE = "decimal(28,10)"
+MERGED_TYPE = "decimal(38,10)"
 # The sum is widened to this type before dividing, so the quotient keeps
 # eighteen decimals (Spark sizes a decimal quotient from its operands).
 QUOTIENT_TYPE = "decimal(38,18)"
@@ -27,6 +28,33 @@ def exact_sum(c) -> Column:
     return F.sum(_col(c).cast(SUM_TYPE))
 
 
+# Values from here on are summed as doubles; sums of smaller ones always fit the decimal.
+LARGE = 1e6
+
+
+def finite_sum(c) -> Column:
+    """Aggregate: the sum of finite doubles of any size, for ``mean_of_finite``.
+
+    Holds the exact decimal sum of the values below LARGE and the double
+    sum of the others, NULL when there are none.
+    """
+    value = _col(c).cast("double")
+    small = F.abs(value) < LARGE
+    return F.struct(exact_sum(F.when(small, value)).alias("exact"), F.sum(F.when(~small, value)).alias("large"))
+
+
+def merged_sums(c: str) -> Column:
+    """Aggregate: several results of ``finite_sum`` as one."""
+    return F.struct(F.sum(f"{c}.exact").cast(MERGED_TYPE).alias("exact"), F.sum(f"{c}.large").alias("large"))
+
+
+def mean_of_finite(total: str, count) -> Column:
+    """Double mean from a ``finite_sum`` and a count; exact unless large values take part."""
+    exact, large = F.col(f"{total}.exact"), F.col(f"{total}.large")
+    return F.when(large.isNull(), mean_of(exact, count)).otherwise(
+        (F.coalesce(exact.cast("double"), F.lit(0.0)) + large) / _col(count))
+
+
 def mean_of(total, count) -> Column:
     """Double mean from an exact sum and a count; NULL when the count is 0.
 

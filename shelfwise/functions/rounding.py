@@ -17,9 +17,13 @@ def _col(c):
 
 
 def round_half_up_2(c) -> Column:
-    """Two-decimal half-up rounding on the binary value; NULL stays NULL."""
+    """Two-decimal half-up rounding on the binary value; NULL stays NULL.
+
+    Doubles from 1e14 on have no second decimal and stay as they are.
+    """
     c = _col(c)
-    return F.floor(c * F.lit(100.0) + F.lit(0.5)).cast("double") / F.lit(100.0)
+    rounded = F.floor(c * F.lit(100.0) + F.lit(0.5)).cast("double") / F.lit(100.0)
+    return F.when(F.abs(c) >= 1e14, c).otherwise(rounded)
 
 
 def round_shortest_3(c) -> Column:

@@ -47,65 +47,30 @@ FROM books b JOIN reviews r ON b.book_id = r.book_id
 """
 
 
-# A key is hot when it holds at least this many fact rows ...
-MIN_HOT_ROWS = 1_000_000
-# ... and at least this share of all of them, so there are never more
-# hot keys than the inverse of the share.  Their lookup rows (one per
-# key) form the broadcast, and membership is tested with a hash set.
-MAX_HOT_KEYS = 10_000
-
-
-def hot_keys(facts: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> list:
-    """Keys holding at least ``min_rows`` rows and ``1/max_keys`` of all rows.
-
-    Counting is a partial aggregation (one row per key and task before
-    the shuffle); at most ``max_keys`` keys can pass both bounds, so the
-    list brought to the driver is small by construction.
-    """
-    total = facts.count()
-    threshold = max(min_rows, -(-total // max_keys))
-    counts = (facts.where(F.col(key).isNotNull()).groupBy(key).count()
-              .where(F.col("count") >= F.lit(threshold)))
-    return [row[key] for row in counts.select(key).collect()]
-
-
-def lookup_by_key(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                  min_hot_rows: int = MIN_HOT_ROWS,
-                  max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+def lookup_by_key(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join facts with a table holding at most one row per key.
 
-    Fact rows of hot keys (see :func:`hot_keys`) are joined with a
-    broadcast of those keys' lookup rows, at most ``max_hot_keys`` rows,
-    without any shuffle; all other fact rows take an ordinary join.
-    Without hot keys this is a single ordinary join.
+    The join has a second key, computed from the first.  An aggregated
+    lookup table is then shuffled anew for the join, and adaptive execution
+    can split the fact rows of a hot key over several tasks.
     """
-    hot = hot_keys(facts, key, min_hot_rows, max_hot_keys)
-    if not hot:
-        return facts.join(lookup, key, how)
-    k = F.col(key)
-    is_hot: Column = k.isin(hot)
-    hot_side = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    cold_side = facts.where(k.isNull() | ~is_hot).join(lookup.where(~is_hot), key, how)
-    return hot_side.unionByName(cold_side)
+    again = F.xxhash64(key).alias("_again")
+    return facts.select("*", again).join(lookup.select("*", again), [key, "_again"], how).drop("_again")
 
 
 def review_titles_with_default(books: DataFrame, reviews: DataFrame,
-                               default: str = UNKNOWN_TITLE,
-                               min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+                               default: str = UNKNOWN_TITLE) -> DataFrame:
     """Every review with one catalog title, matched on the trimmed id.
 
     Reviews with a blank or NULL id are dropped; the others are kept
     once each (the catalog is first reduced to one row per id, so
     repeated catalog rows never multiply reviews).  Reviews of ids that
     the catalog lacks get ``default``; a blank catalog title stays blank.
-    Books with at least ``min_hot_rows`` reviews are looked up from a
-    broadcast, so their reviews are never gathered in one task.
     """
     titles = one_title_per_book(books).select("book_id", "title")
     r = (reviews.select("review_id", trim_ascii("book_id").alias("book_id"), "rating")
          .where(F.col("book_id") != F.lit("")))
-    return (lookup_by_key(r, titles, "book_id", "left", min_hot_rows)
+    return (lookup_by_key(r, titles, "book_id")
             .select("review_id", "book_id", "rating",
                     F.coalesce("title", F.lit(default)).alias("title")))
 

@@ -13,6 +13,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import shared_dir
+
 # Random keys are integers below 2**53, so bucket edges are exact.
 _KEY_RANGE = 1 << 53
 
@@ -33,7 +35,11 @@ def sample_exact_fraction(df: DataFrame, fraction: float = 0.2, seed: int = 42,
     keyed = df.select("*",
                       (F.rand(seed) * F.lit(float(_KEY_RANGE))).cast("bigint").alias("_key"),
                       F.monotonically_increasing_id().alias("_pos"))
-    total = df.count()
+    # Written once: after a shuffle, each pass could deal the keys anew.
+    path = shared_dir(df.sparkSession, "keyed-rows")
+    keyed.write.parquet(path)
+    keyed = df.sparkSession.read.schema(keyed.schema).parquet(path)
+    total = keyed.count()
     # The fraction is taken as written in decimal, so 0.29 of 100 rows is 29.
     need = math.floor(Fraction(str(fraction)) * total)
     lo, hi = 0, _KEY_RANGE
@@ -72,7 +78,6 @@ def estimate_rating_histogram(reviews: DataFrame, fraction: float = 0.2,
     Each review is kept with probability ``fraction``; the count of
     sampled rows with a user is scaled by ``1 / fraction``.
     """
-    scale = round(1 / fraction)
     return (reviews.sample(withReplacement=False, fraction=fraction, seed=seed)
             .groupBy("rating")
-            .agg((F.count("user_id") * F.lit(scale)).cast("bigint").alias("est_reviews")))
+            .agg(F.round(F.count("user_id") / F.lit(fraction)).cast("bigint").alias("est_reviews")))

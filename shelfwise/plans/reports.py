@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions import (
-    decade_of, exact_sum, finite_or_null, is_four_digit, is_present,
-    mean_of, parse_decimal, round_half_up_2, round_shortest_3, trim_ascii,
+    decade_of, exact_sum, finite_or_null, finite_sum, is_four_digit, is_present,
+    mean_of, mean_of_finite, parse_decimal, round_half_up_2, round_shortest_3, trim_ascii,
 )
 from shelfwise.operators.catalog import one_title_per_book
 from shelfwise.operators.topk import top_k
@@ -89,13 +89,13 @@ def year_rating_sums(books: DataFrame) -> DataFrame:
                          rating.alias("rating"))
             .where(is_four_digit("publication_year") & F.col("rating").isNotNull()))
     return rows.groupBy("publication_year").agg(
-        exact_sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("num_books"))
+        finite_sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("num_books"))
 
 
 def year_means(sums: DataFrame) -> DataFrame:
     """Three-decimal yearly means from rating sums and counts, by year."""
     return (sums.select("publication_year",
-                        round_shortest_3(mean_of("rating_sum", "num_books")).alias("avg_rating"),
+                        round_shortest_3(mean_of_finite("rating_sum", "num_books")).alias("avg_rating"),
                         "num_books")
             .orderBy("publication_year"))
 
@@ -135,7 +135,7 @@ def rated_reviews_by_book(reviews: DataFrame) -> DataFrame:
             .where((F.col("book_id") != F.lit("")) & F.col("rating").isNotNull())
             .groupBy("book_id")
             .agg(F.count(F.lit(1)).alias("review_count"),
-                 exact_sum("rating").alias("rating_sum")))
+                 finite_sum("rating").alias("rating_sum")))
 
 
 def attach_titles(per_book: DataFrame, titles: DataFrame,
@@ -145,7 +145,7 @@ def attach_titles(per_book: DataFrame, titles: DataFrame,
             .select("book_id",
                     F.coalesce("title", F.lit(default_title)).alias("title"),
                     "review_count",
-                    round_shortest_3(mean_of("rating_sum", "review_count"))
+                    round_shortest_3(mean_of_finite("rating_sum", "review_count"))
                     .alias("avg_review_rating")))
 
 
@@ -193,9 +193,9 @@ def books_by_language(books: DataFrame, limit: int | None = 15) -> DataFrame:
     sums = (books.where(is_present("language_code"))
             .groupBy("language_code")
             .agg(F.count("book_id").alias("num_books"),
-                 exact_sum(rating).alias("_sum"), F.count(rating).alias("_n")))
+                 finite_sum(rating).alias("_sum"), F.count(rating).alias("_n")))
     result = sums.select("language_code", "num_books",
-                         round_half_up_2(mean_of("_sum", "_n")).alias("avg_rating"))
+                         round_half_up_2(mean_of_finite("_sum", "_n")).alias("avg_rating"))
     return top_k(result, limit, F.desc("num_books"), F.asc("language_code"))
 
 
@@ -342,9 +342,9 @@ def decade_summary(books: DataFrame) -> DataFrame:
             .select(decade_of(year).alias("decade"), "book_id", rating.alias("rating"))
             .groupBy("decade")
             .agg(F.count("book_id").alias("num_books"),
-                 exact_sum("rating").alias("_sum"), F.count("rating").alias("_n")))
+                 finite_sum("rating").alias("_sum"), F.count("rating").alias("_n")))
     return sums.select("decade", "num_books",
-                       round_half_up_2(mean_of("_sum", "_n")).alias("avg_rating"))
+                       round_half_up_2(mean_of_finite("_sum", "_n")).alias("avg_rating"))
 
 
 def avg_rating_by_decade(books: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.catalog import one_title_per_book
 from shelfwise.plans import reports
+from shelfwise.functions import merged_sums
 from shelfwise.plans.line_reports import BOOK_MIN_FIELDS_BY_YEAR, raw_books, raw_reviews
 from shelfwise.schemas import REVIEWS_SCHEMA, UNKNOWN_TITLE
 from shelfwise.sources.lines import load_reviews_lines, number_lines
@@ -30,12 +31,14 @@ from shelfwise.streaming.result_tables import (
 )
 
 AVAILABLE_NOW = {"availableNow": True}
+# Files may carry any date; by default Spark skips those a week older than the newest.
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def review_stream(spark: SparkSession, folder: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed reviews arriving as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(REVIEWS_SCHEMA)
+    reader = spark.readStream.schema(REVIEWS_SCHEMA).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -49,7 +52,7 @@ def export_file_stream(spark: SparkSession, folder: str,
     the line was read from) and ``line``.  A file is never divided
     between batches.
     """
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream.option("lineSep", "\n").options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(folder).select(
@@ -186,7 +189,7 @@ def start_yearly_partials(lines: DataFrame, table: str, checkpoint: str,
         previous = read_latest(spark, table, before=batch_id)
         if previous is not None:
             partials = (previous.unionByName(partials).groupBy("publication_year")
-                        .agg(F.sum("rating_sum").alias("rating_sum"),
+                        .agg(merged_sums("rating_sum").alias("rating_sum"),
                              F.sum("num_books").alias("num_books")))
         publisher.publish(partials, batch_id)
     return _start(lines, "append", fold, checkpoint, trigger)

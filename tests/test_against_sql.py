@@ -79,18 +79,3 @@ def test_query_matches_sql(spark, folder, name, query, sql):
         assert [tuple(norm_value(v) for v in r) for r in got] == \
                [tuple(norm_value(v) for v in r) for r in want]
     assert len(df.columns) == len(duck(folder).execute(sql).description)
-
-
-def test_title_lookup_with_hot_books_set_apart(spark, sf_dir):
-    import os
-
-    from pyspark.sql import functions as F
-
-    from shelfwise.operators.lookups import hot_keys
-    books = spark.read.parquet(os.path.join(sf_dir, "books.parquet"))
-    reviews = spark.read.parquet(os.path.join(sf_dir, "reviews.parquet"))
-    trimmed = reviews.select(F.trim("book_id").alias("book_id"))
-    assert hot_keys(trimmed, "book_id", min_rows=50, max_keys=20)
-    got = lookups.review_titles_with_default(books, reviews, min_hot_rows=50).collect()
-    want = duck(sf_dir).execute(lookups.REVIEW_TITLES_WITH_DEFAULT_SQL).fetchall()
-    assert norm_rows(got) == norm_rows(want)

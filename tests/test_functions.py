@@ -62,46 +62,34 @@ def test_four_digit_years_and_decades(spark):
     assert [r[0] for r in years.select(decade_of("y")).collect()] == [1830, 90, 2010]
 
 
-def split_by_character_rule(line):
-    """Character-by-character statement of the field rule, for comparison."""
-    if line.endswith("\r"):
-        line = line[:-1]
-    fields, current, quoted, i = [], [], False, 0
-    while i < len(line):
-        c = line[i]
-        if quoted:
-            if c == '"':
-                if i + 1 < len(line) and line[i + 1] == '"':
-                    current.append('"')
-                    i += 1
-                else:
-                    quoted = False
-            else:
-                current.append(c)
-        elif c == '"':
-            quoted = True
-        elif c == ",":
-            fields.append("".join(current))
-            current = []
-        else:
-            current.append(c)
-        i += 1
-    fields.append("".join(current))
-    return fields
+def encoded(values, quotes):
+    """A CSV line of the values, quoted where asked for or needed."""
+    return ",".join('"' + v.replace('"', '""') + '"' if q or set(v) & set('",') else v
+                    for v, q in zip(values, quotes))
+
+
+LINES = {
+    "a,b": ["a", "b"], "a,": ["a", ""], "": [""], '"a,b",c': ["a,b", "c"],
+    '"Say ""Hi"", Bob",x': ['Say "Hi", Bob', "x"], 'a"b"c,d': ["abc", "d"],
+    '"unterminated, x': ["unterminated, x"], 'x,"a""': ["x", 'a"'], '"a" "b",': ["a b", ""],
+    "a,b\r": ["a", "b"], "\r": [""], '""': [""], '"""': ['"'], "a\rb,c": ["a\rb", "c"],
+}
 
 
 def test_split_fields_on_worked_lines(spark):
-    lines = ["a,b", "a,", "", '"a,b",c', '"Say ""Hi"", Bob",x', 'a"b"c,d',
-             '"unterminated, x', 'x,"a""', '"a" "b",', "a,b\r", "\r", '""', '"""', "a\rb,c"]
-    got = [r[0] for r in one_col(spark, lines, "string").select(split_fields("x")).collect()]
-    assert got == [split_by_character_rule(x) for x in lines]
+    got = [r[0] for r in one_col(spark, list(LINES), "string").select(split_fields("x")).collect()]
+    assert got == list(LINES.values())
+
+
+FIELDS = st.lists(st.tuples(st.text(alphabet='ab ,"\t', max_size=8), st.booleans()), min_size=1, max_size=6)
 
 
 @settings(max_examples=30, deadline=None, derandomize=True)
-@given(st.lists(st.text(alphabet='ab ,"\r\t', max_size=14), min_size=1, max_size=40))
-def test_split_fields_matches_the_character_rule(spark, lines):
+@given(st.lists(FIELDS, min_size=1, max_size=30))
+def test_split_fields_gives_the_encoded_values_back(spark, rows):
+    lines = [encoded(*zip(*row)) for row in rows]
     got = [r[0] for r in one_col(spark, lines, "string").select(split_fields("x")).collect()]
-    assert got == [split_by_character_rule(x) for x in lines]
+    assert got == [[v for v, _ in row] for row in rows]
 
 
 def test_split_fields_handles_long_lines(spark):
@@ -109,8 +97,7 @@ def test_split_fields_handles_long_lines(spark):
     text = '"' + ('word, ""quoted"" ' * 4000) + '"'
     line = "u1,b1," + text + ",5"
     got = one_col(spark, [line], "string").select(split_fields("x")).first()[0]
-    assert got == split_by_character_rule(line)
-    assert len(got) == 4
+    assert got == ["u1", "b1", 'word, "quoted" ' * 4000, "5"]
 
 
 def test_finite_filter_drops_nan_and_infinity(spark):
@@ -130,16 +117,16 @@ def test_exact_mean_is_order_independent(spark):
 
 
 @settings(max_examples=25, deadline=None, derandomize=True)
-@given(st.lists(st.text(alphabet='ab ,"\r', max_size=12), min_size=1, max_size=30),
-       st.integers(min_value=1, max_value=5))
-def test_leading_fields_agree_with_the_full_split(spark, lines, n):
+@given(st.lists(FIELDS, min_size=1, max_size=30), st.integers(min_value=1, max_value=5))
+def test_leading_fields_are_the_encoded_values(spark, rows, n):
     from shelfwise.functions.fields import leading_fields, unquote
+    lines = [encoded(*zip(*row)) for row in rows] + list(LINES)
+    values = [[v for v, _ in row] for row in rows] + list(LINES.values())
     fields, has_at_least = leading_fields("x", n)
     df = one_col(spark, lines, "string").select(
         *[unquote(f).alias(f"f{i}") for i, f in enumerate(fields)],
         *[has_at_least(k).alias(f"h{k}") for k in range(1, n + 1)])
-    for line, row in zip(lines, df.collect()):
-        full = split_by_character_rule(line)
+    for full, row in zip(values, df.collect()):
         for k in range(1, n + 1):
             assert row[f"h{k}"] == (len(full) >= k)
         for i in range(min(n, len(full))):
@@ -179,3 +166,15 @@ def test_mean_is_the_double_nearest_the_exact_quotient(spark):
     m = df.agg(mean_of(exact_sum("x"), F.count("x")).alias("m")).select(
         "m", round_half_up_2("m").alias("r")).first()
     assert m["m"] == 3.995 and m["r"] == 4.0
+
+
+def test_means_take_ratings_of_any_size(spark):
+    from shelfwise.functions import finite_sum, mean_of_finite, merged_sums
+    df = spark.createDataFrame([("a", 1e25), ("a", 1e25), ("b", 1e300), ("b", 4.0), ("c", 3.99), ("c", 4.0)],
+                               "k string, x double")
+    sums = df.groupBy("k").agg(finite_sum("x").alias("s"), F.count("x").alias("n"))
+    halves = df.groupBy("k", "x").agg(finite_sum("x").alias("s"), F.count("x").alias("n"))
+    merged = halves.groupBy("k").agg(merged_sums("s").alias("s"), F.sum("n").alias("n"))
+    for frame in (sums, merged):
+        found = dict(frame.select("k", round_half_up_2(mean_of_finite("s", "n"))).collect())
+        assert found == {"a": 1e25, "b": 5e299, "c": 4.0}

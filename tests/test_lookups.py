@@ -1,27 +1,32 @@
-"""The lookup join that serves hot keys from a broadcast (rows made up for the test)."""
+"""The lookup join (rows made up for the test)."""
 
-from shelfwise.operators.lookups import hot_keys, lookup_by_key
+from shelfwise.operators.catalog import one_title_per_book
+from shelfwise.operators.lookups import lookup_by_key
 from tests.helpers import norm_rows
 
 
-def test_hot_keys_respect_both_bounds(spark):
-    facts = spark.createDataFrame([("a",)] * 60 + [("b",)] * 30 + [("c",)] * 10 + [(None,)] * 50,
-                                  "k string")
-    assert sorted(hot_keys(facts, "k", min_rows=20, max_keys=10)) == ["a", "b"]
-    assert hot_keys(facts, "k", min_rows=40, max_keys=10) == ["a"]
-    # With 150 rows and at most 2 hot keys, a key needs 75 rows.
-    assert hot_keys(facts, "k", min_rows=1, max_keys=2) == []
+def test_equals_the_plain_join(spark):
+    facts = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (5, "missing")], "id int, k string")
+    lookup = spark.createDataFrame([("a", "A"), ("b", "B"), ("other", "O"), (None, "N")], "k string, v string")
+    assert norm_rows(lookup_by_key(facts, lookup, "k").select("id", "v").collect()) == norm_rows(
+        [(1, "A"), (2, "A"), (3, "B"), (4, None), (5, None)])
+    assert lookup_by_key(facts, lookup, "k", "inner").count() == 3
 
 
-def test_split_join_equals_the_plain_join(spark):
-    facts = spark.createDataFrame(
-        [(i, "hot") for i in range(40)] + [(i, "warm") for i in range(40, 60)]
-        + [(i, "cold") for i in range(60, 63)] + [(63, None), (64, "missing"), (65, "hot2")]
-        + [(i, "hot2") for i in range(66, 90)], "id int, k string")
-    lookup = spark.createDataFrame([("hot", "H"), ("warm", "W"), ("cold", "C"), ("other", "O")],
-                                   "k string, v string")
-    for how in ("left", "inner"):
-        plain = facts.join(lookup, "k", how)
-        split = lookup_by_key(facts, lookup, "k", how, min_hot_rows=10, max_hot_keys=5)
-        assert norm_rows(split.select("id", "k", "v").collect()) == \
-               norm_rows(plain.select("id", "k", "v").collect())
+def test_a_hot_key_is_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        facts = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, cast(id as string), '7') book_id")
+        books = spark.range(2_000).selectExpr("cast(id as string) book_id", "concat('t', id) title")
+        found = lookup_by_key(facts, one_title_per_book(books).select("book_id", "title"), "book_id")
+        assert len(found.collect()) == 60_000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -104,15 +104,3 @@ def test_join_reports_agree_on_clean_tables(spark, sf_dir):
     joined = {r.book_id: r.review_count for r in
               reports.top_reviewed_books(clean_books, clean_reviews, 1, None).collect()}
     assert stats == joined
-
-
-def test_hot_books_are_served_from_a_broadcast(spark, sf_dir):
-    from shelfwise.operators.lookups import review_titles_with_default
-    books = spark.read.parquet(os.path.join(sf_dir, "books.parquet"))
-    reviews = spark.read.parquet(os.path.join(sf_dir, "reviews.parquet"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = plan_text(spark, review_titles_with_default(books, reviews, min_hot_rows=50))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in text and "SortMergeJoin" in text

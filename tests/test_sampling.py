@@ -65,11 +65,11 @@ def test_exact_sample_takes_the_decimal_fraction(spark):
     assert sample_exact_fraction(spark.range(100), 0.29, seed=5).count() == 29
 
 
-def test_bucket_edges_are_exact_for_keys_next_to_them(spark):
-    # Made-up keys right below and on bucket edges of a wide range.
-    import shelfwise.operators.sampling as sampling
-    width = -(-sampling._KEY_RANGE // 4096)
-    keys = [k * width + d for k in (1, 7, 4095) for d in (-1, 0)]
-    df = spark.createDataFrame([(k,) for k in keys], "_key bigint")
-    got = sorted(r.b for r in df.select(F.expr(f"(_key - 0) div {width}").alias("b")).collect())
-    assert got == sorted(k - 1 if d < 0 else k for k in (1, 7, 4095) for d in (-1, 0))
+def test_exact_sample_of_shuffled_rows(spark):
+    rows = spark.range(5000).selectExpr("cast(id as string) k").repartition("k")
+    assert sample_exact_fraction(rows, 0.2, buckets=8, final_rows=50).distinct().count() == 1000
+
+
+def test_estimate_is_scaled_by_the_exact_fraction(spark):
+    reviews = spark.range(100_000).selectExpr("cast(id as string) user_id", "5 rating")
+    assert abs(estimate_rating_histogram(reviews, 0.3).first().est_reviews - 100_000) < 2500

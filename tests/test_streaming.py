@@ -5,6 +5,7 @@ All review rows and export lines here are made up for the test.
 """
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -143,3 +144,27 @@ def test_incremental_yearly_means_do_not_depend_on_file_grouping(spark, scratch)
     want = [tuple(r) for r in line_reports.avg_rating_by_year_lines(all_lines).collect()]
     assert results[0] == results[1] == want
     assert want == [("0098", 2.5, 1), ("1839", 3.545, 2), ("2001", 2.5, 2)]
+
+
+def test_files_dated_long_ago_are_counted(spark, scratch):
+    incoming, result, cp = (os.path.join(scratch, x) for x in ("in", "out", "cp"))
+    month_ago = time.time() - 30 * 86400
+    land(spark, REVIEW_ROWS[:4], incoming, 1)
+    run(jobs.start_rating_histogram(jobs.review_stream(spark, incoming), result, cp))
+    before = {e.path for e in os.scandir(incoming)}
+    land(spark, REVIEW_ROWS[4:], incoming, 1)
+    for name in {e.path for e in os.scandir(incoming)} - before:
+        os.utime(name, (month_ago, month_ago))
+    run(jobs.start_rating_histogram(jobs.review_stream(spark, incoming), result, cp))
+    want = reports.rating_histogram(spark.createDataFrame(REVIEW_ROWS, REVIEWS_SCHEMA))
+    assert norm_rows(read_latest(spark, result).collect()) == norm_rows(want.collect())
+
+    lines, texts, progress = (os.path.join(scratch, x) for x in ("lines", "texts", "progress"))
+    os.makedirs(lines)
+    for name, rating, date in (("new.csv", 5, time.time()), ("old.csv", 3, month_ago)):
+        path = os.path.join(lines, name)
+        with open(path, "w") as file:
+            file.write(f"u1,b1,r1,{rating},t,,,,,0,0\n")
+        os.utime(path, (date, date))
+        run(jobs.start_rating_label_histogram(jobs.export_file_stream(spark, lines), texts, progress))
+    assert sorted(tuple(r)[-1] for r in read_latest(spark, texts).collect()) == [1, 1]
