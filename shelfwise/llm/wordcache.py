@@ -18,9 +18,10 @@ class PieceCache(dict):
 
     def provide(self, pieces: Iterable[str]) -> None:
         """Make sure that every piece has its result until the next call."""
-        missing = list(set(pieces).difference(self))
+        pieces = set(pieces)
+        missing = [p for p in pieces if p not in self]
         if missing and len(self) + len(missing) > self.limit:
             self.clear()
             self.update(self.known)
-            missing = list(set(pieces).difference(self))
+            missing = [p for p in pieces if p not in self]
         self.update(zip(missing, self.compute(missing)) if missing else ())
