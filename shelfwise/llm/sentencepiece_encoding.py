@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pandas as pd
 from pyspark import SparkFiles
@@ -29,6 +30,8 @@ from shelfwise.llm.tables import read_table
 from shelfwise.llm.wordcache import PieceCache
 
 MARKER = "▁"
+# Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 200
 # A word with the markers before it.
 WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
 # Field numbers of the model message and its parts.
@@ -125,13 +128,17 @@ class Codec:
             raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree")
         return found
 
+    def encode_all(self, texts: list[str | None]) -> Iterator[list[int]]:
+        """The ids of each text; none for a missing or empty one."""
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            cut = [WORD.findall(MARKER + t.replace(" ", MARKER)) if t else []
+                   for t in texts[first:first + TEXTS_AT_ONCE]]
+            self.words.provide(chain.from_iterable(cut))
+            for words in cut:
+                yield list(chain.from_iterable(map(self.words.__getitem__, words)))
+
     def encode(self, text: str | None) -> list[int]:
-        """The ids of a text; none for a missing or empty one."""
-        if not text:
-            return []
-        words = WORD.findall(MARKER + text.replace(" ", MARKER))
-        self.words.provide(words)
-        return [i for word in map(self.words.__getitem__, words) for i in word]
+        return next(self.encode_all([text]))
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the blank that encoding put before it."""
@@ -159,7 +166,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([_codec(name).encode(t) for t in texts], dtype=object)
+        return pd.Series(list(_codec(name).encode_all(texts.tolist())), dtype=object)
 
     return docs.withColumn("token_ids", encode("text")).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
