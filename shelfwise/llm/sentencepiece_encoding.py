@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
 MODEL_TYPE, BYTE_FALLBACK = 3, 35
 NORMALIZER_NAME, CHARACTER_MAP, DUMMY_PREFIX, REMOVE_BLANKS, ESCAPE_BLANKS = 1, 2, 3, 4, 5
-UNKNOWN, USER_DEFINED = 2, 4
+UNKNOWN, USER_DEFINED, BYTE = 2, 4, 6
 UNIGRAM, BPE = 1, 2
 
 
@@ -119,29 +120,38 @@ class Codec:
         self.tokenizer = build_tokenizer(message)
         self.original = SentencePieceProcessor(model_proto=message)
         self.words = PieceCache(self._encode_words)
+        # What each id stands for; bytes are written like <0x0A>.
+        self.pieces = [bytes.fromhex(p[3:5]) if kind == BYTE else p.replace(MARKER, " ").encode()
+                       for p, _, kind in read_model(message)[0]]
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as 32-bit numbers."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         # The library adds the first marker itself, though not to an empty text.
         original = self.original.encode([w[1:].replace(MARKER, " ") for w in words], num_threads=1)
         if any(a != b for w, a, b in zip(words, found, original) if w != MARKER):
             raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree")
-        return found
+        return [np.array(ids, np.int32).tobytes() for ids in found]
 
-    def encode_all(self, texts: list[str | None]) -> Iterator[list[int]]:
+    def encode_all(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for a missing or empty one."""
         for first in range(0, len(texts), TEXTS_AT_ONCE):
             cut = [WORD.findall(MARKER + t.replace(" ", MARKER)) if t else []
                    for t in texts[first:first + TEXTS_AT_ONCE]]
             self.words.provide(chain.from_iterable(cut))
             for words in cut:
-                yield list(chain.from_iterable(map(self.words.__getitem__, words)))
+                yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def encode(self, text: str | None) -> list[int]:
-        return next(self.encode_all([text]))
+        return next(self.encode_all([text])).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the blank that encoding put before it."""
+        try:
+            return b"".join(map(self.pieces.__getitem__, ids)).decode()[1:]
+        except UnicodeDecodeError:
+            # Ids that no text gives may hold broken characters; the library replaces those.
+            pass
         return self.tokenizer.decode(ids, skip_special_tokens=False)[1:]
 
 
@@ -177,7 +187,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if i is None else _codec(name).decode(list(i)) for i in ids], dtype=object)
+        return pd.Series([None if i is None else _codec(name).decode(i.tolist()) for i in ids], dtype=object)
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
