@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.text import is_present
 from shelfwise.schemas import REVIEW_COLUMNS
 
 # Review dates look like 'Tue Nov 17 11:37:35 -0800 2009': day of week,
@@ -30,17 +31,17 @@ def latest_review_versions(reviews: DataFrame) -> DataFrame:
 
     Exact repeats collapse into one row; versions with equal update times
     are decided by comparing the whole rows, so the pick is
-    deterministic.  Rows without a review id cannot be matched to other
+    deterministic.  Rows whose review id is missing or empty cannot be matched to other
     versions and are kept as they are.  The newest version is a maximum,
     computed partially in every task, so a review id with very many
     versions never gathers them in one place.
     """
     versions = F.struct(review_timestamp("date_updated").alias("_updated"),
                         *[F.col(c) for c in REVIEW_COLUMNS])
-    newest = (reviews.where(F.col("review_id").isNotNull())
+    newest = (reviews.where(is_present("review_id"))
               .groupBy("review_id").agg(F.max(versions).alias("_v"))
               .select(*[F.col("_v")[c].alias(c) for c in REVIEW_COLUMNS]))
-    return newest.unionByName(reviews.where(F.col("review_id").isNull())
+    return newest.unionByName(reviews.where(~is_present("review_id"))
                               .select(*REVIEW_COLUMNS))
 
 
@@ -52,10 +53,10 @@ WITH v AS (
       PARTITION BY review_id
       ORDER BY try_strptime(regexp_replace(date_updated, '^[A-Za-z]{{3}} ', ''),
                             '%b %d %H:%M:%S %z %Y') DESC NULLS LAST, {_ORDER}) AS k
-  FROM reviews WHERE review_id IS NOT NULL)
+  FROM reviews WHERE review_id <> '')
 SELECT {', '.join(REVIEW_COLUMNS)} FROM v WHERE k = 1
 UNION ALL
-SELECT {', '.join(REVIEW_COLUMNS)} FROM reviews WHERE review_id IS NULL
+SELECT {', '.join(REVIEW_COLUMNS)} FROM reviews WHERE coalesce(review_id, '') = ''
 """
 
 

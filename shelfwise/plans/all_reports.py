@@ -115,7 +115,7 @@ def run_all_reports(spark: SparkSession, books_path: str, reviews_path: str,
             list(pool.map(write, results))
     finally:
         _remove(spark, staging)
-    summary = [(name, path, spark.read.text(path).count()) for name, path in outputs.items()]
+    summary = [(name, path, spark.read.option("lineSep", "\n").text(path).count()) for name, path in outputs.items()]
     return spark.createDataFrame(summary, "report string, path string, num_lines bigint")
 
 

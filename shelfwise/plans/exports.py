@@ -37,7 +37,7 @@ def csv_round_trip_books(spark: SparkSession, books: DataFrame, path: str) -> Da
     task.
     """
     write_quoted_csv(books.select(*BOOK_COLUMNS), path)
-    return read_csv_typed(spark, path, BOOKS_SCHEMA, multi_line=True)
+    return read_csv_typed(spark, path, BOOKS_SCHEMA, header=False, multi_line=True)
 
 
 # The round trip returns the catalog with empty text read back as NULL.

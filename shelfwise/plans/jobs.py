@@ -33,10 +33,9 @@ from shelfwise.plans import reports
 from shelfwise.plans.line_reports import (
     avg_rating_by_year_lines, book_review_stats_lines, rating_label_histogram_lines,
 )
+from shelfwise.schemas import BOOKS_SCHEMA, REVIEWS_SCHEMA
 from shelfwise.sources.files import read_delimited, require_new_folder, write_delimited
-from shelfwise.sources.lines import (
-    load_books_lines, load_reviews_lines, read_export_lines, read_export_text,
-)
+from shelfwise.sources.lines import read_data_lines, read_export_text, typed_rows
 
 
 # ---------------------------------------------------------------------------
@@ -68,32 +67,32 @@ def book_review_join_result(spark: SparkSession, books_path: str,
 # read only up to the last of them.
 
 def books_by_language_result(spark: SparkSession, books_path: str) -> DataFrame:
-    books = load_books_lines(read_export_lines(spark, books_path),
-                             ["book_id", "average_rating", "language_code"])
+    books = typed_rows(read_data_lines(spark, books_path), BOOKS_SCHEMA,
+                       ["book_id", "average_rating", "language_code"])
     return reports.books_by_language(books)
 
 
 def popular_highly_rated_books_result(spark: SparkSession, books_path: str) -> DataFrame:
-    books = load_books_lines(read_export_lines(spark, books_path),
-                             ["book_id", "title", "average_rating", "ratings_count"])
+    books = typed_rows(read_data_lines(spark, books_path), BOOKS_SCHEMA,
+                       ["book_id", "title", "average_rating", "ratings_count"])
     return reports.popular_highly_rated_books(books)
 
 
 def rating_histogram_result(spark: SparkSession, reviews_path: str) -> DataFrame:
-    reviews = load_reviews_lines(read_export_lines(spark, reviews_path), ["user_id", "rating"])
+    reviews = typed_rows(read_data_lines(spark, reviews_path), REVIEWS_SCHEMA, ["user_id", "rating"])
     return reports.rating_histogram(reviews)
 
 
 def top_reviewed_books_result(spark: SparkSession, books_path: str,
                               reviews_path: str) -> DataFrame:
-    books = load_books_lines(read_export_lines(spark, books_path), ["book_id", "title"])
-    reviews = load_reviews_lines(read_export_lines(spark, reviews_path), ["book_id", "rating"])
+    books = typed_rows(read_data_lines(spark, books_path), BOOKS_SCHEMA, ["book_id", "title"])
+    reviews = typed_rows(read_data_lines(spark, reviews_path), REVIEWS_SCHEMA, ["book_id", "rating"])
     return reports.top_reviewed_books(books, reviews)
 
 
 def avg_rating_by_decade_result(spark: SparkSession, books_path: str) -> DataFrame:
-    books = load_books_lines(read_export_lines(spark, books_path),
-                             ["book_id", "average_rating", "publication_year"])
+    books = typed_rows(read_data_lines(spark, books_path), BOOKS_SCHEMA,
+                       ["book_id", "average_rating", "publication_year"])
     return reports.avg_rating_by_decade(books)
 
 

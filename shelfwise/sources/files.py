@@ -43,20 +43,22 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
        .write.mode("errorifexists").text(path))
 
 
-def write_quoted_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Write comma-separated text that reads back to the same values.
+def quoted_value(c: Column) -> Column:
+    """A value as a CSV field, quoted when it holds a comma, a quote or a line
+    break, or begins or ends with white space; inner quotes are doubled."""
+    text = _as_text(c)
+    doubled = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[,"\r\n]|\A\s|\s\z'), doubled).otherwise(text)
 
-    Values holding a comma or quote are quoted with inner quotes doubled;
-    leading and trailing spaces are kept; empty strings are written as
-    empty fields, so they read back as NULL.
+
+def write_quoted_csv(df: DataFrame, path: str) -> None:
+    """Write headerless comma-separated text that reads back to the same values.
+
+    Only values that need it are quoted (:func:`quoted_value`).  Empty
+    strings are written as empty fields, so they read back as NULL.
     """
-    (df.write.mode("errorifexists")
-       .option("header", header)
-       .option("quote", '"').option("escape", '"')
-       .option("ignoreLeadingWhiteSpace", False)
-       .option("ignoreTrailingWhiteSpace", False)
-       .option("emptyValue", "")
-       .csv(path))
+    (df.select(F.concat_ws(",", *[quoted_value(F.col(name)) for name in df.columns]).alias("value"))
+       .write.mode("errorifexists").text(path))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,

@@ -47,6 +47,19 @@ def read_export_text(spark: SparkSession, path) -> DataFrame:
         F.col("value").alias("line"))
 
 
+def read_data_lines(spark: SparkSession, path) -> DataFrame:
+    """The ``line`` column of every file under ``path``, without headers.
+
+    One pass over the files: the CSV reader takes each line as a single
+    field, and drops blank lines and the first other line of every file.
+    """
+    return (spark.read.schema("line string")
+            .option("header", True).option("sep", "\n").option("quote", "").option("lineSep", "\n")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("recursiveFileLookup", "true")
+            .csv(path))
+
+
 def read_export_lines(spark: SparkSession, path) -> DataFrame:
     """Lines of every file under ``path`` as ``(source_file, line_no, line)``.
 
@@ -179,18 +192,25 @@ def typed_load(lines: DataFrame, schema: T.StructType, columns=None) -> DataFram
     whatever its values: a value that fails its type becomes NULL and
     extra fields are ignored.  Text keeps its spaces and case.
 
+    ``columns`` is as for :func:`typed_rows`.
+    """
+    return typed_rows(lines.where((F.col("line_no") > 1) & ~is_blank_line("line")), schema, columns)
+
+
+def typed_rows(lines: DataFrame, schema: T.StructType, columns=None) -> DataFrame:
+    """Typed rows from data lines, one per line.
+
     ``columns`` limits the result to some columns of the schema; lines
     are then read only up to the last of them, so long texts after it
     are never scanned.  Each field is unquoted once into its own column
     and only then converted, so every regular expression runs once per
     field.
     """
-    kept = lines.where((F.col("line_no") > 1) & ~is_blank_line("line"))
     if columns is None:
-        return typed_from_fields(split_lines(kept, len(schema.fields), keep=()), schema)
+        return typed_from_fields(split_lines(lines, len(schema.fields), keep=()), schema)
     positions = [schema.names.index(c) + 1 for c in columns]
     fields, _ = leading_fields("line", max(positions))
-    texts = kept.select(*[unquote(fields[p - 1]).alias(c) for p, c in zip(positions, columns)])
+    texts = lines.select(*[unquote(fields[p - 1]).alias(c) for p, c in zip(positions, columns)])
     return texts.select(*[typed_value(F.col(c), schema[c].dataType).alias(c)
                           for c in columns])
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shelfwise.plans import all_reports as jobs_all
 from shelfwise.plans import exports, jobs, reports
 from shelfwise.schemas import BOOKS_SCHEMA
-from shelfwise.sources.files import read_csv_typed, write_delimited
-from shelfwise.sources.lines import load_books_lines, read_export_lines
+from shelfwise.sources.files import write_delimited
+from shelfwise.sources.lines import load_books_lines, read_data_lines, read_export_lines, typed_rows
 
 
 def write_text(path, text):
@@ -52,6 +52,24 @@ def test_typed_load_skips_only_each_files_first_line(spark, scratch):
     assert got == [("1", 4.0), ("2", 3.5), ("book_id", None)]
 
 
+def test_one_pass_reading_gives_the_numbered_load(spark, scratch):
+    # Made-up lines with quotes, backslashes, a second header, padding and carriage returns.
+    folder = os.path.join(scratch, "books")
+    header = ",".join(BOOKS_SCHEMA.names)
+    write_text(os.path.join(folder, "one.csv"),
+               f'{header}\n1,"A, ""b""",x,4.0,10,2001,eng,i\r\n \n\n 2 ,\\,"open,3.0,1,2002,eng,j\n')
+    write_text(os.path.join(folder, "two.csv"), f"{header}\r\n#3,B,y,3.5,5, 2002,eng,j\n{header}\n\"4\",C")
+    write_text(os.path.join(folder, "empty.csv"), "")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40b")
+    try:
+        one_pass = sorted(map(repr, typed_rows(read_data_lines(spark, folder), BOOKS_SCHEMA).collect()))
+        numbered = sorted(map(repr, load_books_lines(read_export_lines(spark, folder)).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(one_pass) == 5
+    assert one_pass == numbered
+
+
 def test_job_usage_and_existing_output(spark, scratch, capsys):
     assert jobs.main([], spark=spark) == 2
     assert jobs.main(["rating_histogram", "only_one_path"], spark=spark) == 2
@@ -118,6 +136,15 @@ def test_quoted_csv_round_trip_keeps_values(spark, scratch):
     assert got == want
 
 
+def test_padded_values_are_written_in_quotes(spark, scratch):
+    # A made-up row.
+    rows = [("1", " padded ", "a,b", 4.0, 10, "2001", "", 'say "x"')]
+    folder = os.path.join(scratch, "csv")
+    exports.csv_round_trip_books(spark, spark.createDataFrame(rows, BOOKS_SCHEMA), folder)
+    assert [r.value for r in spark.read.text(folder).collect()] == [
+        '1," padded ","a,b",4.0,10,2001,,"say ""x"""']
+
+
 def test_csv_round_trip_of_stored_catalog(spark, sf_dir, scratch):
     books = spark.read.parquet(os.path.join(sf_dir, "books.parquet"))
     back = exports.csv_round_trip_books(spark, books, os.path.join(scratch, "csv"))
@@ -135,7 +162,6 @@ def test_report_output_reads_back(spark, scratch):
     write_delimited(reports.popular_highly_rated_books(books), out, ",")
     back = jobs.JOBS["popular_highly_rated_books"].read_output(spark, out).collect()
     assert [tuple(r) for r in back] == [("1", "A, with comma", 4.6, 2000)]
-    assert read_csv_typed is not None
 
 
 def test_all_reports_match_the_single_jobs(spark, scratch):

@@ -20,13 +20,15 @@ def test_newest_version_wins_and_repeats_collapse(spark):
         review("r3", 2, "not a date"),
         review(None, 1, ""),
         review(None, 1, ""),
+        review("", 2, ""),
+        review("", 3, ""),
     ]
     got = latest_review_versions(spark.createDataFrame(rows, REVIEWS_SCHEMA))
     picked = sorted(((r.review_id or "-"), r.rating) for r in got.collect())
     # r2: 10:00 at -0800 is 18:00 UTC, later than 17:00 UTC.
     # r3: no parsable date; the greater whole row wins (user, book, id
     # tie, then rating 4 > 2).
-    assert picked == [("-", 1), ("-", 1), ("r1", 5), ("r2", 1), ("r3", 4)]
+    assert picked == [("-", 1), ("-", 1), ("-", 2), ("-", 3), ("r1", 5), ("r2", 1), ("r3", 4)]
 
 
 def test_late_arrivals_match_a_row_by_row_scan(spark, tmp_path):
