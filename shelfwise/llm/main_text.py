@@ -3,14 +3,11 @@
 A page is cut into blocks of text.  Markup settles most of them: menus,
 headers, footers, sidebars, notices, adverts, forms and reader comments go,
 and what stands in an article or main element is main text.  For the rest
-a suffix array decides.  The word streams of a host's pages are put one
-after another and their suffixes sorted; neighbours that agree in many
-words from two different pages are boilerplate.  The words so covered are
-removed and the unique runs stay.
-
-Hosts are dealt into groups of bounded size by a hash of the page id, so
-no host, however large, meets in one task; boilerplate is on most pages
-and so in every group.
+repetition decides: a run of many words that two pages of a host share is
+boilerplate.  The words so covered are removed and the unique runs stay.
+
+Runs are compared by hash over all pages at once, so a passage is found on
+whichever pages of a host it stands, however large the host is.
 """
 
 from __future__ import annotations
@@ -43,9 +40,8 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo"
          "notice", "popup", "modal", "newsletter", "subscribe", "sidebar", "menu", "nav", "navbar", "navigation",
          "breadcrumb", "breadcrumbs", "pagination", "footer", "share", "sharing", "social", "related", "comment",
          "comments", "respond", "disqus", "complementary", "contentinfo", "search"}
-# Words that two pages must share in a row.
+# Words that two pages must share in a row; a power of two.
 LEAST_REPEATED = 16
-GROUP_BYTES = 4 << 20
 
 
 def page_blocks(page: str | None) -> list[tuple[str, bool]]:
@@ -104,57 +100,73 @@ def page_blocks(page: str | None) -> list[tuple[str, bool]]:
     return blocks
 
 
-def repeated_words(pages: list[list[str]], least: int = LEAST_REPEATED) -> list[np.ndarray]:
-    """Per page, which words lie in a run of ``least`` (a power of two) words that another page has.
+def run_keys(words: list[str], host: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(keys, anchors)`` of every run of LEAST_REPEATED words, by its first word.
 
-    Pages with the same words count as one.  Builds the suffix array of all
-    pages by doubling the compared length until it reaches ``least``.
+    Equal runs of a host have equal keys.  The anchor is the least key of
+    the half runs inside, so equal runs have equal anchors too, and
+    neighbouring runs mostly share theirs.
     """
-    first: dict[tuple[str, ...], int] = {}
-    owner = [first.setdefault(tuple(words), len(first)) for words in pages]
-    distinct = list(first)
-    sizes = np.array([len(words) + 1 for words in distinct], np.int64)
-    ends = np.cumsum(sizes)
-    ids: dict[str, int] = {}
-    ranks = np.array([i for k, words in enumerate(distinct)
-                      for i in (*(ids.setdefault(w, len(ids)) for w in words), -1 - k)], np.int64)
-    ranks += len(distinct)
-    span = 1
-    while span < least:
-        following = np.concatenate((ranks[span:], np.arange(span) + ranks.max(initial=0) + 1))[:len(ranks)]
-        keys = ranks * (following.max(initial=0) + 1) + following
-        suffixes = np.argsort(keys, kind="stable")
-        fresh = np.concatenate(([0], np.cumsum(np.diff(keys[suffixes]) != 0)))
-        ranks = np.empty_like(ranks)
-        ranks[suffixes] = fresh
+    keys = pd.util.hash_array(np.array(words, object)) ^ np.int64(host).view(np.uint64)
+    halves, span = keys, 1
+    while span < LEAST_REPEATED:
+        halves = keys
+        keys = (keys[:-span] ^ (keys[:-span] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + keys[span:]
         span *= 2
-    suffixes = np.argsort(ranks, kind="stable")
-    pages_of = np.repeat(np.arange(len(distinct)), sizes)[suffixes]
-    starts = np.flatnonzero(np.concatenate(([True], np.diff(ranks[suffixes]) != 0)))
-    shared = np.minimum.reduceat(pages_of, starts) != np.maximum.reduceat(pages_of, starts)
-    begins = np.zeros(len(ranks) + least + 1, np.int64)
-    runs = suffixes[np.repeat(shared, np.diff(np.append(starts, len(suffixes))))]
-    np.add.at(begins, runs, 1)
-    np.add.at(begins, runs + least, -1)
-    covered = np.cumsum(begins) > 0
-    return [covered[ends[k] - sizes[k]:ends[k] - 1] for k in owner]
-
-
-def _clean_pages(pages: list[list[tuple[str, bool]]]) -> Iterator[tuple[str, int]]:
-    """``(main text, repeated words)`` of pages of one host."""
-    words = [[w for text, _ in blocks for w in text.split(" ")] for blocks in pages]
-    for blocks, repeated in zip(pages, repeated_words(words) if words else []):
-        kept, at = [], 0
-        for text, main in blocks:
-            own = text.split(" ")
-            left = text if main else " ".join(
-                w for w, common in zip(own, repeated[at:at + len(own)]) if not common)
-            at += len(own)
-            if left:
-                kept.append(left)
-        # Where markup names an article, what stands outside it is not part of it.
-        marked = [text for text, main in blocks if main]
-        yield "\n\n".join(marked or kept), int(repeated.sum())
+    anchors = halves[:0]
+    if len(keys):
+        anchors = np.lib.stride_tricks.sliding_window_view(halves, LEAST_REPEATED // 2 + 1).min(axis=1)
+    return keys.view(np.int64), anchors.view(np.int64)
+
+
+def _words(blocks: str) -> list[str]:
+    return [w for block in blocks.split("\n") for w in block[1:].split(" ") if w]
+
+
+def _key_rows(pages: DataFrame, narrowed: bool) -> DataFrame:
+    """``(content, key)`` of the anchors of all pages or, ``narrowed``, of the runs whose anchor is in ``shared``."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for row in batch.to_pylist():
+                keys, anchors = run_keys(_words(row["blocks"]), row["host"])
+                own = np.unique(keys[np.isin(anchors, row["shared"])] if narrowed else anchors)
+                contents.append(np.full(len(own), row["content"], np.int64))
+                found.append(own)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(contents)), pa.array(np.concatenate(found))],
+                                             names=["content", "key"])
+
+    columns = ["content", "host", "blocks", *["shared"] * narrowed]
+    return pages.select(columns).mapInArrow(find, "content long, key long")
+
+
+def _shared_keys(rows: DataFrame) -> DataFrame:
+    """``(content, shared)``: the keys of each content that another content has too."""
+    rows = staged(rows, "run-keys")
+    common = staged(rows.groupBy("key").agg(F.min("content").alias("least"), F.max("content").alias("greatest"))
+                    .where("least < greatest").select("key"), "common-keys")
+    return staged(rows.join(common, "key").groupBy("content").agg(F.collect_set("key").alias("shared")), "shared-keys")
+
+
+def _clean_page(blocks: str, host: int, shared: list[int] | None) -> tuple[str, int]:
+    """``(main text, repeated words)`` of a page with the keys of its repeated runs."""
+    words = _words(blocks)
+    repeated = np.zeros(len(words), bool)
+    if shared:
+        starts = np.flatnonzero(np.isin(run_keys(words, host)[0], shared))
+        for offset in range(LEAST_REPEATED):
+            repeated[starts + offset] = True
+    kept, at = [], 0
+    for block in filter(None, blocks.split("\n")):
+        own = block[1:].split(" ")
+        left = block[1:] if block[0] == "+" else " ".join(
+            w for w, common in zip(own, repeated[at:at + len(own)]) if not common)
+        at += len(own)
+        if left:
+            kept.append((left, block[0] == "+"))
+    # Where markup names an article, what stands outside it is not part of it.
+    marked = [text for text, main in kept if main]
+    return "\n\n".join(marked or [text for text, _ in kept]), int(repeated.sum())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -165,9 +177,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     give repeated results; other columns are ignored.
     """
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1), F.lit(""))
-    pages = pages.select("page_id", "url", "html", F.lower(host).alias("host"))
-    groups = staged(pages.groupBy("host").agg(
-        F.ceil(F.sum(F.coalesce(F.octet_length("html"), F.lit(0))) / GROUP_BYTES).cast("int").alias("n")), "host-groups")
+    pages = pages.select("page_id", "url", "html", F.xxhash64(F.lower(host)).alias("host"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,22 +185,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             # One string per page: a sign for main text or not, then the block.
             joined = ["\n".join(("+" if main else "-") + text for text, main in blocks) for blocks in found]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("page_id", "url", "host", "part")), pa.array(joined, pa.string())],
-                names=["page_id", "url", "host", "part", "blocks"])
+                [*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(joined, pa.string())],
+                names=["page_id", "url", "host", "blocks"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    dealt = pages.join(groups, "host").withColumn("part", F.expr("pmod(xxhash64(page_id), greatest(n, 1))"))
-    parsed = dealt.select("page_id", "url", "host", "part", "html").mapInArrow(
-        parse, f"page_id {kind}, url string, host string, part long, blocks string")
-
-    def clean(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("page_id", kind="stable")
-        found = list(_clean_pages([[(b[1:], b[0] == "+") for b in blocks.split("\n") if b] for blocks in group["blocks"]]))
-        return pd.DataFrame({"page_id": group["page_id"].to_numpy(), "url": group["url"].to_numpy(),
-                             "text": [t for t, _ in found], "n_repeated_words": [n for _, n in found]})
-
-    return (parsed.groupBy("host", "part")
-            .applyInPandas(clean, f"page_id {kind}, url string, text string, n_repeated_words long")
+    parsed = staged(pages.mapInArrow(parse, f"page_id {kind}, url string, host long, blocks string")
+                    .withColumn("content", F.xxhash64("host", "blocks")), "page-blocks")
+    # Only runs with a common anchor can be common, so few runs are compared themselves.
+    anchored = parsed.join(_shared_keys(_key_rows(parsed, False)), "content")
+    repeated = _shared_keys(_key_rows(anchored, True))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_clean_page(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("blocks", "host", "shared")))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page_id"), batch.column("url"), pa.array([t for t, _ in found], pa.string()),
+                 pa.array([n for _, n in found], pa.int64())], names=["page_id", "url", "text", "n_repeated_words"])
+
+    return (parsed.join(repeated, "content", "left").select("page_id", "url", "blocks", "host", "shared")
+            .mapInArrow(clean, f"page_id {kind}, url string, text string, n_repeated_words long")
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated_words"))
 
 

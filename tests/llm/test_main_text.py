@@ -2,6 +2,8 @@ import html
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from shelfwise.llm import main_text
 
 
@@ -21,7 +23,7 @@ def test_markup():
     assert texts("<nav>menu<article>left open</article>") == ["left open"]
 
 
-def test_repeated_words_equal_brute_force():
+def test_repeated_words_equal_brute_force(spark):
     rng = random.Random(2)
     notice = [f"n{i}" for i in range(20)]
     pages = [[rng.choice("abc") for _ in range(rng.randrange(40))] + notice[:rng.choice((0, 15, 16, 20))]
@@ -30,10 +32,22 @@ def test_repeated_words_equal_brute_force():
     for page in pages:
         for i in range(len(page) - 15):
             runs.setdefault(tuple(page[i:i + 16]), set()).add(tuple(page))
-    for page, found in zip(pages, main_text.repeated_words(pages)):
+    rows = [(i, f"http://a.example/{i}", f"<div>{' '.join(page)}</div>") for i, page in enumerate(pages)]
+    stored = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: (r.text, r.n_repeated_words) for r in main_text.extract_main_text(stored).collect()}
+    for number, page in enumerate(pages):
         want = [any(len(runs[tuple(page[i:i + 16])]) > 1 for i in range(max(0, k - 15), min(k, len(page) - 16) + 1))
                 for k in range(len(page))]
-        assert found.tolist() == want
+        assert found[number] == (" ".join(w for w, common in zip(page, want) if not common), sum(want))
+
+
+def test_a_passage_on_two_pages_of_a_large_host_goes(spark):
+    # Pages i and i + 10 share a passage; the comments only make the host large.
+    html = F.expr("""concat('<div>', array_join(transform(sequence(1, 20), k -> concat('w', id % 10, 'x', k)), ' '),
+                     '</div><div>own', id, '</div><!--', repeat('x', 1000000), '-->')""")
+    pages = spark.range(20).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), html.alias("html"))
+    found = {r.page_id: (r.text, r.n_repeated_words) for r in main_text.extract_main_text(pages).collect()}
+    assert found == {i: (f"own{i}", 20) for i in range(20)}
 
 
 def test_unmarked_boilerplate_goes(spark):
