@@ -29,6 +29,7 @@ HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea
                     r".*?(?:</\1\s*>|$)", re.S | re.I)
 TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*+[^>]*)>|<[!?][^>]*>""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+ROLE_MAIN = re.compile(r"""\srole\s*=\s*["']?\s*main(?![\w-])""", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
@@ -93,7 +94,7 @@ def page_blocks(page: str | None) -> list[tuple[str, bool]]:
             _, dropped, main = stack[-1]
             header_of_article = name == "header" and main
             drop = name in DROPPED and not header_of_article or bool(marked & MARKS) and name not in ("html", "body")
-            stack.append((name, dropped or drop, main or name in MAIN or "main" in marked))
+            stack.append((name, dropped or drop, main or name in MAIN or bool(ROLE_MAIN.search(tag[3]))))
     if not stack[-1][1]:
         pieces.append(page[last:])
     end_block()
@@ -163,10 +164,8 @@ def _clean_page(blocks: str, host: int, shared: list[int] | None) -> tuple[str,
             w for w, common in zip(own, repeated[at:at + len(own)]) if not common)
         at += len(own)
         if left:
-            kept.append((left, block[0] == "+"))
-    # Where markup names an article, what stands outside it is not part of it.
-    marked = [text for text, main in kept if main]
-    return "\n\n".join(marked or [text for text, _ in kept]), int(repeated.sum())
+            kept.append(left)
+    return "\n\n".join(kept), int(repeated.sum())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -23,6 +23,16 @@ def test_markup():
     assert texts("<nav>menu<article>left open</article>") == ["left open"]
 
 
+def test_repetition_decides_outside_articles(spark):
+    notice = "All rights to the words and pictures on these pages are with their owners and may not be copied anywhere"
+    rows = [(i, "http://a.example/", f'<div>{notice}</div><p>Lead{i}</p><article>Body{i}</article>') for i in range(3)]
+    rows += [(3, "http://a.example/", '<h1 class="main-title">T</h1><div class="content">body</div>')]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert found == {**{i: f"Lead{i}\n\nBody{i}" for i in range(3)}, 3: "T\n\nbody"}
+    assert main_text.page_blocks('<h1 class="main-title">T</h1><div role="main">body</div>') == [("T", False), ("body", True)]
+
+
 def test_repeated_words_equal_brute_force(spark):
     rng = random.Random(2)
     notice = [f"n{i}" for i in range(20)]
