@@ -41,6 +41,13 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo"
          "notice", "popup", "modal", "newsletter", "subscribe", "sidebar", "menu", "nav", "navbar", "navigation",
          "breadcrumb", "breadcrumbs", "pagination", "footer", "share", "sharing", "social", "related", "comment",
          "comments", "respond", "disqus", "complementary", "contentinfo", "search"}
+# Those of them whose elements hold articles that are not the page's own.
+CLOSED_MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo", "sidebar", "complementary",
+                "related", "comment", "comments", "respond", "disqus"}
+# Class words such as has-sidebar tell what stands inside an element, not what it is.
+CONTENTS = re.compile(r"(?<![\w-])(?:has|with|no)[_-][\w-]+")
+# Whether an element's text is dropped; an article inside is kept only in the first two cases.
+KEPT, DROPPED_TEXT, CLOSED = range(3)
 # Words that two pages must share in a row; a power of two.
 LEAST_REPEATED = 16
 
@@ -51,7 +58,7 @@ def page_blocks(page: str | None) -> list[tuple[str, bool]]:
     blocks: list[tuple[str, bool]] = []
     pieces: list[str] = []
     # Open elements: name, whether dropped, whether main text.
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack: list[tuple[str, int, bool]] = [("", KEPT, False)]
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -86,15 +93,22 @@ def page_blocks(page: str | None) -> list[tuple[str, bool]]:
                     inner = next((s[0] for s in reversed(stack) if s[0] not in INLINE), "")
                     if inner == open_name:
                         close(open_name)
-            marked = {w for m in NAMES.finditer(tag[3]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-            if name in MAIN and not marked & MARKS:
+            values = ((m[1] or m[2] or m[3] or "").lower() for m in NAMES.finditer(tag[3]))
+            marked = {w for value in values for w in re.split(r"[\s_-]+", CONTENTS.sub(" ", value))} & MARKS
+            opens_main = name in MAIN or bool(ROLE_MAIN.search(tag[3]))
+            if opens_main and not marked and stack[-1][1] != CLOSED:
                 # Articles are no part of a menu or header that was left open.
                 while any(s[0] in FRAME and s[1] for s in stack):
                     stack.pop()
+                stack.append((name, KEPT, True))
+                continue
             _, dropped, main = stack[-1]
             header_of_article = name == "header" and main
-            drop = name in DROPPED and not header_of_article or bool(marked & MARKS) and name not in ("html", "body")
-            stack.append((name, dropped or drop, main or name in MAIN or bool(ROLE_MAIN.search(tag[3]))))
+            if name == "aside" or marked & CLOSED_MARKS and name not in ("html", "body"):
+                dropped = CLOSED
+            elif name in DROPPED and not header_of_article or marked and name not in ("html", "body"):
+                dropped = max(dropped, DROPPED_TEXT)
+            stack.append((name, dropped, main or opens_main))
     if not stack[-1][1]:
         pieces.append(page[last:])
     end_block()

@@ -23,6 +23,16 @@ def test_markup():
     assert texts("<nav>menu<article>left open</article>") == ["left open"]
 
 
+def test_articles_in_dropped_wrappers_stay():
+    for wrapper in ('<div class="layout has-sidebar">', '<form action="/">', '<div class="search menu">', "<header>"):
+        end = f"</{wrapper[1:].split()[0].rstrip('>')}>"
+        assert texts(f"{wrapper}<article>Body</article>{end}<p>After</p>") == ["Body", "After"]
+        assert texts(f'{wrapper}<div role="main">Body</div>{end}') == ["Body"]
+    for wrapper in ('<div class="comments">', "<aside>", '<div class="ad-box">', '<div class="sidebar">'):
+        end = "</aside>" if wrapper == "<aside>" else "</div>"
+        assert texts(f"{wrapper}<form><article>Not the article</article></form>{end}<p>After</p>") == ["After"]
+
+
 def test_repetition_decides_outside_articles(spark):
     notice = "All rights to the words and pictures on these pages are with their owners and may not be copied anywhere"
     rows = [(i, "http://a.example/", f'<div>{notice}</div><p>Lead{i}</p><article>Body{i}</article>') for i in range(3)]
