@@ -5,7 +5,8 @@ letters, a word boundary counting as a letter), scaled to unit length.
 The labelled vectors of every language are clustered by cosine, so that a
 language written in several manners gets several centroids.  A text takes
 the language of the centroid with the greatest cosine, and is rejected
-when even that one is too far away.
+when it is farther from it than nearly all labelled texts of that language
+that the centroid was not fitted on.
 
 The model is fitted on at most ``sample_per_language`` documents of each
 language, chosen by a hash of their ids; predictions read whole texts.
@@ -26,6 +27,9 @@ from shelfwise.llm.tables import read_table
 CELLS = 1 << 12
 MAX_LANGUAGES = 500
 UNDETERMINED = "und"
+# Every so many-th sampled document of a language sets thresholds instead of
+# centroids, which takes this many of them; the share of them that may be rejected.
+SET_ASIDE, LEAST_SET_ASIDE, REJECTED_SHARE = 4, 20, 0.01
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 
 
@@ -55,23 +59,23 @@ def count_grams(text: str | None) -> np.ndarray | None:
 
 
 class CentroidModel:
-    """Centroids of each language over weighted n-gram cells."""
+    """Centroids of each language over weighted n-gram cells, each with the least cosine of its own texts."""
 
-    def __init__(self, weights: np.ndarray, centroids: np.ndarray, languages: list[str]):
-        self.weights, self.centroids, self.languages = weights, centroids, languages
+    def __init__(self, weights: np.ndarray, centroids: np.ndarray, languages: list[str], least: list[float]):
+        self.weights, self.centroids, self.languages, self.least = weights, centroids, languages, least
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         found = np.log1p(counts) * self.weights
         return found / max(np.linalg.norm(found), 1e-12)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The nearest language and its cosine, ``("und", 0)`` without letters."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """The nearest language, its cosine and the least one it accepts; ``("und", 0, 0)`` without letters."""
         counts = count_grams(text)
         if counts is None or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         near = self.centroids @ self.vector(counts)
         best = int(near.argmax())
-        return self.languages[best], float(min(1.0, max(0.0, near[best])))
+        return self.languages[best], float(min(1.0, max(0.0, near[best]))), self.least[best]
 
 
 def _cluster(vectors: np.ndarray, clusters: int, passes: int = 10) -> np.ndarray:
@@ -88,6 +92,32 @@ def _cluster(vectors: np.ndarray, clusters: int, passes: int = 10) -> np.ndarray
     return centroids
 
 
+def _proven(centroids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The centroids that several of ``vectors``, texts not fitted on, are nearest to.
+
+    The others stand for single strays, often texts with a wrong label.
+    A language with few such texts keeps all its centroids.
+    """
+    if len(vectors) < LEAST_SET_ASIDE:
+        return centroids
+    sizes = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=len(centroids))
+    return centroids[sizes >= min(2, sizes.max())]
+
+
+def _least_cosines(centroids: np.ndarray, vectors: np.ndarray) -> list[float]:
+    """The cosine that nearly all of ``vectors``, texts not fitted on, reach at each centroid.
+
+    A centroid that few of them are nearest to takes that of the whole
+    language, and a language with few of them accepts everything.
+    """
+    if len(vectors) < LEAST_SET_ASIDE:
+        return [0.0] * len(centroids)
+    near = vectors @ centroids.T
+    best, cosines = near.argmax(axis=1), near.max(axis=1)
+    own = [cosines[best == k] for k in range(len(centroids))]
+    return [float(np.quantile(c if len(c) >= LEAST_SET_ASIDE else cosines, REJECTED_SHARE)) for c in own]
+
+
 def fit_language_model(labelled: DataFrame, sample_per_language: int = 400, clusters: int = 4) -> CentroidModel:
     """Fit on ``labelled(doc_id, text, lang)``; rows without a text, letters or a language do not count.
 
@@ -111,12 +141,15 @@ def fit_language_model(labelled: DataFrame, sample_per_language: int = 400, clus
     rows.sort(key=lambda r: (r["lang"], bytes(r["cells"])))
     counts = np.array([np.frombuffer(r["cells"], np.int32) for r in rows]).reshape(len(rows), CELLS)
     weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 1
-    model = CentroidModel(weights, np.zeros((0, CELLS)), [])
+    model = CentroidModel(weights, np.zeros((0, CELLS)), [], [])
     names = np.array([r["lang"] for r in rows])
     centroids = []
     for lang in sorted(set(names.tolist())):
-        own = _cluster(np.array([model.vector(c) for c in counts[names == lang]]), clusters)
+        vectors = np.array([model.vector(c) for c in counts[names == lang]])
+        aside = np.arange(len(vectors)) % SET_ASIDE == SET_ASIDE - 1
+        own = _proven(_cluster(vectors[~aside], clusters), vectors[aside])
         centroids.append(own)
+        model.least += _least_cosines(own, vectors[aside])
         model.languages += [lang] * len(own)
     if centroids:
         model.centroids = np.concatenate(centroids)
@@ -127,18 +160,19 @@ def identify_languages(docs: DataFrame, model: CentroidModel, least_cosine: floa
     """All columns of ``docs`` with ``lang_pred``, ``score`` (the cosine) and ``lang_rejected``.
 
     A text that is missing or has no letter is ``und`` with score 0 and is
-    rejected; so is one whose best cosine is below ``least_cosine``, which
-    keeps its nearest language.  Columns of ``docs`` with these names are
+    rejected; so is one whose best cosine is below ``least_cosine`` or below
+    what the model accepts there, which keeps its nearest language.  Columns of ``docs`` with these names are
     replaced; rows are neither dropped nor merged.
     """
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, least double")
     def predict(texts):
         import pandas as pd
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score", "least"])
 
     return (docs.withColumn("_found", predict("text"))
             .withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")})
-            .withColumn("lang_rejected", (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_cosine))
+            .withColumn("lang_rejected", (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_cosine)
+                        | (F.col("score") < F.col("_found.least")))
             .drop("_found"))
 
 

@@ -39,6 +39,16 @@ def test_rejected_documents_go(spark):
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == sorted([*range(8), *range(10, 18), 34, 34, -1])
 
 
+def test_documents_in_an_unlearnt_language_go(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("doc_id % 4 = 0 and text rlike '[a-z]'")
+    for unknown in ("en", "fr"):
+        model = languages.fit_language_model(docs.where(F.col("lang") != unknown))
+        rates = (languages.identify_languages(docs, model).groupBy((F.col("lang") == unknown).alias("unknown"))
+                 .agg(F.avg(F.col("lang_rejected").cast("int")).alias("rejected")).collect())
+        rejected = {r.unknown: r.rejected for r in rates}
+        assert rejected[True] > 0.9 and rejected[False] < 0.05
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert languages.keep_known_languages(docs).count() == 0
