@@ -4,7 +4,7 @@ Texts are reduced to templates: numbers, units after a number and names
 (capitalised words inside a sentence) become typed placeholders, the rest
 lower-case words.  Windows of template words of the benchmark are joined
 with those of all documents by hash.  Where enough windows of an item
-fall on one alignment, its slots are compared: a re-parameterised question
+fall on alignments a few words apart, its slots are compared: a re-parameterised question
 replaces every value by the same other value throughout, and text that
 only looks alike does not.
 
@@ -13,7 +13,7 @@ Everything runs as built-in SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import FILTER_CELLS, read_table, staged
@@ -28,12 +28,14 @@ UNITS = ["kilometers", "kilometres", "centimeters", "centimetres", "millimeters"
 NAME, NUMBER, UNIT = "\ue001", "\ue002", "\ue003"
 SLOTS = "[\ue001-\ue003]"
 WORD_OF_TEMPLATE = r"[\p{L}\p{M}\ue001-\ue003]+"
-WORD_OF_TEXT = r"\p{Nd}+(?:[.,]\p{Nd}+)*|" + WORD_OF_TEMPLATE
+# Names in a row, as in first and last name, are one slot.
+NAMES = r"\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{Ll}+(?![\p{L}\p{M}])(?: \p{Lu}\p{Ll}+(?![\p{L}\p{M}]))*"
+WORD_OF_TEXT = rf"{NAMES}|\p{{Nd}}+(?:[.,]\p{{Nd}}+)*|" + WORD_OF_TEMPLATE
 
 
 def template_words(text: Column) -> Column:
     """The words of a text with placeholders; as many as ``text_words`` gives."""
-    named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{Ll}+(?![\p{L}\p{M}])", NAME)
+    named = F.regexp_replace(text, NAMES, NAME)
     numbered = F.regexp_replace(F.lower(named), r"\p{Nd}+(?:[.,]\p{Nd}+)*", f" {NUMBER} ")
     measured = F.regexp_replace(
         numbered, rf"{NUMBER}\s+(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])", f"{NUMBER} {UNIT}")
@@ -42,7 +44,7 @@ def template_words(text: Column) -> Column:
 
 def text_words(text: Column) -> Column:
     """The words and numbers of a text as written, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD_OF_TEXT), 0)
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD_OF_TEXT), 0), F.lower)
 
 
 def _windows(words: Column, lengths: list[int]) -> Column:
@@ -74,11 +76,12 @@ def benchmark_windows(benchmark: DataFrame, width: int, least_literals: int) ->
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_literals: int = 4,
-               least_share: float = 0.5) -> DataFrame:
+               least_share: float = 0.5, most_inserted: int = 4) -> DataFrame:
     """``(doc_id, item_id, share, reparameterised)`` for every benchmark item that a document holds.
 
     An item is held when at least ``least_share`` of its windows occur at
-    one alignment and its slot values map one to one onto those of the
+    alignments that lie at most ``most_inserted`` words apart, as words may
+    be added or removed in between, and its slot values map one to one onto those of the
     document.  ``reparameterised`` tells that some value differs.  Missing
     and empty texts hold nothing and are held by nothing; rows without an
     id are left out; repeated rows count once.
@@ -93,10 +96,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_lite
     seen = (docs.select("doc_id", F.explode(_windows(template_words(F.col("text")), lengths)).alias("w"))
             .select("doc_id", "w.hash", "w.place").withColumn("cell", cell)
             .join(F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi"))
+    by_shift = Window.partitionBy("doc_id", "item").orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) > most_inserted, F.lit(False)).cast("int")
+    # Alignments a few words apart belong to one copy; the one with the most windows comes first.
     aligned = (seen.join(wanted, "hash")
                .groupBy("doc_id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
-               .agg(F.count_distinct("item_place").alias("met"), F.first("n_windows").alias("n_windows"),
+               .agg(F.collect_set("item_place").alias("met"), F.first("n_windows").alias("n_windows"),
                     F.min("item_place").alias("first"), F.max(F.expr("item_place + length - 1")).alias("last"))
+               .withColumn("apart", apart).withColumn("copy", F.sum("apart").over(by_shift))
+               .groupBy("doc_id", "item", "copy")
+               .agg(F.size(F.array_distinct(F.flatten(F.collect_list("met")))).alias("met"),
+                    F.first("n_windows").alias("n_windows"),
+                    F.sort_array(F.collect_list(F.struct((-F.size("met")).alias("order"), "shift", "first", "last"))).alias("runs"))
                .where(F.col("met") >= least_share * F.col("n_windows")))
     aligned = staged(aligned, "aligned-items")
 
@@ -106,9 +117,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_lite
              .select("doc_id", text_words(F.col("text")).alias("doc_words")))
     items = benchmark.select(F.col("item_id").alias("item"), text_words(F.col("text")).alias("item_words"),
                              template_words(F.col("text")).alias("template"))
-    slots = F.filter(F.sequence("first", "last"), lambda i: F.element_at("template", i).rlike(SLOTS))
-    values = F.transform(slots, lambda i: F.struct(
-        F.element_at("item_words", i).alias("asked"), F.get("doc_words", i + F.col("shift") - 1).alias("found")))
+    slots = F.filter(F.sequence(F.lit(1), F.size("template")), lambda i: F.element_at("template", i).rlike(SLOTS))
+    placed = F.filter(F.transform(slots, lambda i: F.struct(i.alias("i"), F.get(F.filter(
+        "runs", lambda r: i.between(r["first"], r["last"])), F.lit(0))["shift"].alias("shift"))), lambda s: s["shift"].isNotNull())
+    values = F.transform(placed, lambda s: F.struct(
+        F.element_at("item_words", s["i"]).alias("asked"), F.get("doc_words", s["i"] + s["shift"] - 1).alias("found")))
     compared = (aligned.join(texts, "doc_id").join(items, "item")
                 .select("doc_id", "item", (F.col("met") / F.col("n_windows")).alias("share"),
                         F.array_distinct(values).alias("values")))

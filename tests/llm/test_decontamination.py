@@ -27,6 +27,17 @@ def test_finds_exact_and_reparameterised_items(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 12, 15, 16, 17]
 
 
+def test_added_words_and_longer_names(spark):
+    item = ("Yesterday the baker sold many loaves to the farmer and then Tom carried a heavy basket over the old bridge "
+            "into the quiet village where nobody had eaten fresh bread since the long cold winter began last year")
+    texts = [item.replace("Tom", "Mary Ann"), item.replace("heavy basket", "very heavy basket"), item.replace(" heavy", ""),
+             item.replace("carried a heavy basket over", "word " * 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: (r.share, r.reparameterised) for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found.keys() == {0, 1, 2} and found[0] == (1.0, True) and not found[1][1] and not found[2][1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
