@@ -4,9 +4,10 @@ Texts are reduced to templates: numbers, units after a number and names
 (capitalised words inside a sentence) become typed placeholders, the rest
 lower-case words.  Windows of template words of the benchmark are joined
 with those of all documents by hash.  Where enough windows of an item
-fall on alignments a few words apart, its slots are compared: a re-parameterised question
-replaces every value by the same other value throughout, and text that
-only looks alike does not.
+fall on alignments a few words apart, its names are compared: a
+re-parameterised question replaces every name by the same other name
+throughout, and text that only looks alike does not.  Numbers and units may
+change freely, as different values are often equal by chance.
 
 Everything runs as built-in SQL functions.
 """
@@ -81,7 +82,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_lite
 
     An item is held when at least ``least_share`` of its windows occur at
     alignments that lie at most ``most_inserted`` words apart, as words may
-    be added or removed in between, and its slot values map one to one onto those of the
+    be added or removed in between, and its names map one to one onto those of the
     document.  ``reparameterised`` tells that some value differs.  Missing
     and empty texts hold nothing and are held by nothing; rows without an
     id are left out; repeated rows count once.
@@ -121,12 +122,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_lite
     placed = F.filter(F.transform(slots, lambda i: F.struct(i.alias("i"), F.get(F.filter(
         "runs", lambda r: i.between(r["first"], r["last"])), F.lit(0))["shift"].alias("shift"))), lambda s: s["shift"].isNotNull())
     values = F.transform(placed, lambda s: F.struct(
-        F.element_at("item_words", s["i"]).alias("asked"), F.get("doc_words", s["i"] + s["shift"] - 1).alias("found")))
+        F.element_at("item_words", s["i"]).alias("asked"), F.get("doc_words", s["i"] + s["shift"] - 1).alias("found"),
+        (F.element_at("template", s["i"]) == NAME).alias("named")))
     compared = (aligned.join(texts, "doc_id").join(items, "item")
                 .select("doc_id", "item", (F.col("met") / F.col("n_windows")).alias("share"),
                         F.array_distinct(values).alias("values")))
-    kinds = [F.size(F.array_distinct(F.col("values")[side])) for side in ("asked", "found")]
-    return (compared.where((F.size("values") == kinds[0]) & (F.size("values") == kinds[1]))
+    names = F.filter("values", lambda v: v["named"])
+    kinds = [F.size(F.array_distinct(names[side])) for side in ("asked", "found")]
+    return (compared.where((F.size(names) == kinds[0]) & (F.size(names) == kinds[1]))
             .groupBy("doc_id", F.col("item").alias("item_id"))
             .agg(F.max("share").alias("share"),
                  F.min(F.exists("values", lambda v: ~v["asked"].eqNullSafe(v["found"]))).alias("reparameterised")))

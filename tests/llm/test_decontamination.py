@@ -38,6 +38,14 @@ def test_added_words_and_longer_names(spark):
     assert found.keys() == {0, 1, 2} and found[0] == (1.0, True) and not found[1][1] and not found[2][1]
 
 
+def test_numbers_may_coincide(spark):
+    item = "The old farmer puts {} apples and {} pears into the basket and carries them home. How many pieces of fruit are there?"
+    docs = spark.createDataFrame([(1, item.format(4, 4)), (2, item.format(3, 5))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item.format(3, 5)), (2, item.format(2, 2))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.reparameterised for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found == {(1, 1): True, (1, 2): True, (2, 1): False, (2, 2): True}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame(DOCS, "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
