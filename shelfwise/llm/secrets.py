@@ -21,6 +21,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,13 @@ KINDS = ["assign", "access", "hex", "random"]
 LEAST_ASSIGNED, LEAST_ACCESS = 6, 20
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+PART = re.compile("[^/]{20,}")
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Encodings by the characters they may use, narrowest first, with the chance
-# that two characters of ordinary text in that alphabet are equal.
-ENCODINGS = [(DIGITS + "ABCDEF", 0.125), (DIGITS + "abcdef", 0.125), (UPPER + "234567", 0.066),
-             (DIGITS + UPPER, 0.066), (DIGITS + LOWER, 0.066), (DIGITS + UPPER + LOWER, 0.066),
+# that two characters of ordinary text in that alphabet are equal; joined words
+# with capitals in between have fewer equal ones.
+ENCODINGS = [(DIGITS, 0.15), (DIGITS + "ABCDEF", 0.125), (DIGITS + "abcdef", 0.125), (UPPER, 0.066), (LOWER, 0.066),
+             (UPPER + "234567", 0.066), (DIGITS + UPPER, 0.066), (DIGITS + LOWER, 0.066), (UPPER + LOWER, 0.045), (DIGITS + UPPER + LOWER, 0.066),
              (UPPER + LOWER + DIGITS + "+/", 0.066), (UPPER + LOWER + DIGITS + "-_", 0.066)]
 FALSE_DISCOVERY_RATE = 0.01
 LEAST_RANDOM = 0.001
@@ -53,10 +56,8 @@ def _below(z: float) -> float:
 
 
 def infer_encoding(string: str) -> tuple[str, float] | None:
-    """The narrowest alphabet that holds a string of letters and digits."""
+    """The narrowest alphabet that holds a string, if any does."""
     used = set(string)
-    if used.isdisjoint(DIGITS) or used.isdisjoint(UPPER + LOWER):
-        return None
     return next((e for e in ENCODINGS if used <= set(e[0])), None)
 
 
@@ -91,12 +92,21 @@ def randomness(string: str) -> tuple[float, float, float] | None:
     return language, runs, serial
 
 
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the strings to test: long runs, or their long parts between slashes where no encoding holds the run."""
+    for m in CANDIDATE.finditer(text):
+        if infer_encoding(m[0].rstrip("=")):
+            yield m.span()
+        else:
+            yield from ((m.start() + part.start(), m.start() + part.end()) for part in PART.finditer(m[0]))
+
+
 def random_strings(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans of the random strings that touch none of ``taken``."""
     tested = []
-    for m in CANDIDATE.finditer(text):
-        if all(m.end() <= a or m.start() >= b for a, b in taken) and (found := randomness(m[0])):
-            tested.append((found, m.span()))
+    for start, end in candidates(text):
+        if all(end <= a or start >= b for a, b in taken) and (found := randomness(text[start:end])):
+            tested.append((found, (start, end)))
     if not tested:
         return []
     # Weighted Benjamini-Hochberg: weights average one over the tested strings.

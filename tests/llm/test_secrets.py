@@ -41,6 +41,18 @@ def test_most_random_strings_are_found_and_few_identifiers():
     assert sum(bool(secrets.find_secrets(k)) for k in names) == 0
 
 
+def test_keys_in_paths_and_of_letters_or_digits_only():
+    rng = random.Random(5)
+    letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    for alphabet, size in ((letters + letters.upper() + digits, 40), (letters + letters.upper(), 40), (letters, 80)):
+        keys = ["".join(rng.choices(alphabet, k=size)) for _ in range(100)]
+        assert sum(listed(f"https://example.com/my_app/{k}") == f"random:27:{27 + size}" for k in keys) > 85
+    assert secrets.infer_encoding("3141592653589793238462")[0] == digits
+    words = ["table", "index", "value", "order", "left", "river", "stone", "house", "green", "night"]
+    for join in ("".join, lambda w: "".join(map(str.title, w)), "/my_".join):
+        assert not any(secrets.find_secrets(join(rng.choices(words, k=6))) for _ in range(300))
+
+
 def test_odd_rows_and_redaction(spark):
     rows = [(1, f"a {ACCESS} b", "x", 5), (2, None, "x", 5), (3, "", "x", 5), (3, "", "x", 5), (None, "w " * 60_000 + HEX40, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, n_chars long")
