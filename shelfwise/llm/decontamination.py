@@ -1,7 +1,7 @@
 """Documents that hold benchmark questions, also with other numbers or names.
 
 Texts are reduced to templates: numbers, units after a number and names
-(capitalised words inside a sentence) become typed placeholders, the rest
+(capitalised words after another word) become typed placeholders, the rest
 lower-case words.  Windows of template words of the benchmark are joined
 with those of all documents by hash.  Where enough windows of an item
 fall on alignments a few words apart, its names are compared: a
@@ -9,7 +9,11 @@ re-parameterised question replaces every name by the same other name
 throughout, and text that only looks alike does not.  Numbers and units may
 change freely, as different values are often equal by chance.
 
-Everything runs as built-in SQL functions.
+Items too short or too full of placeholders for telling windows are looked
+for as written.
+
+Everything runs as built-in SQL functions.  The repeated groups of the
+patterns are possessive, as Java would otherwise recurse once per repeat.
 """
 
 from __future__ import annotations
@@ -30,14 +34,17 @@ NAME, NUMBER, UNIT = "\ue001", "\ue002", "\ue003"
 SLOTS = "[\ue001-\ue003]"
 WORD_OF_TEMPLATE = r"[\p{L}\p{M}\ue001-\ue003]+"
 # Names in a row, as in first and last name, are one slot.
-NAMES = r"\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{Ll}+(?![\p{L}\p{M}])(?: \p{Lu}\p{Ll}+(?![\p{L}\p{M}]))*"
-WORD_OF_TEXT = rf"{NAMES}|\p{{Nd}}+(?:[.,]\p{{Nd}}+)*|" + WORD_OF_TEMPLATE
+NAMES = r"\p{Lu}(?<=[\p{L}\p{N},;.!?:] \p{Lu})\p{Ll}+(?![\p{L}\p{M}])(?: \p{Lu}\p{Ll}+(?![\p{L}\p{M}]))*+"
+NUMBERS = r"\p{Nd}+(?:[.,]\p{Nd}+)*+"
+WORD_OF_TEXT = f"{NAMES}|{NUMBERS}|{WORD_OF_TEMPLATE}"
+# Bytes of letters and digits that an item looked for as written needs.
+LEAST_WRITTEN = 12
 
 
 def template_words(text: Column) -> Column:
     """The words of a text with placeholders; as many as ``text_words`` gives."""
     named = F.regexp_replace(text, NAMES, NAME)
-    numbered = F.regexp_replace(F.lower(named), r"\p{Nd}+(?:[.,]\p{Nd}+)*", f" {NUMBER} ")
+    numbered = F.regexp_replace(F.lower(named), NUMBERS, f" {NUMBER} ")
     measured = F.regexp_replace(
         numbered, rf"{NUMBER}\s+(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{M}}])", f"{NUMBER} {UNIT}")
     return F.regexp_extract_all(measured, F.lit(WORD_OF_TEMPLATE), 0)
@@ -62,18 +69,26 @@ def _windows(words: Column, lengths: list[int]) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, width: int, least_literals: int) -> DataFrame:
-    """``(item, length, hash, item_place, n_windows)`` of the windows that identify an item.
+    """``(item, length, written, hash, item_place, n_windows)`` of the windows that identify an item.
 
     An item shorter than ``width`` is one window.  Windows with fewer than
     ``least_literals`` words outside slots say too little and are left out.
+    An item left without any has windows of its words as written instead,
+    unless they hold fewer than LEAST_WRITTEN bytes.
     """
-    items = (benchmark.select(F.col("item_id").alias("item"), template_words(F.col("text")).alias("words"))
+    items = (benchmark.select(F.col("item_id").alias("item"), template_words(F.col("text")).alias("words"),
+                              text_words(F.col("text")).alias("as_written"))
              .withColumn("length", F.least(F.size("words"), F.lit(width))).where("length > 0"))
     places = items.withColumn("item_place", F.explode(F.sequence(F.lit(1), F.expr("size(words) - length + 1"))))
-    cut = places.withColumn("window", F.slice("words", F.col("item_place"), F.col("length")))
-    telling = cut.where(F.size(F.filter("window", lambda w: ~w.rlike(SLOTS))) >= least_literals)
-    found = telling.select("item", "length", F.xxhash64("window").alias("hash"), "item_place")
-    return found.join(found.groupBy("item").agg(F.count("*").alias("n_windows")), "item")
+    cut = places.select("item", "length", "item_place", *(
+        F.slice(words, F.col("item_place"), F.col("length")).alias(words) for words in ("words", "as_written")))
+    found = (cut.withColumn("written", F.size(F.filter("words", lambda w: ~w.rlike(SLOTS))) < least_literals)
+             .where(f"not written or octet_length(concat_ws('', as_written)) >= {LEAST_WRITTEN}")
+             .select("item", "length", "written", "item_place",
+                     F.xxhash64(F.when(F.col("written"), F.col("as_written")).otherwise(F.col("words"))).alias("hash")))
+    kinds = found.groupBy("item").agg(F.min("written").alias("written"))
+    chosen = found.join(kinds, ["item", "written"])
+    return chosen.join(chosen.groupBy("item").agg(F.count("*").alias("n_windows")), "item")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_literals: int = 4,
@@ -90,11 +105,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_lite
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     benchmark = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     wanted = staged(benchmark_windows(benchmark, width, least_literals), "benchmark-windows")
-    # At most ``width`` different lengths.
-    lengths = sorted(r["length"] for r in wanted.select("length").distinct().collect()) or [width]
+    # At most ``width`` different lengths of either kind.
+    kinds = wanted.groupBy("written").agg(F.sort_array(F.collect_set("length")).alias("lengths")).collect()
+    windows = [_windows((text_words if k["written"] else template_words)(F.col("text")), k["lengths"]) for k in kinds]
+    if not windows:
+        windows = [_windows(template_words(F.col("text")), [width])]
 
     cell = F.expr(f"pmod(hash, {FILTER_CELLS})").alias("cell")
-    seen = (docs.select("doc_id", F.explode(_windows(template_words(F.col("text")), lengths)).alias("w"))
+    seen = (docs.select("doc_id", F.explode(F.concat(*windows)).alias("w"))
             .select("doc_id", "w.hash", "w.place").withColumn("cell", cell)
             .join(F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi"))
     by_shift = Window.partitionBy("doc_id", "item").orderBy("shift")

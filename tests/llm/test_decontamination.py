@@ -61,3 +61,27 @@ def test_every_whole_item_in_the_stored_documents_is_found(spark, sf_dir):
     want = {(d, i) for i, item in items.items() for d, text in docs.items() if item in text}
     found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(spark, sf_dir).collect()}
     assert want and found == want
+
+
+def test_long_runs_of_names_and_numbers(spark):
+    item = ITEMS[0][1]
+    texts = ["x " + "Anna " * 200_000 + item, "1," * 200_000 + "1 " + item, "Anna. " * 50_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(ITEMS, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()} == {(0, 1), (1, 1)}
+
+
+def test_names_that_begin_sentences(spark):
+    item = ("Tom has 5 red marbles. Ann gives 3 of them to Tom. Tom loses 2 on the way. Ann finds 4 more. "
+            "How many marbles does Tom have?")
+    docs = spark.createDataFrame([(1, "Try it. " + item.replace("Tom", "Omar").replace("Ann", "Lea"))], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.reparameterised for r in decontamination.find_leaks(docs, bench).collect()] == [True]
+
+
+def test_short_items_are_found_as_written(spark):
+    bench = spark.createDataFrame([(1, "What is 17 plus 25?"), (2, "中国的首都是哪里？"), (3, "Why?"), (4, "1 2 3")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Ask: what is 17 plus 25? Now."), (2, "What is 18 plus 25?"), (3, "问：中国的首都是哪里？"),
+                                  (4, "Why? 1 2 3"), (5, "what is 17 or 25 plus")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, bench).collect()} == {(1, 1), (3, 2)}
