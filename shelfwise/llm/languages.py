@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import read_table
+from shelfwise.llm.tables import read_table, with_fields
 
 CELLS = 1 << 12
 MAX_LANGUAGES = 500
@@ -164,16 +164,16 @@ def identify_languages(docs: DataFrame, model: CentroidModel, least_cosine: floa
     what the model accepts there, which keeps its nearest language.  Columns of ``docs`` with these names are
     replaced; rows are neither dropped nor merged.
     """
-    @F.pandas_udf("lang_pred string, score double, least double")
+    names = ["lang_pred", "score", "lang_rejected"]
+
+    @F.pandas_udf("lang_pred string, score double, lang_rejected boolean")
     def predict(texts):
         import pandas as pd
-        return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score", "least"])
+        found = map(model.predict, texts)
+        return pd.DataFrame([(lang, score, lang == UNDETERMINED or score < max(least, least_cosine))
+                             for lang, score, least in found], columns=names)
 
-    return (docs.withColumn("_found", predict("text"))
-            .withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")})
-            .withColumn("lang_rejected", (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_cosine)
-                        | (F.col("score") < F.col("_found.least")))
-            .drop("_found"))
+    return with_fields(docs, predict("text"), names)
 
 
 def keep_known_languages(docs: DataFrame, least_cosine: float = 0.05) -> DataFrame:

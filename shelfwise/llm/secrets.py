@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import read_table, whole_text
+from shelfwise.llm.tables import read_table, whole_text, with_fields
 
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -153,8 +153,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
             rows.append((*(count[k] for k in range(4)), hashlib.sha256(base.encode()).hexdigest(), _listed(found)))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in kind.split(", ")])
 
-    return (docs.withColumn("_found", scan(whole_text()))
-            .withColumns({c.split()[0]: F.col("_found")[c.split()[0]] for c in kind.split(", ")}).drop("_found"))
+    return with_fields(docs, scan(whole_text()), [c.split()[0] for c in kind.split(", ")])
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_root, shared_dir
@@ -57,3 +57,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def whole_text(column: str = "text"):
     """The text, a missing one as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def with_fields(df: DataFrame, found: Column, names: list[str]) -> DataFrame:
+    """``df`` with the named fields of a struct as columns, in place of columns with these names."""
+    taken, name = {c.lower() for c in df.columns}, "_found"
+    while name in taken:
+        name += "_"
+    return df.withColumn(name, found).withColumns({n: F.col(name)[n] for n in names}).drop(name)
