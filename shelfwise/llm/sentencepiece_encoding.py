@@ -7,9 +7,10 @@ merged by score (or chosen by unigram probability), and characters
 without a piece fall back to bytes.
 
 No piece has a marker after another character, so nothing merges across
-the beginning of a word.  Texts are therefore cut there, every new word is
-encoded once per worker, in multithreaded batches, and its ids are compared
-with those of the sentencepiece library: a difference stops the job.
+the beginning of a word.  Texts are therefore cut there, new words are
+encoded many at a time, in multithreaded batches, their ids are compared
+with those of the sentencepiece library (a difference stops the job), and a
+bounded cache of each worker keeps them.
 """
 
 from __future__ import annotations
@@ -21,20 +22,22 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders, models
 
-from shelfwise.llm.tables import read_table
+from shelfwise.llm.shingles import text_slices
+from shelfwise.llm.tables import read_table, with_fields
 from shelfwise.llm.wordcache import PieceCache
 
 MARKER = "▁"
-# Texts whose new words are encoded together.
-TEXTS_AT_ONCE = 200
-# A word with the markers before it.
-WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
+# A word with the blanks before it.
+WORD = re.compile(" +[^ ]*")
+# Words that are encoded as one text.
+WORDS_AT_ONCE = 64
 # Field numbers of the model message and its parts.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
 MODEL_TYPE, BYTE_FALLBACK = 3, 35
@@ -121,29 +124,45 @@ class Codec:
         self.original = SentencePieceProcessor(model_proto=message)
         self.words = PieceCache(self._encode_words)
         # What each id stands for; bytes are written like <0x0A>.
-        self.pieces = [bytes.fromhex(p[3:5]) if kind == BYTE else p.replace(MARKER, " ").encode()
-                       for p, _, kind in read_model(message)[0]]
+        pieces, _, fallback = read_model(message)
+        self.pieces = [bytes.fromhex(p[3:5]) if kind == BYTE else p.replace(MARKER, " ").encode() for p, _, kind in pieces]
+        self.lengths = np.array([*map(len, self.pieces)])
+        # Without byte fallback an id may stand for unknown characters of any length.
+        self.at_once = WORDS_AT_ONCE if fallback else 1
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as 32-bit numbers."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """The ids of a blank and each word as 32-bit numbers."""
+        # The blanks at the end of a text would merge with those of the next word.
+        alone = [i for i, w in enumerate(words) if not w.strip(" ")]
+        rest = sorted(set(range(len(words))) - set(alone))
+        parts = [[i] for i in alone] + [rest[i:i + self.at_once] for i in range(0, len(rest), self.at_once)]
+        texts = [" ".join(words[i] for i in part) for part in parts]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(
+            [MARKER + t.replace(" ", MARKER) for t in texts], add_special_tokens=False)]
         # The library adds the first marker itself, though not to an empty text.
-        original = self.original.encode([w[1:].replace(MARKER, " ") for w in words], num_threads=1)
-        if any(a != b for w, a, b in zip(words, found, original) if w != MARKER):
+        if any(a != b for t, a, b in zip(texts, found, self.original.encode(texts, num_threads=1)) if t):
             raise ValueError("the rebuilt tokenizer and the sentencepiece library disagree")
-        return [np.array(ids, np.int32).tobytes() for ids in found]
-
-    def encode_all(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        encoded = [b""] * len(words)
+        for part, ids in zip(parts, found):
+            ids = np.array(ids, np.int32)
+            last = [len(ids)]
+            if len(part) > 1:
+                last = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([1 + len(words[i].encode()) for i in part])) + 1
+            first = 0
+            for i, end in zip(part, last):
+                encoded[i] = ids[first:end].tobytes()
+                first = end
+        return encoded
+
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for a missing or empty one."""
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            cut = [WORD.findall(MARKER + t.replace(" ", MARKER)) if t else []
-                   for t in texts[first:first + TEXTS_AT_ONCE]]
-            self.words.provide(chain.from_iterable(cut))
-            for words in cut:
-                yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+        cut = [[] if not t else [w[1:] for w in WORD.findall(" " + t)] if t[0] == " " or "  " in t else t.split(" ")
+               for t in texts]
+        self.words.provide(chain.from_iterable(cut))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in cut]
 
     def encode(self, text: str | None) -> list[int]:
-        return next(self.encode_all([text])).tolist()
+        return self.encode_all([text])[0].tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids, without the blank that encoding put before it."""
@@ -166,19 +185,28 @@ def _shipped(spark: SparkSession, model_path: str) -> str:
     return model_path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` and ``n_tokens`` of each whole text.
 
-    A missing or empty text has no tokens.  Columns of ``docs`` with these
-    names are replaced; rows are neither dropped nor merged.
+    With ``verify`` also ``round_trip``: whether decoding the ids gives the
+    text back.  A missing or empty text has no tokens.  Columns of ``docs``
+    with these names are replaced; rows are neither dropped nor merged.
     """
     name = _shipped(docs.sparkSession, model_path)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_codec(name).encode_all(texts.tolist())), dtype=object)
+    @F.arrow_udf("token_ids array<int>, n_tokens long, round_trip boolean")
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(name)
+        for part in chain.from_iterable(map(text_slices, columns)):
+            texts = part.to_pylist()
+            ids = codec.encode_all(texts)
+            sizes = np.array([*map(len, ids)], np.int64)
+            same = [codec.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts)] if verify else [None] * len(texts)
+            yield pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), np.concatenate(ids)),
+                 pa.array(sizes), pa.array(same, pa.bool_())], names=["token_ids", "n_tokens", "round_trip"])
 
-    return docs.withColumn("token_ids", encode("text")).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return with_fields(docs, encode("text"), ["token_ids", "n_tokens"] + ["round_trip"] * verify)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -201,6 +229,4 @@ def default_model() -> str:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The token ids of every stored document, and whether decoding them gives its text back."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = decode_documents(encode_documents(docs, default_model()), default_model())
-    return encoded.select("doc_id", "n_tokens", "token_ids",
-                          (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
+    return encode_documents(docs, default_model(), verify=True).select("doc_id", "n_tokens", "token_ids", "round_trip")
