@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import activity, catalog, lookups, quality, sampling, versions
+from shelfwise.operators import (
+    activity, catalog, history, lookups, quality, readers, sampling, similar, versions, words,
+)
 from shelfwise.plans import checks, exports, line_reports, reports
 from shelfwise.schemas import BOOKS_SCHEMA, LINES_SCHEMA, REVIEWS_SCHEMA
 from shelfwise.session import shared_dir
@@ -251,6 +253,43 @@ def rejected_line_counts(spark: SparkSession, folder: str) -> DataFrame:
                                              _review_lines(spark, folder))
 
 
+# Readers, and reviews over time
+
+def similar_books(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten books that share most fans with each book."""
+    return similar.similar_books(_reviews(spark, folder))
+
+
+def book_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unread books for every reader, by likeness to the books they liked."""
+    return similar.book_recommendations(_reviews(spark, folder))
+
+
+def author_readership(spark: SparkSession, folder: str) -> DataFrame:
+    """Books, reviews, distinct readers and mean review rating per author."""
+    return readers.author_readership(_books(spark, folder), _reviews(spark, folder))
+
+
+def reader_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Readers still reviewing in later months, per month of their first review."""
+    return readers.reader_retention(_reviews(spark, folder))
+
+
+def praise_and_complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of reviews with their lean to praise or complaint."""
+    return words.praise_and_complaint_words(_reviews(spark, folder))
+
+
+def reviews_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each review's rating as it stood at the end of every year."""
+    return history.reviews_as_of(_reviews(spark, folder))
+
+
+def rating_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly reviews per book, marking weeks with far more than usual."""
+    return history.rating_bursts(_reviews(spark, folder))
+
+
 # Exports: written into a new folder under the shared checkpoint folder;
 # the returned DataFrame reads the written files back.
 

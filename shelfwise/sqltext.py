@@ -65,3 +65,16 @@ def parse_decimal_sql(x: str) -> str:
     t = trim_sql(x)
     return (rf"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') "
             f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END)")
+
+
+def written_instant_sql(x: str) -> str:
+    """Instant of a date written like 'Tue Nov 17 11:37:35 -0800 2009', else NULL."""
+    form = "[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}"
+    return (f"(CASE WHEN regexp_full_match({x}, '{form}') "
+            f"THEN try_strptime(substr({x}, 5), '%b %d %H:%M:%S %z %Y') END)")
+
+
+def written_day_sql(x: str) -> str:
+    """Calendar day of such a date as written."""
+    return (f"(CASE WHEN {written_instant_sql(x)} IS NOT NULL "
+            f"THEN CAST(try_strptime(substr({x}, 5, 6) || ' ' || right({x}, 4), '%b %d %Y') AS DATE) END)")

@@ -8,7 +8,7 @@ results are also compared in order.
 
 import pytest
 
-from shelfwise.operators import activity, catalog, lookups, quality, versions
+from shelfwise.operators import activity, catalog, history, lookups, quality, readers, similar, versions, words
 from shelfwise.plans import checks, line_reports, reports, tables
 from shelfwise.sources import lines
 from tests.helpers import duck, norm_rows, norm_value
@@ -55,6 +55,13 @@ CASES = [
     ("latest_review_versions", tables.latest_review_versions,
      versions.LATEST_REVIEW_VERSIONS_SQL),
     ("user_review_activity", tables.user_review_activity, activity.USER_REVIEW_ACTIVITY_SQL),
+    ("similar_books", tables.similar_books, similar.SIMILAR_BOOKS_SQL),
+    ("book_recommendations", tables.book_recommendations, similar.BOOK_RECOMMENDATIONS_SQL),
+    ("author_readership", tables.author_readership, readers.AUTHOR_READERSHIP_SQL),
+    ("reader_retention", tables.reader_retention, readers.READER_RETENTION_SQL),
+    ("praise_and_complaint_words", tables.praise_and_complaint_words, words.PRAISE_AND_COMPLAINT_WORDS_SQL),
+    ("reviews_as_of", tables.reviews_as_of, history.REVIEWS_AS_OF_SQL),
+    ("rating_bursts", tables.rating_bursts, history.RATING_BURSTS_SQL),
     ("review_date_anomalies", tables.review_date_anomalies, versions.REVIEW_DATE_ANOMALIES_SQL),
 ]
 
