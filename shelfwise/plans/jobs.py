@@ -170,6 +170,8 @@ def usage() -> str:
         lines.append(f"  {job.name} {ins} <output_folder>")
     lines.append("  all <books_folder> <reviews_folder> <output_root>"
                  "   (the eight reports from one parse)")
+    lines.append("  clean_reviews <reviews_folder> <output_folder>"
+                 "   (clean reviews and a quarantine of bad lines, as tables)")
     return "\n".join(lines)
 
 
@@ -177,7 +179,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     """Command-line entry point; returns the process exit status."""
     args = list(sys.argv[1:] if argv is None else argv)
     wanted = {name: len(job.inputs) + 2 for name, job in JOBS.items()}
-    wanted["all"] = 4
+    wanted |= {"all": 4, "clean_reviews": 3}
     if not args or args[0] not in wanted or len(args) != wanted[args[0]]:
         print(usage(), file=sys.stderr)
         return 2
@@ -188,6 +190,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if args[0] == "all":
             from shelfwise.plans.all_reports import run_all_reports
             run_all_reports(spark, *args[1:]).show(truncate=False)
+        elif args[0] == "clean_reviews":
+            from shelfwise.plans.clean_reviews import run_clean_reviews
+            run_clean_reviews(spark, *args[1:])
         else:
             JOBS[args[0]].run(spark, *args[1:])
     except FileExistsError as err:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (
-    activity, catalog, history, lookups, quality, readers, sampling, similar, versions, words,
+    activity, catalog, history, lookups, quality, rating_model, readers, sampling, similar, versions, words,
 )
 from shelfwise.plans import checks, exports, line_reports, reports
 from shelfwise.schemas import BOOKS_SCHEMA, LINES_SCHEMA, REVIEWS_SCHEMA
@@ -265,6 +265,11 @@ def book_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return similar.book_recommendations(_reviews(spark, folder))
 
 
+def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted ratings of the newest year's reviews, by a model of all earlier ones."""
+    return rating_model.train_and_test(_reviews(spark, folder), shared_dir(spark, "rating-model"))
+
+
 def author_readership(spark: SparkSession, folder: str) -> DataFrame:
     """Books, reviews, distinct readers and mean review rating per author."""
     return readers.author_readership(_books(spark, folder), _reviews(spark, folder))

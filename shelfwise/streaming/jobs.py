@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.catalog import one_title_per_book
+from shelfwise.operators.trending import weekly_places, weekly_review_counts
 from shelfwise.plans import reports
 from shelfwise.functions import merged_sums
 from shelfwise.plans.line_reports import BOOK_MIN_FIELDS_BY_YEAR, raw_books, raw_reviews
@@ -143,6 +144,28 @@ def start_top_reviewed_books(reviews: DataFrame, books: DataFrame, result_table:
     return _start(reports.review_sums_by_book(reviews), "complete", publish, checkpoint, trigger)
 
 
+def start_weekly_trending_books(reviews: DataFrame, result_table: str, checkpoint: str,
+                                trigger: dict | None = None) -> StreamingQuery:
+    """Keep the most reviewed books of every week current, however late reviews arrive.
+
+    Counts per week and book stay in the state store.  They only grow, so a
+    book can enter a week's places only in a batch that adds to its count:
+    each batch ranks its changed books against the places held so far, and
+    the result table never holds more than those places.
+    """
+    spark = reviews.sparkSession
+    publisher = VersionPublisher(spark, result_table)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        previous = read_latest(spark, result_table, before=batch_id)
+        if previous is not None:
+            # A changed book's new count is at least its old one.
+            changed = (changed.unionByName(previous.drop("position"))
+                       .groupBy("week_start", "book_id").agg(F.max("num_reviews").alias("num_reviews")))
+        publisher.publish(weekly_places(changed), batch_id)
+    return _start(weekly_review_counts(reviews), "update", publish, checkpoint, trigger)
+
+
 # ---------------------------------------------------------------------------
 # Loads and incremental folds of export files
 
