@@ -88,3 +88,26 @@ def test_stored_pages_keep_their_articles(spark, sf_dir):
         blocks = (" ".join(html.unescape(re.sub("<b>|<br>", " ", b)).split()) for b in re.split(r"</?(?:p|h1)>", article))
         want[r.page_id] = "\n\n".join(b for b in blocks if b)
     assert {r.page_id: r.text for r in main_text.page_main_text(spark, sf_dir).collect()} == want
+
+
+def test_elements_that_close_themselves_and_comments_cut_nothing():
+    assert texts('<article><svg class="i"/><p>Body one</p></article>') == ["Body one"]
+    assert texts("<p>Hello, <!-- -->World<!-- -->!</p>") == ["Hello, World!"]
+    assert texts("<article>One <select><option>x</select>two<noscript><p>y</noscript> three<template>z</article>End") == ["One two three", "End"]
+
+
+def test_class_names_of_articles():
+    for names in ("post category-social", "post comments-open", "share-price", "entry related-to-7"):
+        assert main_text.page_blocks(f'<article class="{names}">Body</article>') == [("Body", True)]
+    for names in ("comment", "comment-body even", "advert", "related"):
+        assert texts(f'<article class="{names}">Other</article><p>After</p>') == ["After"]
+    assert texts('<article>A<div class="share-price">5 euros</div><div class="share-buttons">Tweet</div></article>') == ["A", "5 euros"]
+
+
+def test_short_repeated_blocks_outside_articles_go(spark):
+    rows = [(i, "http://a.example/", f"<div>Copyright 2020 Example Press</div><p>Own {i}</p>") for i in range(2)]
+    rows += [(2, "http://a.example/", "<article>Copyright 2020 Example Press</article>"),
+             (3, "http://b.example/", "<div>Copyright 2020 Example Press</div>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == {
+        0: "Own 0", 1: "Own 1", 2: "Copyright 2020 Example Press", 3: "Copyright 2020 Example Press"}
