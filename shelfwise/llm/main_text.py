@@ -111,7 +111,9 @@ def page_blocks(page: str | None) -> list[tuple[str, bool]]:
             if name and name not in VOID:
                 close(name) if tag[1] else stack.append((name, *stack[-1][1:]))
             continue
-        if name not in INLINE and stack[-1][1] != UNSHOWN:
+        # The end of an element around an unshown one that was left open ends both.
+        around = next((s[1] for s in reversed(stack) if s[0] == name), UNSHOWN) if tag[1] else stack[-1][1]
+        if name not in INLINE and (stack[-1][1] != UNSHOWN or around != UNSHOWN):
             end_block()
         if tag[1]:
             close(name)
