@@ -21,7 +21,6 @@ import hashlib
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -55,7 +54,7 @@ def byte_of_character() -> dict[str, int]:
 class Aligner:
     """Aligns a byte-level BPE tokenizer with a SentencePiece model."""
 
-    def __init__(self, first_path: str, second_path: str, cache_bytes: int = 64 << 20):
+    def __init__(self, first_path: str, second_path: str, cache_bytes: int = 128 << 20):
         with open(first_path, encoding="utf-8") as file:
             definition = file.read()
         cut = json.loads(definition)["pre_tokenizer"] or {}
@@ -104,44 +103,43 @@ class Aligner:
             return [None] if len(words) == 1 else [self._align_together([w])[0] for w in words]
         ends = [np.cumsum([*map(len, p)]) for p in pieces]
         both = np.intersect1d(*ends, assume_unique=True)
-        cuts = [(np.searchsorted(e, both) + 1).tolist() for e in ends]
-        groups, links = [], []
-        a = b = 0
-        for next_a, next_b in zip(*cuts):
-            if next_a - a == next_b - b == 1:
-                groups.append(f"{ours[a]}|{theirs[b]}")
-                links.append([ours[a] << 32 | theirs[b]])
-            else:
-                x, y = ours[a:next_a], theirs[b:next_b]
-                groups.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
-                links.append([i << 32 | j for i in x for j in y])
-            a, b = next_a, next_b
-        found, first, a, b = [], 0, 0, 0
-        word_ends = np.cumsum([1 + len(w.encode()) for w in words])
-        for last in (np.searchsorted(both, word_ends) + 1).tolist():
-            next_a, next_b = cuts[0][last - 1], cuts[1][last - 1]
-            found.append((";".join(groups[first:last]), array("q", chain.from_iterable(links[first:last])).tobytes(),
-                          next_a - a, next_b - b))
-            first, a, b = last, next_a, next_b
+        # Where each group begins in either sequence, and how many tokens it has there.
+        last = [np.searchsorted(e, both) + 1 for e in ends]
+        starts = [np.concatenate(([0], x[:-1])) for x in last]
+        sizes = [x - y for x, y in zip(last, starts)]
+        n_links = sizes[0] * sizes[1]
+        before = np.concatenate(([0], np.cumsum(n_links)))
+        place = np.arange(before[-1]) - np.repeat(before[:-1], n_links)
+        width = np.repeat(sizes[1], n_links)
+        links = (np.array(ours, np.int64)[np.repeat(starts[0], n_links) + place // width] << 32
+                 | np.array(theirs, np.int64)[np.repeat(starts[1], n_links) + place % width]).tobytes()
+        groups = [f"{ours[a]}|{theirs[b]}" for a, b in zip(*(x.tolist() for x in starts))]
+        for g in np.flatnonzero(n_links > 1).tolist():
+            groups[g] = "|".join(",".join(map(str, side[x[g]:y[g]])) for side, x, y in zip((ours, theirs), starts, last))
+        word_ends = np.searchsorted(both, np.cumsum([1 + len(w.encode()) for w in words])) + 1
+        found, first, start, a, b = [], 0, 0, 0, 0
+        for end, stop, next_a, next_b in zip(*(x.tolist() for x in (
+                word_ends, 8 * before[word_ends], last[0][word_ends - 1], last[1][word_ends - 1]))):
+            found.append((";".join(groups[first:end]), links[start:stop], next_a - a, next_b - b))
+            first, start, a, b = end, stop, next_a, next_b
         return found
 
-    def align(self, text: str | None) -> tuple[str, np.ndarray, int, int]:
-        """``(groups as text, links, n_first, n_second)`` of a blank and the text.
+    def align_all(self, texts: list[str | None]) -> Iterator[tuple[str, np.ndarray, int, int]]:
+        """``(groups as text, links, n_first, n_second)`` of a blank and each text.
 
         A link is the first id times 2**32 plus the second.  Without a text,
         and where the tokens don't give the text back, there are none.
         """
-        none = "", np.zeros(0, np.int64), 0, 0
-        if not text:
-            return none
-        text = " " + text
-        words = [w[1:] for w in WORD_BEGINS.split(text)] if LOOSE_BLANK.search(text) else text[1:].split(" ")
-        self.words.provide(words)
-        found = [*map(self.words.__getitem__, words)]
-        if None in found:
-            return none
-        groups, links, ours, theirs = zip(*found)
-        return ";".join(groups), np.frombuffer(b"".join(links), np.int64), sum(ours), sum(theirs)
+        cut = [[] if not t else t.split(" ") if not LOOSE_BLANK.search(" " + t)
+               else [w[1:] for w in WORD_BEGINS.split(" " + t)] for t in texts]
+        self.words.provide(chain.from_iterable(cut))
+        for words in cut:
+            found = [*map(self.words.__getitem__, words)]
+            if not found or None in found:
+                yield "", np.zeros(0, np.int64), 0, 0
+            else:
+                groups, links, ours, theirs = zip(*found)
+                yield ";".join(groups), np.frombuffer(b"".join(links), np.int64), sum(ours), sum(theirs)
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -183,8 +181,7 @@ def align_documents(docs: DataFrame, first_path: str, second_path: str) -> DataF
             done = 0
             for texts in text_slices(batch.column("text")):
                 numbers, digests, parts = [], [], []
-                for text in texts.to_pylist():
-                    groups, links, ours, theirs = aligner.align(text)
+                for groups, links, ours, theirs in aligner.align_all(texts.to_pylist()):
                     numbers.append((ours, theirs, groups.count(";") + 1 if groups else 0, len(links)))
                     digests.append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
                     pairs, times = np.unique(links, return_counts=True)

@@ -67,7 +67,7 @@ def test_odd_texts(spark):
 def test_a_full_cache_changes_nothing():
     small, large = token_alignment.Aligner(FIRST, SECOND, 1), token_alignment.Aligner(FIRST, SECOND)
     for text in ODD * 2:
-        assert small.align(text)[0] == large.align(text)[0]
+        assert next(small.align_all([text]))[0] == next(large.align_all([text]))[0]
 
 
 def test_stored_documents(spark, sf_dir):
