@@ -280,6 +280,16 @@ def reader_retention(spark: SparkSession, folder: str) -> DataFrame:
     return readers.reader_retention(_reviews(spark, folder))
 
 
+def reader_year_in_books(spark: SparkSession, folder: str) -> DataFrame:
+    """Books read, favourite and rank of every reader in every year."""
+    return readers.reader_year_in_books(_books(spark, folder), _reviews(spark, folder))
+
+
+def series_read_through(spark: SparkSession, folder: str) -> DataFrame:
+    """Readers of each series volume, and how many go on to the next."""
+    return readers.series_read_through(_books(spark, folder), _reviews(spark, folder))
+
+
 def praise_and_complaint_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words of reviews with their lean to praise or complaint."""
     return words.praise_and_complaint_words(_reviews(spark, folder))

@@ -50,14 +50,18 @@ def read_export_text(spark: SparkSession, path) -> DataFrame:
 def read_data_lines(spark: SparkSession, path) -> DataFrame:
     """The ``line`` column of every file under ``path``, without headers.
 
-    One pass over the files: the CSV reader takes each line as a single
-    field, and drops blank lines and the first other line of every file.
+    Drops the first line of every file, and blank lines.  First lines are
+    found by their position in the scan: a light pass over the text finds
+    one row number per file, which is broadcast when there are at most
+    :data:`MAX_BROADCAST_SPLITS` files.
     """
-    return (spark.read.schema("line string")
-            .option("header", True).option("sep", "\n").option("quote", "").option("lineSep", "\n")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("recursiveFileLookup", "true")
-            .csv(path))
+    scan = _text_scan(spark, path)
+    rows = with_split_position(scan)
+    headers = (rows.where(F.col("block_start") == 0).groupBy("source_file")
+               .agg(F.min("row_id").alias("row_id")).select("row_id"))
+    if len(scan.inputFiles()) <= MAX_BROADCAST_SPLITS:
+        headers = F.broadcast(headers)
+    return rows.join(headers, "row_id", "left_anti").where(~is_blank_line("line")).select("line")
 
 
 def read_export_lines(spark: SparkSession, path) -> DataFrame:

@@ -59,6 +59,8 @@ CASES = [
     ("book_recommendations", tables.book_recommendations, similar.BOOK_RECOMMENDATIONS_SQL),
     ("author_readership", tables.author_readership, readers.AUTHOR_READERSHIP_SQL),
     ("reader_retention", tables.reader_retention, readers.READER_RETENTION_SQL),
+    ("reader_year_in_books", tables.reader_year_in_books, readers.READER_YEAR_IN_BOOKS_SQL),
+    ("series_read_through", tables.series_read_through, readers.SERIES_READ_THROUGH_SQL),
     ("praise_and_complaint_words", tables.praise_and_complaint_words, words.PRAISE_AND_COMPLAINT_WORDS_SQL),
     ("reviews_as_of", tables.reviews_as_of, history.REVIEWS_AS_OF_SQL),
     ("rating_bursts", tables.rating_bursts, history.RATING_BURSTS_SQL),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import all_reports as jobs_all
 from shelfwise.plans import exports, jobs, reports
-from shelfwise.schemas import BOOKS_SCHEMA
+from shelfwise.schemas import BOOK_HEADER, BOOKS_SCHEMA
 from shelfwise.sources.files import write_delimited
 from shelfwise.sources.lines import load_books_lines, read_data_lines, read_export_lines, typed_rows
 
@@ -275,3 +275,21 @@ def test_line_numbers_for_many_files_and_split_sizes(spark, scratch):
         for r in got:
             by_file[os.path.basename(r.source_file)].append((r.line_no, r.line))
         assert {k: sorted(v) for k, v in by_file.items()} == expected, split
+
+
+def test_both_loads_skip_the_first_line_of_a_file(spark, scratch):
+    """Also when it is blank, and the header after it is read as data."""
+    folder = os.path.join(scratch, "exports")
+    for number, text in enumerate((f"\n{BOOK_HEADER}\n1,A\n\n2,B\n", f"{BOOK_HEADER}\n3,C\n" + "4,D\n" * 3, "", "5,E")):
+        write_text(os.path.join(folder, f"{number}.csv"), text)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        for size in ("20b", before):
+            spark.conf.set(setting, size)
+            one = typed_rows(read_data_lines(spark, folder), BOOKS_SCHEMA, ["book_id", "title"])
+            other = load_books_lines(read_export_lines(spark, folder), ["book_id", "title"])
+            want = [("1", "A"), ("2", "B"), ("3", "C"), *[("4", "D")] * 3, ("book_id", "title")]
+            assert sorted(map(tuple, one.collect())) == sorted(map(tuple, other.collect())) == want
+    finally:
+        spark.conf.set(setting, before)

@@ -90,6 +90,26 @@ def test_a_flood_of_reviews_is_a_burst_and_steady_ones_are_not(spark):
     assert {r.usual_reviews for r in found if r.book_id == "steady"} == {None, 30.0}
 
 
+def test_a_year_in_books(spark):
+    books = spark.createDataFrame([("1", "One"), ("1", "Old")], "book_id string, title string")
+    day, next_year = written(date(2010, 6, 1)), written(date(2011, 1, 1), "+1200", "01:00:00")
+    rows = [dict(user_id="a", book_id="1", rating=3, read_at=day), dict(user_id="a", book_id=" 1", rating=5, read_at=day),
+            dict(user_id="a", book_id="2", rating=5, read_at=day), dict(user_id="b", book_id="2", read_at=day),
+            dict(user_id="b", book_id="2", rating=2, read_at=next_year), dict(user_id="b", book_id="3", rating=2, read_at="")]
+    found = sorted(tuple(r) for r in readers.reader_year_in_books(books, reviews_frame(spark, rows * 2)).collect())
+    assert found == [("a", 2010, 2, 5.0, "1", "One", 0.5), ("b", 2010, 1, None, None, None, 0.0),
+                     ("b", 2011, 1, 2.0, "2", "UNKNOWN_TITLE", 0.0)]
+
+
+def test_series_are_read_from_titles(spark):
+    books = spark.createDataFrame([("1", "A (Quill Harbour, #1; Lamp Street #12) "), ("2", "B (x) (QUILL harbour #3)"), ("3", "C (Lamp Street #1.5)"),
+                                   ("4", "D (#2)"), ("1", "A"), ("5", "E (Quill Harbour, #1)"), ("6", "F (Quill Harbour, #1) extra")],
+                                  "book_id string, title string")
+    rows = [dict(user_id=u, book_id=b) for u, b in (("a", "1"), ("a", "5"), ("a", "2"), ("b", "1"), ("c", "2"), (" ", "1"))] * 2
+    found = sorted(tuple(r) for r in readers.series_read_through(books, reviews_frame(spark, rows)).collect())
+    assert found == [("lamp street", 12, 1, 2, None), ("quill harbour", 1, 2, 2, 1), ("quill harbour", 3, 1, 2, None)]
+
+
 def test_empty_tables(spark):
     none = reviews_frame(spark, [])
     books = spark.createDataFrame([], "book_id string, authors string")
