@@ -10,6 +10,12 @@ repeats an earlier stage.  All but the last return the columns of
 3. documents that hold a benchmark question go;
 4. credentials inside texts are replaced by marks;
 5. the texts become token ids.
+
+Documents without a text or letters go in the first stage.  Of rows that
+repeat an id and its text one stays; rows that share an id but not their
+text are different documents.  Rows without an id are kept like others,
+though never compared with them.  Where several documents are alike, the one
+with the least id stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations

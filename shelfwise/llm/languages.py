@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import read_table, with_fields
+from shelfwise.llm.tables import read_table, staged, with_fields
 
 CELLS = 1 << 12
 MAX_LANGUAGES = 500
@@ -121,8 +121,9 @@ def _least_cosines(centroids: np.ndarray, vectors: np.ndarray) -> list[float]:
 def fit_language_model(labelled: DataFrame, sample_per_language: int = 400, clusters: int = 4) -> CentroidModel:
     """Fit on ``labelled(doc_id, text, lang)``; rows without a text, letters or a language do not count.
 
-    Only n-gram counts of the sampled documents reach the driver.  The
-    MAX_LANGUAGES most frequent languages are learnt.
+    Every language is fitted in a task of its own on its sampled documents.
+    Only the numbers of documents per n-gram cell and the finished centroids
+    reach the driver.  The MAX_LANGUAGES most frequent languages are learnt.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = (labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
@@ -137,22 +138,34 @@ def fit_language_model(labelled: DataFrame, sample_per_language: int = 400, clus
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(cells, pa.binary())],
                                              names=["lang", "cells"])
 
-    rows = sample.mapInArrow(describe, "lang string, cells binary").where("cells is not null").collect()
-    rows.sort(key=lambda r: (r["lang"], bytes(r["cells"])))
-    counts = np.array([np.frombuffer(r["cells"], np.int32) for r in rows]).reshape(len(rows), CELLS)
-    weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 1
-    model = CentroidModel(weights, np.zeros((0, CELLS)), [], [])
-    names = np.array([r["lang"] for r in rows])
-    centroids = []
-    for lang in sorted(set(names.tolist())):
-        vectors = np.array([model.vector(c) for c in counts[names == lang]])
+    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The place after the last cell holds the number of documents.
+        held = np.zeros(CELLS + 1, np.int64)
+        for batch in batches:
+            for cells in batch.column("cells").to_pylist():
+                held += np.append(np.frombuffer(cells, np.int32) > 0, True)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CELLS + 1)), pa.array(held)], names=["cell", "n"])
+
+    counted = staged(sample.mapInArrow(describe, "lang string, cells binary").where("cells is not null"), "language-samples")
+    held = np.zeros(CELLS + 1)
+    for cell, n in counted.select("cells").mapInArrow(count_documents, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+        held[cell] = n
+    model = CentroidModel(np.log((1 + held[-1]) / (1 + held[:-1])) + 1, np.zeros((0, CELLS)), [], [])
+
+    def fit(table: pa.Table) -> pa.Table:
+        counts = sorted(table["cells"].to_pylist())
+        vectors = np.array([model.vector(np.frombuffer(c, np.int32)) for c in counts])
         aside = np.arange(len(vectors)) % SET_ASIDE == SET_ASIDE - 1
         own = _proven(_cluster(vectors[~aside], clusters), vectors[aside])
-        centroids.append(own)
-        model.least += _least_cosines(own, vectors[aside])
-        model.languages += [lang] * len(own)
-    if centroids:
-        model.centroids = np.concatenate(centroids)
+        return pa.table({"lang": [table["lang"][0].as_py()] * len(own), "number": pa.array(range(len(own)), pa.int32()),
+                         "centroid": [c.tobytes() for c in own], "least": _least_cosines(own, vectors[aside])})
+
+    fitted = (counted.groupBy("lang").applyInArrow(fit, "lang string, number int, centroid binary, least double")
+              .collect())
+    fitted.sort(key=lambda r: (r["lang"], r["number"]))
+    if fitted:
+        model.centroids = np.array([np.frombuffer(r["centroid"]) for r in fitted])
+        model.languages, model.least = [r["lang"] for r in fitted], [r["least"] for r in fitted]
     return model
 
 

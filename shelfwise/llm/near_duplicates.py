@@ -250,14 +250,22 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that a lower id represents; all columns stay.
+    """One document of every group of linked ones; all columns stay.
 
-    Of every group of linked documents the one with the least id stays.
-    Rows without an id stay.
+    The one with the least id stays.  Rows that share an id but not their
+    text are different documents; of rows that share both, one stays.  Rows
+    without an id stay.
     """
-    copies = (near_duplicate_components(docs, width, percent)
-              .where("component_id <> doc_id").select("doc_id").distinct())
-    return docs.join(staged(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    named = docs.where("doc_id is not null")
+    copies = (near_duplicate_components(named.select(key.alias("doc_id"), "text"), width, percent)
+              .where("component_id <> doc_id").select("doc_id.*").distinct())
+    copies = staged(copies, "copies")
+    left = docs.join(copies, (docs["doc_id"] == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"]), "left_anti")
+    # Ids are mostly unique, so the texts of few rows are compared.
+    repeated = staged(named.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    return (left.join(repeated, "doc_id", "left_anti").select(docs.columns)
+            .union(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)))
 
 
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.session import checkpoint_root, shared_dir
+from shelfwise.session import checkpoint_root, shared_dir, staged
+
+__all__ = ["FILTER_CELLS", "read_table", "staged", "bucketed", "cut_lineage", "whole_text", "with_fields"]
 
 # Rows of the small tables of hash cells that are broadcast ahead of a join, to
 # keep rows without a partner out of its shuffle.  They never hold more.
@@ -20,17 +22,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write the rows to the shared checkpoint folder and read them back.
-
-    The rows are computed once, survive lost executors, and Spark then
-    knows their true size when it plans the joins that follow.
-    """
-    path = shared_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @contextmanager
 def bucketed(df: DataFrame, key: str) -> Iterator[DataFrame]:
     """The rows written in buckets by a key, which several joins and groupings can then use unshuffled.
