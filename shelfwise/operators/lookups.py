@@ -9,9 +9,9 @@ must not send all of a hot book's reviews to one task:
 * the plain inner join of catalog rows and reviews shuffles both raw
   sides, and adaptive execution splits a hot book's partition into
   several tasks (``skewJoin``);
-* the title lookup joins reviews with a per-book aggregate, a plan shape
-  adaptive execution does not split, so :func:`lookup_by_key` sets the
-  hot books apart explicitly and serves them from a broadcast.
+* the title lookup joins reviews with a per-book aggregate, which
+  adaptive execution splits only when that side is shuffled anew, so
+  :func:`lookup_by_key` joins on a second key computed from the first.
 """
 
 from __future__ import annotations
