@@ -6,7 +6,7 @@ Run one job with::
     python -m shelfwise.plans.jobs JOB INPUT... OUTPUT
 
 Every job reads all files under its input folders, refuses to run when
-the output folder exists (exit status 1) and prints a usage message with
+the output folder exists (exit status 1; ``catalog_history`` adds to it) and prints a usage message with
 exit status 2 unless it gets exactly its input and output paths.
 
 Three jobs follow the line-parsing rules (header lines dropped wherever
@@ -172,6 +172,8 @@ def usage() -> str:
                  "   (the eight reports from one parse)")
     lines.append("  clean_reviews <reviews_folder> <output_folder>"
                  "   (clean reviews and a quarantine of bad lines, as tables)")
+    lines.append("  catalog_history <books_folder> <history_folder>"
+                 "   (new files merged into a stored history of all entries)")
     return "\n".join(lines)
 
 
@@ -179,7 +181,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     """Command-line entry point; returns the process exit status."""
     args = list(sys.argv[1:] if argv is None else argv)
     wanted = {name: len(job.inputs) + 2 for name, job in JOBS.items()}
-    wanted |= {"all": 4, "clean_reviews": 3}
+    wanted |= {"all": 4, "clean_reviews": 3, "catalog_history": 3}
     if not args or args[0] not in wanted or len(args) != wanted[args[0]]:
         print(usage(), file=sys.stderr)
         return 2
@@ -193,6 +195,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         elif args[0] == "clean_reviews":
             from shelfwise.plans.clean_reviews import run_clean_reviews
             run_clean_reviews(spark, *args[1:])
+        elif args[0] == "catalog_history":
+            from shelfwise.plans.catalog_history import run_catalog_history
+            run_catalog_history(spark, *args[1:])
         else:
             JOBS[args[0]].run(spark, *args[1:])
     except FileExistsError as err:

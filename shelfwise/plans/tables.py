@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (
-    activity, catalog, history, lookups, quality, rating_model, readers, sampling, similar, versions, words,
+    activity, catalog, fair_ratings, history, lookups, quality, rating_model, readers, sampling, similar, versions, words,
 )
-from shelfwise.plans import checks, exports, line_reports, reports
+from shelfwise.plans import catalog_history, checks, exports, line_reports, reports
 from shelfwise.schemas import BOOKS_SCHEMA, LINES_SCHEMA, REVIEWS_SCHEMA
 from shelfwise.session import shared_dir
 from shelfwise.sources import lines as line_sources
@@ -305,6 +305,18 @@ def rating_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return history.rating_bursts(_reviews(spark, folder))
 
 
+def fair_book_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each book's rating as an average reader would give it."""
+    return fair_ratings.fair_book_ratings(_reviews(spark, folder))
+
+
+def catalog_entry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every book's catalog entry, merged from the export lines into a new stored history."""
+    stored = shared_dir(spark, "catalog-history")
+    catalog_history.merge_catalog_lines(_book_lines(spark, folder), stored)
+    return catalog_history.read_catalog_history(spark, stored)
+
+
 # Exports: written into a new folder under the shared checkpoint folder;
 # the returned DataFrame reads the written files back.
 

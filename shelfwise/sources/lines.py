@@ -9,6 +9,8 @@ with line numbers counted from 1 within each file; the stored
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,9 +66,11 @@ def read_data_lines(spark: SparkSession, path) -> DataFrame:
     return rows.join(headers, "row_id", "left_anti").where(~is_blank_line("line")).select("line")
 
 
-def read_export_lines(spark: SparkSession, path) -> DataFrame:
+def read_export_lines(spark: SparkSession, path, except_files: Sequence[str] = ()) -> DataFrame:
     """Lines of every file under ``path`` as ``(source_file, line_no, line)``.
 
+    Files named in ``except_files``, as in ``source_file``, are not read.
+
     Files are split across tasks, so a line's number is the number of
     lines in the earlier splits of its file plus its position in its own
     split.  A first pass counts the lines of every split (one small row
@@ -77,6 +81,8 @@ def read_export_lines(spark: SparkSession, path) -> DataFrame:
     same numbers.
     """
     scan = _text_scan(spark, path)
+    if except_files:
+        scan = scan.where(~F.col("_metadata.file_path").isin(list(except_files)))
     split_bound = len(scan.inputFiles()) + scan.rdd.getNumPartitions()
     return number_lines(with_split_position(scan), split_bound)
 

@@ -110,6 +110,11 @@ def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
     _write_attempt(df, f"{table}/batch={batch_id:020d}")
 
 
+def next_batch(spark: SparkSession, table: str) -> int:
+    """The number after the last batch of an appended table."""
+    return 1 + max((int(number) for number, _ in _children(spark, table, "batch=")), default=-1)
+
+
 def read_appended(spark: SparkSession, table: str, schema) -> DataFrame:
     """All batches of an appended table, one complete attempt each."""
     paths = [a for a in (_complete_attempt(spark, folder)

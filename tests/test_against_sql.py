@@ -9,7 +9,7 @@ results are also compared in order.
 import pytest
 
 from shelfwise.operators import activity, catalog, history, lookups, quality, readers, similar, versions, words
-from shelfwise.plans import checks, line_reports, reports, tables
+from shelfwise.plans import catalog_history, checks, line_reports, reports, tables
 from shelfwise.sources import lines
 from tests.helpers import duck, norm_rows, norm_value
 
@@ -64,6 +64,7 @@ CASES = [
     ("praise_and_complaint_words", tables.praise_and_complaint_words, words.PRAISE_AND_COMPLAINT_WORDS_SQL),
     ("reviews_as_of", tables.reviews_as_of, history.REVIEWS_AS_OF_SQL),
     ("rating_bursts", tables.rating_bursts, history.RATING_BURSTS_SQL),
+    ("catalog_entry_history", tables.catalog_entry_history, catalog_history.CATALOG_HISTORY_SQL),
     ("review_date_anomalies", tables.review_date_anomalies, versions.REVIEW_DATE_ANOMALIES_SQL),
 ]
 
