@@ -23,6 +23,24 @@ def test_equal_to_the_library(spark, sf_dir):
         assert token_counts.count_tokens(docs.limit(0), path).count() == 0
 
 
+def test_web_text_is_counted_by_piece():
+    """Quotes, dashes, other scripts and emoji need no encoding of the whole text; very new letters do."""
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        counter = token_counts.TokenCounter(file.read())
+    texts = ["“It’s” – he said — fine…", "Привет, мир! Ёлка", "漢字とかな 12月", "नमस्ते दुनिया", "مرحبا بالعالم", "🙂👍🏽 ok", "a\u2003b\u3000\u3000c\xa0",
+             "\x1c \x85x\x0b", "".join(chr(i) for i in range(0x20, 0x500)), " ".join(chr(i) for i in range(0x2000, 0x3100))]
+    want = [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
+    whole = []
+    counter.count_whole = lambda found: whole.extend(found) or [0]
+    assert [counter.count(t) for t in texts[:-2]] == want[:-2] and not whole
+    del counter.count_whole
+    assert [counter.count(t) for t in texts] == want
+    new = "x\U000323B0 \uA7CE1 a\u0378"
+    assert not counter.can_cut(new) and counter.count(new) == len(library.encode(new, add_special_tokens=False).ids)
+
+
 def test_stored_documents(spark, sf_dir):
     library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
     rows = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text").collect()
