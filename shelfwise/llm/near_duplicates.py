@@ -113,8 +113,9 @@ def rare_prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray)
     """
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            grams, ids, places, sizes, seen = [], [], [], [], set()
+            grams, ids, places, sizes = [], [], [], []
             for found in shingle_sets(batch.column("text"), width):
                 if not len(found) or _set_id(found) in seen:
                     continue

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_root, shared_dir, staged
 
-__all__ = ["FILTER_CELLS", "read_table", "staged", "bucketed", "cut_lineage", "whole_text", "with_fields"]
+__all__ = ["FILTER_CELLS", "read_table", "staged", "bucketed", "cut_lineage", "limit_batches", "whole_text", "with_fields"]
 
 # Rows of the small tables of hash cells that are broadcast ahead of a join, to
 # keep rows without a partner out of its shuffle.  They never hold more.
 FILTER_CELLS = 1 << 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,6 +46,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def limit_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Send rows to Python workers in batches of about ``size``, however long their texts are.
+
+    Spark's own limit is 10,000 rows or 64 MB, which each task holds several
+    times over, in the executor and in its worker.  The setting stays in the
+    session, as rows are computed when a result is used.  A limit that the
+    session has already is left alone.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, size)
+
+
 def whole_text(column: str = "text"):
     """The text, a missing one as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -1,5 +1,6 @@
 """The corpus pipeline from end to end, on documents made up for the test."""
 
+import pyarrow as pa
 import pytest
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
@@ -32,3 +33,19 @@ def test_odd_rows(spark, scratch):
 def test_an_empty_table(spark, scratch):
     write(spark, scratch, [])
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+@pytest.mark.parametrize("number", range(len(corpus_pipeline.STAGES)))
+def test_workers_get_few_long_texts_at_a_time(spark, scratch, number):
+    write(spark, scratch, [(1, prose(1)), (2, prose(3))])
+    session = spark.newSession()
+    docs = session.read.parquet(f"{scratch}/documents.parquet")
+    corpus_pipeline.STAGES[number][1](session, docs, scratch)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = session.range(0, 2000, 1, 1).selectExpr("repeat('long text ', 1000) text")
+    found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 20_000_000 > 4 * max(found)
