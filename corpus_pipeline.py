@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.llm import decontamination, languages, near_duplicates, secrets, sentencepiece_encoding
 from shelfwise.llm.tables import limit_batches, read_table, staged
 
+# Workers that encoded texts serve the other stages too, with these encoded words in memory.
+KEPT_BYTES = 24 << 20
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -65,7 +67,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 @in_small_batches
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return sentencepiece_encoding.encode_documents(docs, sentencepiece_encoding.default_model()).drop("text")
+    model = sentencepiece_encoding.default_model()
+    return sentencepiece_encoding.encode_documents(docs, model, kept_bytes=KEPT_BYTES).drop("text")
 
 
 STAGES = [

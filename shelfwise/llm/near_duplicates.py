@@ -143,6 +143,18 @@ def _may_link(percent: int) -> str:
             f" and {100 + percent}L * ({differ}) <= {100 - percent}L * (x.n + y.n)")
 
 
+def _by_cell(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose id may be among ``ids`` (``left_semi``), or is surely not (``left_anti``).
+
+    Ids are compared by hash cell, so no text is shuffled.
+    """
+    def cell(table: DataFrame):
+        return F.pmod(F.xxhash64(table["doc_id"]), F.lit(FILTER_CELLS))
+
+    cells = ids.select(cell(ids).alias("cell")).distinct()
+    return docs.join(F.broadcast(cells), cell(docs) == cells["cell"], how)
+
+
 def _shingles_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """``(set_id, n, shingles)`` for ``nodes(set_id, n, doc_id)``, read from that document each."""
 
@@ -156,10 +168,7 @@ def _shingles_of(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
                 names=["set_id", "n", "shingles"]).filter(pa.array(same, pa.bool_()))
 
     # Most texts are not wanted.
-    cell = F.expr(f"pmod(xxhash64(doc_id), {FILTER_CELLS})").alias("cell")
-    cells = nodes.select(cell).distinct()
-    wanted = (docs.select("doc_id", "text", cell)
-              .join(F.broadcast(cells), "cell", "left_semi").drop("cell"))
+    wanted = _by_cell(docs.select("doc_id", "text"), nodes, "left_semi")
     return wanted.join(nodes, "doc_id").select("set_id", "n", "text").mapInArrow(
         collect, "set_id long, n long, shingles binary")
 
@@ -262,11 +271,19 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     copies = (near_duplicate_components(named.select(key.alias("doc_id"), "text"), width, percent)
               .where("component_id <> doc_id").select("doc_id.*").distinct())
     copies = staged(copies, "copies")
-    left = docs.join(copies, (docs["doc_id"] == copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"]), "left_anti")
-    # Ids are mostly unique, so the texts of few rows are compared.
     repeated = staged(named.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    return (left.join(repeated, "doc_id", "left_anti").select(docs.columns)
-            .union(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)))
+
+    def without_copies(rows: DataFrame) -> DataFrame:
+        same = (rows["doc_id"] == copies["doc_id"]) & (F.xxhash64(rows["text"]) == copies["text_hash"])
+        return rows.join(copies, same, "left_anti")
+
+    # Most documents are neither copies nor repeated, and need no shuffle.
+    unclear = copies.select("doc_id").union(repeated)
+    single = without_copies(_by_cell(docs, unclear, "left_semi")).join(repeated, "doc_id", "left_anti")
+    several = without_copies(_by_cell(docs, repeated, "left_semi")).join(repeated, "doc_id", "left_semi")
+    return (_by_cell(docs, unclear, "left_anti").select(docs.columns)
+            .union(single.select(docs.columns))
+            .union(several.dropDuplicates(["doc_id", "text"]).select(docs.columns)))
 
 
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ bounded cache of each worker keeps them.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -38,6 +39,8 @@ MARKER = "▁"
 WORD = re.compile(" +[^ ]*")
 # Words that are encoded as one text.
 WORDS_AT_ONCE = 64
+# Bytes of encoded words that a worker keeps.
+KEPT_BYTES = 64 << 20
 # Field numbers of the model message and its parts.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
 MODEL_TYPE, BYTE_FALLBACK = 3, 35
@@ -84,7 +87,7 @@ def read_model(message: bytes) -> tuple[list[tuple[str, float, int]], int, bool]
     for number, part in parts:
         if number == PIECES:
             piece = dict(_fields(part))
-            score = float(pd.Series(list(piece.get(2, b"\0\0\0\0")), dtype="uint8").to_numpy().view("<f4")[0])
+            score = struct.unpack("<f", piece.get(2, b"\0\0\0\0"))[0]
             pieces.append((piece[1].decode(), score, piece.get(3, 1)))
     if normalizer.get(CHARACTER_MAP) or normalizer.get(REMOVE_BLANKS, 1) or not (
             normalizer.get(DUMMY_PREFIX, 1) and normalizer.get(ESCAPE_BLANKS, 1)):
@@ -117,12 +120,12 @@ def build_tokenizer(message: bytes) -> Tokenizer:
 class Codec:
     """Encodes and decodes texts with a model file."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_bytes: int = KEPT_BYTES):
         with open(path, "rb") as file:
             message = file.read()
         self.tokenizer = build_tokenizer(message)
         self.original = SentencePieceProcessor(model_proto=message)
-        self.words = PieceCache(self._encode_words)
+        self.words = PieceCache(self._encode_words, limit=kept_bytes)
         # What each id stands for; bytes are written like <0x0A>.
         pieces, _, fallback = read_model(message)
         self.pieces = [bytes.fromhex(p[3:5]) if kind == BYTE else p.replace(MARKER, " ").encode() for p, _, kind in pieces]
@@ -175,8 +178,8 @@ class Codec:
 
 
 @lru_cache(2)
-def _codec(name: str) -> Codec:
-    return Codec(SparkFiles.get(name))
+def _codec(name: str, kept_bytes: int = KEPT_BYTES) -> Codec:
+    return Codec(SparkFiles.get(name), kept_bytes)
 
 
 def _shipped(spark: SparkSession, model_path: str) -> str:
@@ -185,18 +188,21 @@ def _shipped(spark: SparkSession, model_path: str) -> str:
     return model_path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def encode_documents(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, verify: bool = False,
+                     kept_bytes: int = KEPT_BYTES) -> DataFrame:
     """``docs`` with ``token_ids`` and ``n_tokens`` of each whole text.
 
     With ``verify`` also ``round_trip``: whether decoding the ids gives the
     text back.  A missing or empty text has no tokens.  Columns of ``docs``
     with these names are replaced; rows are neither dropped nor merged.
+    Workers keep up to ``kept_bytes`` of encoded words, also while other
+    steps use them; fewer cost some time.
     """
     name = _shipped(docs.sparkSession, model_path)
 
     @F.arrow_udf("token_ids array<int>, n_tokens long, round_trip boolean")
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(name)
+        codec = _codec(name, kept_bytes)
         for part in chain.from_iterable(map(text_slices, columns)):
             texts = part.to_pylist()
             ids = codec.encode_all(texts)

@@ -72,7 +72,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in consecutive slices of about SLICE bytes, which bounds memory."""
+    """The texts in consecutive slices of about SLICE bytes, which bounds memory.
+
+    What the work on them leaves unused goes back to the system at the end,
+    as workers live on for other steps.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(texts):
@@ -80,6 +84,7 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
         last = max(first + 1, int(np.searchsorted(ends, spent + SLICE, "right")))
         yield texts.slice(first, last - first)
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

@@ -85,3 +85,13 @@ def test_words_end_at_ascii_blanks_only():
             assert len(found) == len({tuple(w[k:k + width]) for k in range(max(1, len(w) - width + 1))} if w else ())
     alone = [next(shingle_sets(pa.array([t], pa.string()), 3)).tolist() for t in texts]
     assert alone == [x.tolist() for x in shingle_sets(pa.array(["x y"] + texts).slice(1), 3)]
+
+
+def test_documents_without_copies_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in varied_rows()], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
